@@ -13,11 +13,12 @@ Rules:
 * A date repeated within a file takes its last line.
 * Blank fields are missing; they stay null until labelling is done.
 
-All work is keyed by ``file_path``.  The lines are hash-partitioned by it
+All work is keyed by symbol first.  The lines are hash-partitioned by it
 once; de-duplication, the file verdict (a window, not a join back), the
-per-date pick and the labelling window all reuse that partitioning, so the
-load runs with a single exchange.  A file is bounded by its trading days,
-so no partition can grow with the size of the market.
+per-date pick, the labelling window and the merge of snapshots all reuse
+that partitioning, so each job runs with a single exchange.  A symbol's
+rows are bounded by its trading days times the snapshots, so no group
+grows with the size of the market.
 """
 
 from __future__ import annotations
@@ -62,21 +63,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Copies of a line collapse into one row that counts them in ``copies``
     (exact copies, so any copy's fields will do).  Adds ``snapshot_date``,
-    ``symbol``, typed ``bar_date``, the per-line flags ``bad_date``/``bad_number`` and ``reject_reason``, the
-    file's verdict (null for a loadable file).
+    ``symbol``, typed ``bar_date``, the per-line flags ``bad_date`` and
+    ``bad_number``, and ``reject_reason``, the file's verdict (null for a
+    loadable file).
+
+    Rows are hash-partitioned by ``symbol`` once.  Every later window and
+    aggregate, per file or per symbol across snapshots, is keyed by symbol
+    first and so runs on that partitioning without another exchange.
     """
-    per_file = Window.partitionBy("file_path")
+    per_file = Window.partitionBy("symbol", "file_path")
     bad_num = (is_bad_decimal(F.col("open")) | is_bad_decimal(F.col("high"))
                | is_bad_decimal(F.col("low")) | is_bad_decimal(F.col("close"))
                | is_bad_integer(F.col("volume")))
     fields = ["date", "open", "high", "low", "close", "volume"]
-    parsed = (lines.repartition("file_path")
-              .groupBy("file_path", "line_no")
+    parsed = (lines.withColumn("symbol", file_stem(F.col("file_path"), ".csv"))
+              .repartition("symbol")
+              .groupBy("symbol", "file_path", "line_no")
               .agg(*[F.first(c).alias(c) for c in fields], F.count(F.lit(1)).alias("copies"))
               .withColumn("bar_date", leading_date(F.col("date")))
               .withColumns({
                   "snapshot_date": snapshot_of(F.col("file_path")),
-                  "symbol": file_stem(F.col("file_path"), ".csv"),
                   "bad_date": F.col("bar_date").isNull(),
                   "bad_number": bad_num,
               }))
@@ -89,8 +95,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def rejects(parsed: DataFrame) -> DataFrame:
     """One row per rejected file: path, symbol, reason and bad line count."""
     return (parsed.where(F.col("reject_reason").isNotNull())
-            .groupBy("file_path").agg(
-                F.first("symbol").alias("symbol"),
+            .groupBy("symbol", "file_path").agg(
                 F.first("reject_reason").alias("reason"),
                 F.count_if(F.col("bad_date") | F.col("bad_number")).alias("bad_lines"),
                 F.first("snapshot_date").alias("snapshot_date"))
@@ -101,9 +106,8 @@ def raw_bars(parsed: DataFrame) -> DataFrame:
     """Bars of loadable files, prices still null where missing.
 
     A date repeated within a file keeps the line with the larger number.
-    Keeps ``file_path`` so later windows stay on the same partitioning.
     """
-    last_line = Window.partitionBy("file_path", "bar_date").orderBy(F.desc("line_no"))
+    last_line = Window.partitionBy("symbol", "file_path", "bar_date").orderBy(F.desc("line_no"))
     return (parsed.where(F.col("reject_reason").isNull())
             .withColumn("_pick", F.row_number().over(last_line))
             .where(F.col("_pick") == 1)
@@ -114,7 +118,7 @@ def raw_bars(parsed: DataFrame) -> DataFrame:
 
 def load_bars(parsed: DataFrame, compat: bool = False, keep_path: bool = False) -> DataFrame:
     """Labelled, zero-filled price bars in the price table's columns."""
-    labelled = label_trends(raw_bars(parsed), series=("file_path",), compat=compat)
+    labelled = label_trends(raw_bars(parsed), series=("symbol", "file_path"), compat=compat)
     cols = BAR_COLUMNS + (["file_path"] if keep_path else [])
     return fill_missing(labelled).select(*cols)
 
@@ -132,13 +136,13 @@ def load_stats(parsed: DataFrame, bars: DataFrame) -> DataFrame:
     partitioning), so only one small row per file reaches the final
     per-snapshot aggregate.
     """
-    files = parsed.groupBy("file_path").agg(
+    files = parsed.groupBy("symbol", "file_path").agg(
         F.first("snapshot_date").alias("snapshot_date"),
         F.first("reject_reason").alias("reject_reason"),
         F.sum(F.col("copies") - 1).alias("duplicate_lines"))
-    file_bars = bars.groupBy("file_path").agg(
+    file_bars = bars.groupBy("symbol", "file_path").agg(
         F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return (files.join(file_bars, "file_path", "left")
+    return (files.join(file_bars, ["symbol", "file_path"], "left")
             .where(F.col("snapshot_date").isNotNull())
             .groupBy("snapshot_date").agg(
                 F.count(F.lit(1)).alias("files"),

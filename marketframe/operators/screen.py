@@ -138,3 +138,72 @@ def screen_multi_lag(bars: DataFrame, lags: Sequence[int] = range(1, 7)) -> Data
                  F.when(short, F.struct(F.lit(n).alias("lag_days"), F.lit(SHORT).alias("signal")))]
     return (counts.select("symbol", F.explode(F.array_compact(F.array(*hits))).alias("h"))
             .select("h.lag_days", "symbol", "h.signal"))
+
+
+def backtest(history: DataFrame, lag_days: int = 2, horizon: int = 5) -> DataFrame:
+    """The screen replayed on every bar date of every symbol.
+
+    For bar d the rule sees the symbol's bars up to d, d ranked 1: the
+    recent band is d and the two bars before it, the prior band the N bars
+    before those.  Both are sliding row frames of one window ordered by
+    date, so the replay is a single sort per symbol, not one screen per
+    date.  ``fwd_return_5`` is the close ``horizon`` bars later over the
+    close at d, minus 1.
+    """
+    n = check_lag(lag_days)
+    w = Window.partitionBy("symbol").orderBy("date")
+    recent = w.rowsBetween(-(RECENT_DAYS - 1), 0)
+    prior = w.rowsBetween(-(RECENT_DAYS - 1 + n), -RECENT_DAYS)
+    t = F.col("day_trend")
+    rising = F.when(t.isin(UP, STABLE), 1).otherwise(0)
+    falling = F.when(t.isin(DOWN, STABLE), 1).otherwise(0)
+    fwd = F.lead("close", horizon).over(w)
+    scored = history.select(
+        "symbol", "date",
+        F.sum(rising).over(recent).alias("recent_up"),
+        F.sum(falling).over(recent).alias("recent_down"),
+        F.sum(falling).over(prior).alias("prior_down"),
+        F.sum(rising).over(prior).alias("prior_up"),
+        F.when(F.col("close") != 0, fwd / F.col("close") - 1).alias("fwd_return_5"),
+    )
+    buy, short = _signal_flags(scored, n)
+    signals = F.array_compact(F.array(F.when(buy, F.lit(BUY)), F.when(short, F.lit(SHORT))))
+    return scored.select("symbol", "date", F.explode(signals).alias("signal"), "fwd_return_5")
+
+
+def hit_rate(backtested: DataFrame) -> DataFrame:
+    """Per signal: how often the forward return moved the signalled way."""
+    r = F.col("fwd_return_5")
+    hit = F.when(F.col("signal") == BUY, r > 0).otherwise(r < 0)
+    return (backtested.groupBy("signal").agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.count(r).alias("scored"),
+        F.count_if(r.isNotNull() & hit).alias("hits"),
+        F.avg(r).alias("mean_return"))
+        .select("signal", "signals", "scored", "hits",
+                F.when(F.col("scored") > 0, F.col("hits") / F.col("scored")).alias("hit_rate"),
+                "mean_return"))
+
+
+def signal_changes(signals: DataFrame, previous: DataFrame) -> DataFrame:
+    """Signals that appeared or disappeared between consecutive snapshots.
+
+    ``signals`` holds ``snapshot_date, symbol, signal`` for every snapshot;
+    ``previous`` maps each snapshot date to the one before it (a list of
+    snapshots, one row each).  Each snapshot's signals are also counted
+    under the next snapshot, and one aggregate per key tells new from
+    dropped; no join of signal sets against each other is needed.
+    """
+    nxt = previous.select(F.col("prev_snapshot").alias("snapshot_date"), F.col("snapshot_date").alias("next"))
+    cur = (signals.join(F.broadcast(previous.where(F.col("prev_snapshot").isNotNull()).select("snapshot_date")),
+                        "snapshot_date")
+           .select("snapshot_date", "symbol", "signal", F.lit(1).alias("now"), F.lit(0).alias("before")))
+    before = (signals.join(F.broadcast(nxt), "snapshot_date")
+              .select(F.col("next").alias("snapshot_date"), "symbol", "signal",
+                      F.lit(0).alias("now"), F.lit(1).alias("before")))
+    both = cur.unionByName(before).groupBy("snapshot_date", "symbol", "signal").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    status = F.when((F.col("now") == 1) & (F.col("before") == 0), F.lit("new")).when(
+        (F.col("now") == 0) & (F.col("before") == 1), F.lit("dropped"))
+    return (both.withColumn("status", status).where(F.col("status").isNotNull())
+            .select("snapshot_date", "symbol", "signal", "status"))

@@ -97,3 +97,20 @@ SELECT symbol, date, CAST(rk AS INTEGER) AS rank, close, day_trend FROM (
 SCREEN_PREVIEW_SQL = _with_prices("""
 SELECT CAST(row_number() OVER (ORDER BY signal, symbol) AS INTEGER) AS position, symbol, signal
 FROM signals ORDER BY signal, symbol LIMIT 20""")
+
+# The screen for lags 1 to 6, one branch per lag.
+SCREEN_MULTI_LAG_SQL = "WITH " + PRICE_LOAD_CTES + """,
+ranked AS (
+  SELECT symbol, day_trend, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM snapshot_bars
+),
+lags AS (SELECT CAST(n AS INTEGER) AS lag_days FROM range(1, 7) t(n)),
+counts AS (
+  SELECT l.lag_days, r.symbol,
+    count(*) FILTER (WHERE rk <= 3 AND day_trend IN ('up', 'stable')) AS ru,
+    count(*) FILTER (WHERE rk <= 3 AND day_trend IN ('down', 'stable')) AS rd,
+    count(*) FILTER (WHERE rk BETWEEN 4 AND 3 + l.lag_days AND day_trend IN ('down', 'stable')) AS pd,
+    count(*) FILTER (WHERE rk BETWEEN 4 AND 3 + l.lag_days AND day_trend IN ('up', 'stable')) AS pu
+  FROM ranked r, lags l GROUP BY ALL
+)
+SELECT lag_days, symbol, 'buy' AS signal FROM counts WHERE ru = 3 AND pd = lag_days
+UNION ALL SELECT lag_days, symbol, 'short' FROM counts WHERE rd = 3 AND pu = lag_days"""

@@ -19,6 +19,7 @@ CASES = [
     (screen.trend_runs, screen.TREND_RUNS_SQL),
     (screen.latest_bars, screen.LATEST_BARS_SQL),
     (screen.screen_preview, screen.SCREEN_PREVIEW_SQL),
+    (screen.screen_multi_lag, screen.SCREEN_MULTI_LAG_SQL),
 ]
 
 
