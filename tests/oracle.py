@@ -21,34 +21,46 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _plain(v):
     if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = "nan" if math.isnan(v) else float(f"{v:.6g}")
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(out)
 
 
-def normalised(rows, digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=_key)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
-def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> int:
-    """Assert equal columns and multisets of rows; return the row count."""
+def normalised(rows) -> list[tuple]:
+    return sorted((tuple(_plain(v) for v in row) for row in rows), key=_sort_key)
+
+
+def assert_same_rows(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> int:
+    """Assert equal columns and multisets of rows (floats within ``rel``)."""
     cols, expected = duckdb_rows(data_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalised([tuple(r) for r in spark_df.collect()], digits)
-    want = normalised(expected, digits)
-    if got != want:
+    got = normalised(tuple(r) for r in spark_df.collect())
+    want = normalised(expected)
+    same = len(got) == len(want) and all(
+        len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)) for g, w in zip(got, want))
+    if not same:
         missing = [r for r in want if r not in got][:5]
         extra = [r for r in got if r not in want][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing {missing}; extra {extra}")
