@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,7 @@ from marketframe.operators import names as N
 from marketframe.operators import prices as P
 from marketframe.operators import screen as S
 from marketframe.plans.prices import price_lines, resolve_snapshot, table_path
+from marketframe.session import persisted
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
 
@@ -29,12 +32,31 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbook_cells")
 
 
+WORKBOOK_SYMBOLS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("kept", T.BooleanType()),
+])
+
+
 def _resolution(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Resolved workbooks and the kept/other split per ticker."""
+    """Resolved workbooks and the kept/other split per ticker.
+
+    The resolution is stored once per run as the workbook-to-ticker table
+    and read back, so the jobs built on it do not recompute the matching.
+    """
     cells = _cells(spark, data_dir)
     lookup = N.dedupe_listing(read_table(spark, data_dir, "listing_lines"))
     resolved = N.resolve_symbols(N.clean_company_names(cells), lookup)
-    return resolved, N.pick_source(resolved)
+    table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
+    path = table_path(spark, data_dir, "workbook_symbols")
+    table.select(*[f.name for f in WORKBOOK_SYMBOLS.fields]).write.mode("overwrite").parquet(path)
+    back = spark.read.schema(WORKBOOK_SYMBOLS).parquet(path)
+    picked = back.where(F.col("symbol").isNotNull()).select("symbol", "path", "score", "kept")
+    return back.select("path", "name", "symbol", "method", "score"), picked
 
 
 def _kept(picked: DataFrame) -> DataFrame:
@@ -101,44 +123,48 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
     """Load prices (mode 1), fundamentals (2) or both gated on each other (3).
 
     A bad file never stops the rest: it is quarantined and reported in the
-    returned rows, ``dataset, path, reason``.
+    returned rows, ``dataset, path, reason``, which are also stored as the
+    snapshot's partition of the load rejects table.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be 1, 2 or 3, got {mode!r}")
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     cells = _cells(spark, data_dir)
+    prices_path, funds_path = table_path(spark, data_dir, "prices"), table_path(spark, data_dir, "fundamentals")
+    rejects_path = table_path(spark, data_dir, "load_rejects")
     out = []
-    if mode in (1, 3):
-        bars, price_rejects = _snapshot_bars(spark, data_dir, snapshot)
-    if mode in (2, 3):
-        resolved, picked = _resolution(spark, data_dir)
-        funds = FU.fundamentals(cells, _kept(picked))
-    if mode == 1:
-        PT.write_prices(bars, table_path(spark, data_dir, "prices"))
-    elif mode == 2:
-        write_fundamentals(funds, table_path(spark, data_dir, "fundamentals"))
-    else:
-        kept_symbols = _kept(picked).select("symbol")
-        PT.write_prices(bars.join(kept_symbols, "symbol", "left_semi"), table_path(spark, data_dir, "prices"))
-        write_fundamentals(funds.join(bars.select("symbol"), "symbol", "left_semi"),
-                           table_path(spark, data_dir, "fundamentals"))
-    if mode in (1, 3):
-        PT.write_rejects(price_rejects, table_path(spark, data_dir, "price_rejects"))
-        out.append(PT.read_rejects(spark, table_path(spark, data_dir, "price_rejects"), snapshot)
-                   .select(F.lit("prices").alias("dataset"), "path", "reason"))
-    if mode in (2, 3):
-        out.append(FU.fundamentals_rejects(cells, resolved, picked)
-                   .select(F.lit("fundamentals").alias("dataset"), "path", "reason"))
-    if mode == 3:
-        loaded = funds.select("symbol").distinct()
-        no_prices = (_kept(picked).join(loaded, "symbol", "left_semi")
-                     .join(bars.select("symbol"), "symbol", "left_anti")
-                     .select(F.lit("fundamentals").alias("dataset"), "path", F.lit(FU.NO_PRICES).alias("reason")))
-        out.append(no_prices)
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+    with ExitStack() as stack:
+        if mode in (1, 3):
+            parsed = stack.enter_context(persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir),
+                                                                                  snapshot))))
+            bars = P.load_bars(parsed)
+            PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
+            out.append(PT.read_rejects(spark, table_path(spark, data_dir, "price_rejects"), snapshot)
+                       .select(F.lit("prices").alias("dataset"), "path", "reason"))
+        if mode in (2, 3):
+            resolved, picked = _resolution(spark, data_dir)
+            kept = _kept(picked)
+            funds = FU.fundamentals(cells, kept)
+            out.append(FU.fundamentals_rejects(cells, resolved, picked)
+                       .select(F.lit("fundamentals").alias("dataset"), "path", "reason"))
+        if mode == 1:
+            PT.write_prices(bars, prices_path)
+        elif mode == 2:
+            write_fundamentals(funds, funds_path)
+        else:
+            PT.write_prices(bars.join(kept.select("symbol"), "symbol", "left_semi"), prices_path)
+            all_priced = bars.select("symbol").distinct()
+            write_fundamentals(funds.join(all_priced, "symbol", "left_semi"), funds_path)
+            valid = funds.select("symbol").distinct()
+            out.append(kept.join(valid, "symbol", "left_semi").join(all_priced, "symbol", "left_anti")
+                       .select(F.lit("fundamentals").alias("dataset"), "path", F.lit(FU.NO_PRICES).alias("reason")))
+        result = out[0]
+        for part in out[1:]:
+            result = result.unionByName(part)
+        (result.withColumn("snapshot_date", F.lit(snapshot).cast("date")).write.partitionBy("snapshot_date")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(rejects_path))
+    return (spark.read.schema("dataset string, path string, reason string, snapshot_date date").parquet(rejects_path)
+            .where(F.col("snapshot_date") == F.lit(snapshot)).drop("snapshot_date"))
 
 
 def screen_with_fundamentals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:

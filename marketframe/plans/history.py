@@ -13,6 +13,7 @@ from marketframe.operators import prices as P
 from marketframe.operators import screen as S
 from marketframe.operators import trend as TR
 from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, snapshot_prices, table_path
+from marketframe.session import persisted
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
 
@@ -116,10 +117,10 @@ def select_history(spark: SparkSession, data_dir: str, start="2024-01-01", end="
 
 def _all_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every snapshot into the price table and read the whole table."""
-    parsed = P.parse_lines(price_lines(spark, data_dir))
     path = table_path(spark, data_dir, "prices")
-    PT.write_prices(P.load_bars(parsed), path)
-    PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
+    with persisted(P.parse_lines(price_lines(spark, data_dir))) as parsed:
+        PT.write_prices(P.load_bars(parsed), path)
+        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
     return spark.read.schema(PT.PRICE_TABLE).parquet(path)
 
 

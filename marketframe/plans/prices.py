@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import prices as P
-from marketframe.session import warehouse_for
+from marketframe.session import persisted, warehouse_for
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
 
@@ -42,10 +42,10 @@ def store_snapshot(spark: SparkSession, data_dir: str, snapshot=None, compat: bo
     Returns the snapshot date loaded.  Rerunning replaces the snapshot.
     """
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
-    bars, rejects = P.load_snapshot(price_lines(spark, data_dir), snapshot, compat=compat)
     suffix = "_compat" if compat else ""
-    PT.write_prices(bars, table_path(spark, data_dir, "prices" + suffix))
-    PT.write_rejects(rejects, table_path(spark, data_dir, "price_rejects" + suffix))
+    with persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir), snapshot))) as parsed:
+        PT.write_prices(P.load_bars(parsed, compat), table_path(spark, data_dir, "prices" + suffix))
+        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects" + suffix))
     return snapshot
 
 
@@ -75,10 +75,9 @@ def price_load_rejects(spark: SparkSession, data_dir: str, snapshot=None) -> Dat
 
 def read_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Load every snapshot into the table, then read one back (latest by default)."""
-    lines = price_lines(spark, data_dir)
-    parsed = P.parse_lines(lines)
-    PT.write_prices(P.load_bars(parsed), table_path(spark, data_dir, "prices"))
-    PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
+    with persisted(P.parse_lines(price_lines(spark, data_dir))) as parsed:
+        PT.write_prices(P.load_bars(parsed), table_path(spark, data_dir, "prices"))
+        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
     return PT.read_prices(spark, table_path(spark, data_dir, "prices"), snapshot)
 
 

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,3 +41,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(spark)}/marketframe/_checkpoints")
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep ``df`` cached while several actions read it, then release it.
+
+    Cached blocks lost with an executor are recomputed from the plan, so
+    this only saves work; it never holds the only copy of anything.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
