@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import clean_name, name_key, normalise, ratio, sort_words, trigrams
+from marketframe.session import cut
 
 # Sheet position, row and column of the company name in a workbook (B1 of the sixth sheet).
 NAME_SHEET_NO, NAME_ROW, NAME_COL = 5, 1, 1
@@ -135,28 +136,29 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
     blocked answer and only queries without any candidate are compared in
     full.
     """
-    q = _forms(queries, "text").select("qid", "norm", "sorted")
+    q = cut(_forms(queries, "text").select("qid", "norm", "sorted"))
+    keys = cut(keys.select("name_key", "symbol", "first_line", "norm", "sorted"))
     kk = keys.select("name_key", "symbol", "first_line", F.col("norm").alias("k_norm"),
                      F.col("sorted").alias("k_sorted"))
     n_keys = keys.count()
     key_grams = _grams(keys.select("name_key", "norm", "sorted"), ["name_key"])
-    stop = _stop_grams(key_grams, n_keys)
+    stop = cut(_stop_grams(key_grams, n_keys))
     index = key_grams.join(F.broadcast(stop), ["form", "gram"], "left_anti").select("form", "gram", "name_key")
     q_grams, stop_hits = _query_grams(q, ["qid"], stop)
     pairs = q_grams.join(index.distinct(), ["form", "gram"]).select("qid", "name_key").distinct()
     qq = q.select("qid", F.col("norm").alias("q_norm"), F.col("sorted").alias("q_sorted"))
     scored = _score_pairs(pairs.join(qq, "qid").join(kk, "name_key"))
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("first_line"))
-    ranked = scored.withColumn("rank", F.row_number().over(order))
+    ranked = cut(scored.withColumn("rank", F.row_number().over(order)))
     top = ranked.where(F.col("rank") <= k).select("qid", "rank", "name_key", "symbol", "first_line", "score")
     found = ranked.groupBy("qid").agg(
         F.count(F.lit(1)).alias("candidates"),
         F.min(F.when(F.col("rank") <= k, F.col("score"))).alias("kth"))
-    status = (qq.join(stop_hits, "qid", "left").na.fill(0, ["s_p", "s_s"]).join(found, "qid", "left")
-              .withColumn("certified",
-                          (F.col("candidates") == n_keys)
-                          | ((F.col("candidates") >= k) & (F.col("kth") > _bound("q_norm", "s_p", "s_s"))))
-              .withColumn("has_candidates", F.col("candidates").isNotNull()))
+    status = cut(qq.join(stop_hits, "qid", "left").na.fill(0, ["s_p", "s_s"]).join(found, "qid", "left")
+                 .withColumn("certified",
+                             (F.col("candidates") == n_keys)
+                             | ((F.col("candidates") >= k) & (F.col("kth") > _bound("q_norm", "s_p", "s_s"))))
+                 .withColumn("has_candidates", F.col("candidates").isNotNull()))
     settled = F.coalesce(F.col("certified") if exact else F.col("has_candidates"), F.lit(False))
     # The remainder: names that no blocked candidate settles, compared with every listed name.
     rest = status.where(~settled).select("qid", "q_norm", "q_sorted")

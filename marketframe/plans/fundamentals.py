@@ -13,7 +13,7 @@ from marketframe.operators import names as N
 from marketframe.operators import prices as P
 from marketframe.operators import screen as S
 from marketframe.plans.prices import price_lines, resolve_snapshot, table_path
-from marketframe.session import persisted
+from marketframe.session import cut, persisted
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
 
@@ -49,8 +49,8 @@ def _resolution(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     and read back, so the jobs built on it do not recompute the matching.
     """
     cells = _cells(spark, data_dir)
-    lookup = N.dedupe_listing(read_table(spark, data_dir, "listing_lines"))
-    resolved = N.resolve_symbols(N.clean_company_names(cells), lookup)
+    lookup = cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
+    resolved = N.resolve_symbols(cut(N.clean_company_names(cells)), lookup)
     table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
     path = table_path(spark, data_dir, "workbook_symbols")
     table.select(*[f.name for f in WORKBOOK_SYMBOLS.fields]).write.mode("overwrite").parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import names as N
-from marketframe.session import ensure_checkpoint_dir
+from marketframe.session import cut, ensure_checkpoint_dir
 from marketframe.sources.tables import read_table
 
 
@@ -14,21 +14,21 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.dedupe_listing(read_table(spark, data_dir, "listing_lines"))
+    return cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.clean_company_names(_cells(spark, data_dir))
+    return cut(N.clean_company_names(_cells(spark, data_dir)))
 
 
 def clean_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's company name in the listing's style, with its match key."""
-    return _names(spark, data_dir)
+    return N.clean_company_names(_cells(spark, data_dir))
 
 
 def dedupe_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ticker per listed company name, the last line winning."""
-    return _lookup(spark, data_dir)
+    return N.dedupe_listing(read_table(spark, data_dir, "listing_lines"))
 
 
 def duplicate_listing_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,14 @@ def persisted(df: DataFrame):
         yield df
     finally:
         df.unpersist()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small derived tables that several later steps read, so their
+    plans stay short and a lost executor re-reads the files instead of
+    recomputing the whole history of the table.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
