@@ -207,3 +207,43 @@ def signal_changes(signals: DataFrame, previous: DataFrame) -> DataFrame:
         (F.col("now") == 0) & (F.col("before") == 1), F.lit("dropped"))
     return (both.withColumn("status", status).where(F.col("status").isNotNull())
             .select("snapshot_date", "symbol", "signal", "status"))
+
+
+SOLDIERS, CROWS = "three_white_soldiers", "three_black_crows"
+
+
+def candle_reversals(bars: DataFrame, lag_days: int = 2) -> DataFrame:
+    """Three white soldiers and three black crows on candle bodies.
+
+    The close-only screen stands in for these patterns; this is the candle
+    form.  Soldiers: the newest three bars are rising candles (close above
+    open), each closing above the one before and opening within its body,
+    after ``lag_days`` prior bars all ``down`` or ``stable``.  Crows mirror
+    it.  Ranked and limited like the screen, then one aggregate per symbol
+    pivots the three candles into columns.
+    """
+    n = check_lag(lag_days)
+    ranked = recency_rank(bars.select("symbol", "date", "open", "close", "day_trend"), max_rank=RECENT_DAYS + n)
+    rank, t = F.col("rank"), F.col("day_trend")
+    prior = rank > RECENT_DAYS
+    aggs = [F.max(F.when(rank == 1, F.col("date"))).alias("date"),
+            F.count_if(prior & t.isin(DOWN, STABLE)).alias("prior_down"),
+            F.count_if(prior & t.isin(UP, STABLE)).alias("prior_up"),
+            F.count_if(rank <= RECENT_DAYS).alias("recent")]
+    for k in range(1, RECENT_DAYS + 1):
+        aggs += [F.max(F.when(rank == k, F.col("open"))).alias(f"o{k}"),
+                 F.max(F.when(rank == k, F.col("close"))).alias(f"c{k}")]
+    candles = ranked.groupBy("symbol").agg(*aggs)
+    o = {k: F.col(f"o{k}") for k in (1, 2, 3)}
+    c = {k: F.col(f"c{k}") for k in (1, 2, 3)}
+    full = F.col("recent") == RECENT_DAYS
+    soldiers = (full & (F.col("prior_down") == n)
+                & (c[3] > o[3]) & (c[2] > o[2]) & (c[1] > o[1])
+                & (c[2] > c[3]) & (c[1] > c[2])
+                & o[2].between(o[3], c[3]) & o[1].between(o[2], c[2]))
+    crows = (full & (F.col("prior_up") == n)
+             & (c[3] < o[3]) & (c[2] < o[2]) & (c[1] < o[1])
+             & (c[2] < c[3]) & (c[1] < c[2])
+             & o[2].between(c[3], o[3]) & o[1].between(c[2], o[2]))
+    pattern = F.array_compact(F.array(F.when(soldiers, F.lit(SOLDIERS)), F.when(crows, F.lit(CROWS))))
+    return candles.select("symbol", "date", F.explode(pattern).alias("pattern"))

@@ -114,3 +114,28 @@ counts AS (
 )
 SELECT lag_days, symbol, 'buy' AS signal FROM counts WHERE ru = 3 AND pd = lag_days
 UNION ALL SELECT lag_days, symbol, 'short' FROM counts WHERE rd = 3 AND pu = lag_days"""
+
+
+def candle_reversals(spark: SparkSession, data_dir: str, lag_days: int = DEFAULT_LAG, snapshot=None) -> DataFrame:
+    """Three white soldiers and three black crows on the newest candles of a snapshot."""
+    return S.candle_reversals(snapshot_prices(spark, data_dir, snapshot), lag_days)
+
+
+# Reference SQL (DuckDB): the candle patterns on the newest three bars at lag 2.
+CANDLE_REVERSALS_SQL = "WITH " + PRICE_LOAD_CTES + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM snapshot_bars),
+c AS (SELECT symbol, max(date) FILTER (WHERE rk = 1) AS date,
+    count(*) FILTER (WHERE rk BETWEEN 4 AND 5 AND day_trend IN ('down', 'stable')) AS pd,
+    count(*) FILTER (WHERE rk BETWEEN 4 AND 5 AND day_trend IN ('up', 'stable')) AS pu,
+    count(*) FILTER (WHERE rk <= 3) AS n,
+    max(open) FILTER (WHERE rk = 1) AS o1, max(close) FILTER (WHERE rk = 1) AS c1,
+    max(open) FILTER (WHERE rk = 2) AS o2, max(close) FILTER (WHERE rk = 2) AS c2,
+    max(open) FILTER (WHERE rk = 3) AS o3, max(close) FILTER (WHERE rk = 3) AS c3
+  FROM r GROUP BY symbol)
+SELECT symbol, date, 'three_white_soldiers' AS pattern FROM c
+WHERE n = 3 AND pd = 2 AND c3 > o3 AND c2 > o2 AND c1 > o1 AND c2 > c3 AND c1 > c2
+  AND o2 BETWEEN o3 AND c3 AND o1 BETWEEN o2 AND c2
+UNION ALL
+SELECT symbol, date, 'three_black_crows' FROM c
+WHERE n = 3 AND pu = 2 AND c3 < o3 AND c2 < o2 AND c1 < o1 AND c2 < c3 AND c1 < c2
+  AND o2 BETWEEN c3 AND o3 AND o1 BETWEEN c2 AND o2"""

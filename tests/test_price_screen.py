@@ -20,6 +20,7 @@ CASES = [
     (screen.latest_bars, screen.LATEST_BARS_SQL),
     (screen.screen_preview, screen.SCREEN_PREVIEW_SQL),
     (screen.screen_multi_lag, screen.SCREEN_MULTI_LAG_SQL),
+    (screen.candle_reversals, screen.CANDLE_REVERSALS_SQL),
 ]
 
 
@@ -33,3 +34,38 @@ def test_matches_reference_sql(spark, data_root, job, sql, folder):
 def test_lag_below_one_is_rejected(spark, sf_small):
     with pytest.raises(ValueError):
         screen.screen_reversals(spark, sf_small, lag_days=0)
+
+
+def _bars(spark, rows):
+    import datetime as dt
+    from marketframe.operators.trend import label_trends
+    start = dt.date(2024, 3, 4)
+    data = [(sym, start + dt.timedelta(days=i), float(o), float(c)) for sym, candles in rows.items() for i, (o, c) in enumerate(candles)]
+    df = spark.createDataFrame(data, "symbol string, date date, open double, close double")
+    return label_trends(df)
+
+
+def test_candle_patterns_on_made_up_candles(spark):
+    from marketframe.operators import screen as S
+    rows = {
+        "SOLD": [(13, 12), (12, 11), (11, 10), (9.5, 10.5), (10, 11.5), (11, 12.5)],
+        "CROW": [(7, 8), (8, 9), (9, 10), (10.5, 9.5), (10, 9), (9.2, 8.1)],
+        "GAPUP": [(13, 12), (12, 11), (11, 10), (9.5, 10.5), (11, 11.5), (11.2, 12.5)],
+        "SHORT": [(10, 11), (11, 12)],
+    }
+    got = sorted(tuple(r) for r in S.candle_reversals(_bars(spark, rows), 2).select("symbol", "pattern").collect())
+    assert got == [("CROW", "three_black_crows"), ("SOLD", "three_white_soldiers")]
+
+
+def test_screen_on_made_up_closes(spark):
+    from marketframe.operators import screen as S
+    closes = {"BUYCO": [10, 9, 8, 9, 10, 11], "SHORTCO": [10, 11, 12, 11, 10, 9], "FLAT": [5] * 6,
+              "A&B-1": [10, 9, 9, 9, 10, 10], "SEED": [10, 11, 10, 11, 12, 13], "007": [10, 9, 10, 11, 12],
+              "BROKEN": [10, 9, 8, 9, 8, 11], "ONE": [10]}
+    rows = {k: [(v, v) for v in vs] for k, vs in closes.items()}
+    got = sorted(tuple(r) for r in S.screen_reversals(_bars(spark, rows), 2).collect())
+    assert got == [("A&B-1", "buy"), ("BUYCO", "buy"), ("FLAT", "buy"), ("FLAT", "short"), ("SHORTCO", "short")]
+    negated = {k: [(-v, -v) for v in vs] for k, vs in closes.items()}
+    swapped = sorted((s, {"buy": "short", "short": "buy"}[g]) for s, g in
+                     (tuple(r) for r in S.screen_reversals(_bars(spark, negated), 2).collect()))
+    assert swapped == got
