@@ -13,10 +13,10 @@ Rules:
 * A date repeated within a file takes its last line.
 * Blank fields are missing; they stay null until labelling is done.
 
-All work is keyed by symbol first.  The lines are hash-partitioned by it
-once; de-duplication, the file verdict (a window, not a join back), the
-per-date pick, the labelling window and the merge of snapshots all reuse
-that partitioning, so each job runs with a single exchange.  A symbol's
+Repeated lines collapse in a map-side combined aggregate; the distinct
+lines are then hash-partitioned by symbol once, and the file verdict (a
+window, not a join back), the per-date pick, the labelling window and the
+merge of snapshots all reuse that partitioning.  A symbol's
 rows are bounded by its trading days times the snapshots, so no group
 grows with the size of the market.
 """
@@ -67,19 +67,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_number``, and ``reject_reason``, the file's verdict (null for a
     loadable file).
 
-    Rows are hash-partitioned by ``symbol`` once.  Every later window and
-    aggregate, per file or per symbol across snapshots, is keyed by symbol
-    first and so runs on that partitioning without another exchange.
+    Copies collapse first, in an aggregate that combines on the map side,
+    so a file landed many times never sends all its copies to one task.
+    The distinct lines are then hash-partitioned by ``symbol`` once; every
+    later window and aggregate, per file or per symbol across snapshots, is
+    keyed by symbol first and runs on that partitioning.
     """
     per_file = Window.partitionBy("symbol", "file_path")
     bad_num = (is_bad_decimal(F.col("open")) | is_bad_decimal(F.col("high"))
                | is_bad_decimal(F.col("low")) | is_bad_decimal(F.col("close"))
                | is_bad_integer(F.col("volume")))
     fields = ["date", "open", "high", "low", "close", "volume"]
-    parsed = (lines.withColumn("symbol", file_stem(F.col("file_path"), ".csv"))
+    deduped = (lines.groupBy("file_path", "line_no")
+               .agg(*[F.first(c).alias(c) for c in fields], F.count(F.lit(1)).alias("copies")))
+    parsed = (deduped.withColumn("symbol", file_stem(F.col("file_path"), ".csv"))
               .repartition("symbol")
-              .groupBy("symbol", "file_path", "line_no")
-              .agg(*[F.first(c).alias(c) for c in fields], F.count(F.lit(1)).alias("copies"))
               .withColumn("bar_date", leading_date(F.col("date")))
               .withColumns({
                   "snapshot_date": snapshot_of(F.col("file_path")),
