@@ -31,6 +31,11 @@ def _ohlcv(period: Column, name: str, prints: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trades")))
 
 
+def resample(prints: DataFrame, unit: str) -> DataFrame:
+    """OHLCV bars at any ``date_trunc`` unit (``minute``, ``hour``, ``day``, ...)."""
+    return _ohlcv(F.date_trunc(unit, F.col("exchange_time")), "period", prints)
+
+
 def minute_bars(prints: DataFrame) -> DataFrame:
     """One-minute OHLCV bars of de-duplicated prints, in exchange time."""
     return _ohlcv(F.date_trunc("minute", F.col("exchange_time")), "minute", prints)

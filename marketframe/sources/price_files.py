@@ -62,3 +62,22 @@ def write_price_csvs(bars: DataFrame, dst: str) -> None:
 def snapshot_folder(root: str, snapshot) -> str:
     """Where a snapshot's price files live below a landing root."""
     return f"{root.rstrip('/')}/data_{snapshot}/stock_data"
+
+
+def read_listing_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """A listing or symbol list file read by column position.
+
+    Column 0 is the ticker and column 1 (if any) the name; later columns
+    are ignored.  ``line_no`` numbers the records of each file in file
+    order, so the last line of a repeated name can win.
+    """
+    raw = (spark.read.option("header", header).option("inferSchema", False).csv(path)
+           .select("*", F.col("_metadata.file_path").alias("_fp"),
+                   F.col("_metadata.file_block_start").alias("_blk"),
+                   F.monotonically_increasing_id().alias("_seq")))
+    cols = [c for c in raw.columns if not c.startswith("_") or c in ("_c0", "_c1")]
+    symbol = F.col(f"`{cols[0]}`")
+    name = F.col(f"`{cols[1]}`") if len(cols) > 1 else F.lit(None).cast("string")
+    order = Window.partitionBy("_fp").orderBy("_blk", "_seq")
+    return raw.select(symbol.alias("symbol"), name.alias("name"),
+                      F.row_number().over(order).cast("bigint").alias("line_no"))
