@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.times import truncate_wall
+
 
 def dedupe_prints(prints: DataFrame) -> DataFrame:
     """One row per ``trade_id``; copies are identical, so any one will do."""
@@ -32,13 +34,13 @@ def _ohlcv(period: Column, name: str, prints: DataFrame) -> DataFrame:
 
 
 def resample(prints: DataFrame, unit: str) -> DataFrame:
-    """OHLCV bars at any ``date_trunc`` unit (``minute``, ``hour``, ``day``, ...)."""
-    return _ohlcv(F.date_trunc(unit, F.col("exchange_time")), "period", prints)
+    """OHLCV bars per ``second``, ``minute``, ``hour`` or ``day`` of exchange time."""
+    return _ohlcv(truncate_wall(F.col("exchange_time"), unit), "period", prints)
 
 
 def minute_bars(prints: DataFrame) -> DataFrame:
     """One-minute OHLCV bars of de-duplicated prints, in exchange time."""
-    return _ohlcv(F.date_trunc("minute", F.col("exchange_time")), "minute", prints)
+    return _ohlcv(truncate_wall(F.col("exchange_time"), "minute"), "minute", prints)
 
 
 def daily_bars(prints: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def session_profile(prints: DataFrame) -> DataFrame:
 
     The share divides by a total over at most 1,440 minute rows.
     """
-    per_minute = prints.groupBy(F.date_format("exchange_time", "HH:mm").alias("minute_of_day")).agg(
+    minute_of_day = F.format_string("%02d:%02d", F.hour("exchange_time"), F.minute("exchange_time"))
+    per_minute = prints.groupBy(minute_of_day.alias("minute_of_day")).agg(
         F.count(F.lit(1)).alias("prints"), F.sum("qty").alias("volume"))
     return per_minute.withColumn("volume_share", F.col("volume") / F.sum("volume").over(Window.partitionBy()))
 
@@ -109,7 +112,7 @@ def active_symbols(prints: DataFrame, lg_config_k: int = 14) -> DataFrame:
     ``lg_config_k`` 14 the relative standard error is below one percent and
     the sketch stays a few kilobytes however many prints a minute has.
     """
-    return (prints.groupBy(F.date_trunc("minute", F.col("exchange_time")).alias("minute"))
+    return (prints.groupBy(truncate_wall(F.col("exchange_time"), "minute").alias("minute"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("symbol", lg_config_k)).alias("active_symbols")))
 
 

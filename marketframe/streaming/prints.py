@@ -31,22 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from marketframe.functions.times import instant_to_wall, wall_to_instant
 from marketframe.operators.prints import trade_value
 
-def _epoch() -> Column:
-    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-
-
-def wall_to_instant(c: Column) -> Column:
-    """A wall-clock time as the instant with the same reading in UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), c))
-
-
-def instant_to_wall(c: Column) -> Column:
-    """The inverse of :func:`wall_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
-
-
 def dedupe_stream(prints: DataFrame) -> DataFrame:
     """Each trade id once, the first time it arrives."""
     return prints.dropDuplicates(["trade_id"])

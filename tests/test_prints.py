@@ -53,3 +53,19 @@ def test_trade_size_quantiles_rank_error(spark, sf_medium):
             ranks = [i + 1 for i, v in enumerate(r.sizes) if v == value]
             assert ranks, "quantile must be an actual trade size"
             assert min(abs(k - q * n) for k in ranks) <= slack + 1
+
+
+def test_wall_clock_results_ignore_session_time_zone(spark, sf_small):
+    def snapshot():
+        bars = sorted(tuple(r) for r in TP.resample_minute_bars(spark, sf_small).collect())
+        profile = sorted(tuple(r) for r in TP.session_volume_profile(spark, sf_small).collect())
+        return bars, profile
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
