@@ -61,8 +61,8 @@ def snapshot_lines(lines: DataFrame, snapshot) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed, de-duplicated lines with each file's verdict.
 
-    Copies of a line collapse into one row that counts them in ``copies``
-    (exact copies, so any copy's fields will do).  Adds ``snapshot_date``,
+    Copies of a line are exact, so grouping on the whole line collapses
+    them into one row that counts them in ``copies`` (a hash aggregate).  Adds ``snapshot_date``,
     ``symbol``, typed ``bar_date``, the per-line flags ``bad_date`` and
     ``bad_number``, and ``reject_reason``, the file's verdict (null for a
     loadable file).
@@ -78,8 +78,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                | is_bad_decimal(F.col("low")) | is_bad_decimal(F.col("close"))
                | is_bad_integer(F.col("volume")))
     fields = ["date", "open", "high", "low", "close", "volume"]
-    deduped = (lines.groupBy("file_path", "line_no")
-               .agg(*[F.first(c).alias(c) for c in fields], F.count(F.lit(1)).alias("copies")))
+    deduped = lines.groupBy("file_path", "line_no", *fields).agg(F.count(F.lit(1)).alias("copies"))
     parsed = (deduped.withColumn("symbol", file_stem(F.col("file_path"), ".csv"))
               .repartition("symbol")
               .withColumn("bar_date", leading_date(F.col("date")))

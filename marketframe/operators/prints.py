@@ -18,8 +18,14 @@ from marketframe.functions.times import truncate_wall
 
 
 def dedupe_prints(prints: DataFrame) -> DataFrame:
-    """One row per ``trade_id``; copies are identical, so any one will do."""
-    return prints.dropDuplicates(["trade_id"])
+    """One row per ``trade_id``.
+
+    Re-sent prints are exact copies of the whole row, so removing equal
+    rows is enough; as a grouping on the row itself it runs as a hash
+    aggregate inside generated code, and only the columns later steps read
+    are shuffled.
+    """
+    return prints.distinct()
 
 
 def _ohlcv(period: Column, name: str, prints: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def daily_turnover(prints: DataFrame) -> DataFrame:
 
 def duplicate_prints(prints: DataFrame) -> DataFrame:
     """Trade ids delivered more than once, with their number of copies."""
-    return (prints.groupBy("trade_id").agg(F.first("symbol").alias("symbol"), F.count(F.lit(1)).alias("copies"))
+    return (prints.groupBy("trade_id", "symbol").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
@@ -80,7 +86,7 @@ def late_prints(prints: DataFrame, threshold_seconds: float = 60.0) -> DataFrame
     delay = F.timestamp_diff("MICROSECOND", F.col("exchange_time"), F.col("recv_time")) / 1e6
     return (prints.select("trade_id", "symbol", "exchange_time", "recv_time", delay.alias("delay_seconds"))
             .where(F.col("delay_seconds") > threshold_seconds)
-            .dropDuplicates(["trade_id"]))
+            .distinct())
 
 
 def top_turnover(turnover: DataFrame, n: int = 10) -> DataFrame:

@@ -16,8 +16,10 @@ def trade_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_prints")
 
 
-def unique_prints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TP.dedupe_prints(trade_prints(spark, data_dir))
+def unique_prints(spark: SparkSession, data_dir: str, columns=("trade_id", "symbol", "exchange_time", "price",
+                                                                "qty")) -> DataFrame:
+    """Prints once per trade id, with the columns the print statistics read."""
+    return TP.dedupe_prints(trade_prints(spark, data_dir).select(*columns))
 
 
 def resample_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
