@@ -156,3 +156,33 @@ def intraday_vs_daily(print_bars: DataFrame, history: DataFrame) -> DataFrame:
     return (p.join(f, ["symbol", "date"])
             .select("symbol", "date", "print_close", "file_close",
                     (F.col("print_close") - F.col("file_close")).alias("close_diff"), "print_volume", "file_volume"))
+
+
+def running_vwap(prints: DataFrame, chunk: str = "minute") -> DataFrame:
+    """Each print's running VWAP of its symbol's day, in (exchange_time, trade_id) order.
+
+    A running total over a whole symbol-day would put the busiest symbol's
+    day in one task.  The day is cut into ``chunk`` periods instead: a
+    window orders prints only within a period, each period's totals are a
+    map-side combined aggregate, and a window over the (few hundred) period
+    totals of a day carries everything before the period.  ``prints`` must
+    hold each trade once.
+    """
+    period = truncate_wall(F.col("exchange_time"), chunk)
+    keyed = prints.select("trade_id", "symbol", "exchange_time", "price", "qty",
+                          F.to_date("exchange_time").alias("date"), period.alias("_period"),
+                          trade_value(F.col("price"), F.col("qty")).alias("_value"))
+    inside = (Window.partitionBy("symbol", "date", "_period").orderBy("exchange_time", "trade_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    local = keyed.withColumns({"_v": F.sum("_value").over(inside), "_q": F.sum("qty").over(inside)})
+    before = Window.partitionBy("symbol", "date").orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (keyed.groupBy("symbol", "date", "_period").agg(F.sum("_value").alias("_pv"), F.sum("qty").alias("_pq"))
+              .select("symbol", "date", "_period",
+                      F.coalesce(F.sum("_pv").over(before), F.lit(0)).alias("_cv"),
+                      F.coalesce(F.sum("_pq").over(before), F.lit(0)).alias("_cq")))
+    joined = local.join(totals, ["symbol", "date", "_period"])
+    volume = F.col("_cq") + F.col("_q")
+    turnover = (F.col("_cv") + F.col("_v")).cast("double")
+    return joined.select("trade_id", "symbol", "exchange_time", "price", "qty",
+                         volume.alias("cum_volume"), turnover.alias("cum_turnover"),
+                         (turnover / volume).alias("running_vwap"))

@@ -77,6 +77,11 @@ def intraday_vs_daily_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.intraday_vs_daily(resample_daily_bars(spark, data_dir), current_history(spark, data_dir))
 
 
+def rolling_intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running VWAP through each symbol's trading day, print by print."""
+    return TP.running_vwap(unique_prints(spark, data_dir))
+
+
 def screen_from_prints(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
     """The reversal screen on daily bars built from trade prints."""
     S.check_lag(lag_days)
@@ -150,3 +155,11 @@ c AS (SELECT symbol,
   FROM ranked GROUP BY symbol)
 SELECT symbol, 'buy' AS signal FROM c WHERE ru = 3 AND pd = 2
 UNION ALL SELECT symbol, 'short' FROM c WHERE rd = 3 AND pu = 2"""
+
+ROLLING_INTRADAY_VWAP_SQL = "WITH " + UNIQUE_PRINTS_CTE + """,
+c AS (SELECT *, sum(qty) OVER w AS cum_volume, sum(CAST(price AS DECIMAL(20, 6)) * qty) OVER w AS v FROM uprints
+      WINDOW w AS (PARTITION BY symbol, CAST(exchange_time AS DATE) ORDER BY exchange_time, trade_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT trade_id, symbol, exchange_time, price, qty, CAST(cum_volume AS BIGINT) AS cum_volume,
+  CAST(v AS DOUBLE) AS cum_turnover, CAST(v AS DOUBLE) / cum_volume AS running_vwap
+FROM c"""

@@ -19,6 +19,7 @@ CASES = [
     (TP.approx_heavy_hitters, TP.APPROX_HEAVY_HITTERS_SQL),
     (TP.intraday_vs_daily_check, TP.INTRADAY_VS_DAILY_CHECK_SQL),
     (TP.screen_from_prints, TP.SCREEN_FROM_PRINTS_SQL),
+    (TP.rolling_intraday_vwap, TP.ROLLING_INTRADAY_VWAP_SQL),
 ]
 
 
