@@ -69,3 +69,16 @@ def test_screen_on_made_up_closes(spark):
     swapped = sorted((s, {"buy": "short", "short": "buy"}[g]) for s, g in
                      (tuple(r) for r in S.screen_reversals(_bars(spark, negated), 2).collect()))
     assert swapped == got
+
+
+def test_price_table_ignores_session_time_zone(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    before = sorted(tuple(r) for r in prices.read_price_snapshot(spark, data_dir).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        after = sorted(tuple(r) for r in prices.read_price_snapshot(spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert all(isinstance(r[0], str) for r in before)
