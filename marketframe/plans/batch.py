@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketframe.operators import model as M
 from marketframe.operators import screen as S
 from marketframe.plans.coverage import fetch_coverage_report
-from marketframe.plans.fundamentals import load_snapshot_all
+from marketframe.plans.fundamentals import fundamentals_ctes, load_snapshot_all
 from marketframe.plans.history import SIGNAL_HISTORY, current_history, write_signal_history
 from marketframe.plans.prices import resolve_snapshot, table_path
 from marketframe.sources import price_table as PT
@@ -45,8 +45,7 @@ def next_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_batch_sql() -> str:
-    from marketframe.plans.fundamentals import _fundamentals_ctes
-    return "WITH " + _fundamentals_ctes() + """,
+    return "WITH " + fundamentals_ctes() + """,
 gated AS (SELECT * FROM snapshot_bars WHERE symbol IN (SELECT symbol FROM picked WHERE kept)),
 gr AS (SELECT symbol, day_trend, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM gated),
 gc AS (SELECT symbol,

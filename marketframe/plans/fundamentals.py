@@ -12,7 +12,8 @@ from marketframe.operators import fundamentals as FU
 from marketframe.operators import names as N
 from marketframe.operators import prices as P
 from marketframe.operators import screen as S
-from marketframe.plans.prices import price_lines, resolve_snapshot, table_path
+from marketframe.plans.names import NAME_CTES
+from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, resolve_snapshot, snapshot_prices, table_path
 from marketframe.session import cut, persisted
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
@@ -28,7 +29,8 @@ FUNDAMENTALS_TABLE = T.StructType([
 MODES = {1: "prices", 2: "fundamentals", 3: "both"}
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook cell table of an input folder."""
     return read_table(spark, data_dir, "workbook_cells")
 
 
@@ -42,13 +44,13 @@ WORKBOOK_SYMBOLS = T.StructType([
 ])
 
 
-def _resolution(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def resolve_workbooks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Resolved workbooks and the kept/other split per ticker.
 
     The resolution is stored once per run as the workbook-to-ticker table
     and read back, so the jobs built on it do not recompute the matching.
     """
-    cells = _cells(spark, data_dir)
+    cells = read_cells(spark, data_dir)
     lookup = cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
     resolved = N.resolve_symbols(cut(N.clean_company_names(cells)), lookup)
     table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
@@ -59,7 +61,8 @@ def _resolution(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return back.select("path", "name", "symbol", "method", "score"), picked
 
 
-def _kept(picked: DataFrame) -> DataFrame:
+def kept_workbooks(picked: DataFrame) -> DataFrame:
+    """``path, symbol`` of the one workbook kept per ticker."""
     return picked.where(F.col("kept")).select("path", "symbol")
 
 
@@ -75,21 +78,21 @@ def read_fundamentals(spark: SparkSession, path: str) -> DataFrame:
 
 def read_statement_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement block of each workbook's Data Sheet, as text."""
-    return FU.statement_range(_cells(spark, data_dir))
+    return FU.statement_range(read_cells(spark, data_dir))
 
 
 def build_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement rows of every kept workbook, written to the fundamentals table."""
-    _, picked = _resolution(spark, data_dir)
+    _, picked = resolve_workbooks(spark, data_dir)
     path = table_path(spark, data_dir, "fundamentals")
-    write_fundamentals(FU.fundamentals(_cells(spark, data_dir), _kept(picked)), path)
+    write_fundamentals(FU.fundamentals(read_cells(spark, data_dir), kept_workbooks(picked)), path)
     return read_fundamentals(spark, path)
 
 
 def fundamentals_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that yield no fundamentals, with the first reason."""
-    resolved, picked = _resolution(spark, data_dir)
-    return FU.fundamentals_rejects(_cells(spark, data_dir), resolved, picked)
+    resolved, picked = resolve_workbooks(spark, data_dir)
+    return FU.fundamentals_rejects(read_cells(spark, data_dir), resolved, picked)
 
 
 def fundamentals_long(spark: SparkSession, data_dir: str, first_year: int = FU.FIRST_FISCAL_YEAR) -> DataFrame:
@@ -106,16 +109,16 @@ def gate_prices(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Price rows of a snapshot whose ticker has a kept company workbook."""
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     bars, _ = _snapshot_bars(spark, data_dir, snapshot)
-    _, picked = _resolution(spark, data_dir)
-    return bars.join(_kept(picked).select("symbol"), "symbol", "left_semi")
+    _, picked = resolve_workbooks(spark, data_dir)
+    return bars.join(kept_workbooks(picked).select("symbol"), "symbol", "left_semi")
 
 
 def gate_fundamentals(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Fundamentals rows whose ticker has price rows in the snapshot."""
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     bars, _ = _snapshot_bars(spark, data_dir, snapshot)
-    _, picked = _resolution(spark, data_dir)
-    funds = FU.fundamentals(_cells(spark, data_dir), _kept(picked))
+    _, picked = resolve_workbooks(spark, data_dir)
+    funds = FU.fundamentals(read_cells(spark, data_dir), kept_workbooks(picked))
     return funds.join(bars.select("symbol"), "symbol", "left_semi")
 
 
@@ -129,7 +132,7 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
     if mode not in MODES:
         raise ValueError(f"mode must be 1, 2 or 3, got {mode!r}")
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
-    cells = _cells(spark, data_dir)
+    cells = read_cells(spark, data_dir)
     prices_path, funds_path = table_path(spark, data_dir, "prices"), table_path(spark, data_dir, "fundamentals")
     rejects_path = table_path(spark, data_dir, "load_rejects")
     out = []
@@ -142,8 +145,8 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
             out.append(PT.read_rejects(spark, table_path(spark, data_dir, "price_rejects"), snapshot)
                        .select(F.lit("prices").alias("dataset"), "path", "reason"))
         if mode in (2, 3):
-            resolved, picked = _resolution(spark, data_dir)
-            kept = _kept(picked)
+            resolved, picked = resolve_workbooks(spark, data_dir)
+            kept = kept_workbooks(picked)
             funds = FU.fundamentals(cells, kept)
             out.append(FU.fundamentals_rejects(cells, resolved, picked)
                        .select(F.lit("fundamentals").alias("dataset"), "path", "reason"))
@@ -169,7 +172,6 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
 
 def screen_with_fundamentals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
     """The latest screen with each ticker's latest sales and net profit."""
-    from marketframe.plans.prices import snapshot_prices
     signals = S.screen_reversals(snapshot_prices(spark, data_dir), lag_days)
     funds = build_fundamentals(spark, data_dir)
     latest = funds.where(F.col("row_no").isin(17, 30)).groupBy("symbol").agg(
@@ -180,9 +182,8 @@ def screen_with_fundamentals(spark: SparkSession, data_dir: str, lag_days: int =
 
 # Reference SQL (DuckDB) for the fundamentals jobs, built on the brute-force
 # name resolution statements.
-def _fundamentals_ctes() -> str:
-    from marketframe.plans.names import NAME_CTES
-    from marketframe.plans.prices import PRICE_LOAD_CTES
+def fundamentals_ctes() -> str:
+    """Statements for the workbook resolution, the statement rows and their rejects."""
     rows = ", ".join(f"({r})" for r in FU.SELECTED_ROWS)
     amounts = ",\n    ".join(
         f"coalesce(CASE WHEN regexp_full_match(trim(c{c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
@@ -221,23 +222,23 @@ frejects AS (
 """
 
 
-READ_STATEMENT_RANGE_SQL = "WITH " + _fundamentals_ctes() + " SELECT * FROM block"
-BUILD_FUNDAMENTALS_SQL = "WITH " + _fundamentals_ctes() + " SELECT * FROM funds"
-FUNDAMENTALS_REJECTS_SQL = "WITH " + _fundamentals_ctes() + " SELECT * FROM frejects WHERE reason IS NOT NULL"
-FUNDAMENTALS_LONG_SQL = "WITH " + _fundamentals_ctes() + """
+READ_STATEMENT_RANGE_SQL = "WITH " + fundamentals_ctes() + " SELECT * FROM block"
+BUILD_FUNDAMENTALS_SQL = "WITH " + fundamentals_ctes() + " SELECT * FROM funds"
+FUNDAMENTALS_REJECTS_SQL = "WITH " + fundamentals_ctes() + " SELECT * FROM frejects WHERE reason IS NOT NULL"
+FUNDAMENTALS_LONG_SQL = "WITH " + fundamentals_ctes() + """
 SELECT symbol, row_no, section, entity, CAST(2000 + CAST(substr(y, 5) AS INTEGER) AS INTEGER) AS fiscal_year, amount
 FROM (UNPIVOT funds ON mar_12, mar_13, mar_14, mar_15, mar_16, mar_17, mar_18, mar_19, mar_20, mar_21
       INTO NAME y VALUE amount)"""
-GATE_PRICES_SQL = "WITH " + _fundamentals_ctes() + """
+GATE_PRICES_SQL = "WITH " + fundamentals_ctes() + """
 SELECT * FROM snapshot_bars WHERE symbol IN (SELECT symbol FROM picked WHERE kept)"""
-GATE_FUNDAMENTALS_SQL = "WITH " + _fundamentals_ctes() + """
+GATE_FUNDAMENTALS_SQL = "WITH " + fundamentals_ctes() + """
 SELECT * FROM funds WHERE symbol IN (SELECT symbol FROM snapshot_bars)"""
-LOAD_SNAPSHOT_ALL_SQL = "WITH " + _fundamentals_ctes() + """
+LOAD_SNAPSHOT_ALL_SQL = "WITH " + fundamentals_ctes() + """
 SELECT 'prices' AS dataset, file_path AS path, reason FROM price_files
 WHERE reason IS NOT NULL AND snapshot_date = (SELECT s FROM latest_snapshot)
 UNION ALL SELECT 'fundamentals', path, reason FROM frejects WHERE reason IS NOT NULL
 UNION ALL SELECT 'fundamentals', path, 'no_prices' FROM valid WHERE symbol NOT IN (SELECT symbol FROM snapshot_bars)"""
-SCREEN_WITH_FUNDAMENTALS_SQL = "WITH " + _fundamentals_ctes() + """,
+SCREEN_WITH_FUNDAMENTALS_SQL = "WITH " + fundamentals_ctes() + """,
 sranked AS (SELECT symbol, day_trend, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rk FROM snapshot_bars),
 c AS (SELECT symbol,
     count(*) FILTER (WHERE rk <= 3 AND day_trend IN ('up', 'stable')) AS ru,

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from marketframe.functions.paths import snapshot_of
 from marketframe.operators import prices as P
-from marketframe.plans.prices import price_lines, resolve_snapshot, snapshot_prices, table_path
+from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, resolve_snapshot, snapshot_prices, table_path
 from marketframe.sources import price_files as PF
 from marketframe.sources import price_table as PT
 
@@ -104,14 +104,9 @@ def resume_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed_prices(spark, root)
 
 
-def _sql():
-    from marketframe.plans.prices import PRICE_LOAD_CTES
-    return PRICE_LOAD_CTES
-
-
 # Reference SQL (DuckDB): every snapshot's load, and the per-symbol summary of
 # the latest snapshot's export.
-RESUME_PRICE_LOAD_SQL = "WITH " + _sql() + """
+RESUME_PRICE_LOAD_SQL = "WITH " + PRICE_LOAD_CTES + """
 SELECT symbol, snapshot_date, date, open, high, low, close, volume, close_change, day_trend FROM price_labelled"""
-EXPORT_PRICE_CSVS_SQL = "WITH " + _sql() + """
+EXPORT_PRICE_CSVS_SQL = "WITH " + PRICE_LOAD_CTES + """
 SELECT symbol, count(*) AS bars, min(date) AS first_date, max(date) AS last_date FROM snapshot_bars GROUP BY symbol"""
