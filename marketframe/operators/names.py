@@ -17,7 +17,10 @@ the true best name over the whole listing without scoring every pair:
    best blocked candidate scores strictly above that bound, no other listed
    name can reach or tie it and the blocked answer is exact.
 3. **Remainder.**  Only names the bound cannot certify (very short names,
-   names without a good candidate) are compared with every listed name.
+   names without a good candidate) are compared further, with the listed
+   names whose length could still reach their best blocked score (a
+   length bound of the edit distance); a name without any candidate is
+   compared with every listed name.
 
 The approximate variant skips step 3 for names that have candidates.
 """
@@ -160,9 +163,18 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
                              | ((F.col("candidates") >= k) & (F.col("kth") > _bound("q_norm", "s_p", "s_s"))))
                  .withColumn("has_candidates", F.col("candidates").isNotNull()))
     settled = F.coalesce(F.col("certified") if exact else F.col("has_candidates"), F.lit(False))
-    # The remainder: names that no blocked candidate settles, compared with every listed name.
-    rest = status.where(~settled).select("qid", "q_norm", "q_sorted")
-    full = _score_pairs(rest.crossJoin(kk))
+    # The remainder: names no blocked candidate settles.  Edit distance is at
+    # least the length difference, so a listed name scores at most
+    # floor(100 * shorter / longer); only lengths that can reach the k-th
+    # best blocked score are compared, through an equi-join on length.
+    max_len = keys.agg(F.max(F.length("norm"))).first()[0] or 0
+    la = F.length(F.col("q_norm"))
+    s = F.coalesce(F.col("kth"), F.lit(0))
+    lo = F.when(s > 0, F.ceil(la * s / 100)).otherwise(F.lit(0))
+    hi = F.when(s > 0, F.least(F.floor(la * 100 / s), F.lit(max_len))).otherwise(F.lit(max_len))
+    rest = (status.where(~settled)
+            .select("qid", "q_norm", "q_sorted", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("k_len")))
+    full = _score_pairs(rest.join(kk.withColumn("k_len", F.length("k_norm")), "k_len"))
     full_top = (full.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
                 .select("qid", "rank", "name_key", "symbol", "first_line", "score"))
     return top.join(status.where(settled).select("qid"), "qid", "left_semi").unionByName(full_top)
