@@ -266,9 +266,15 @@ def name_clusters(lookup: DataFrame, min_score: int = 95) -> DataFrame:
     cand = a.join(b, ["form", "gram", "first_word"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
     bounded = (keys.join(stop_hits, "name_key", "left").na.fill(0, ["s_p", "s_s"])
                .withColumn("open", _bound("norm", "s_p", "s_s") >= min_score))
-    wide = bounded.where(F.col("open")).select("name_key", "first_word")
-    extra = (wide.select(F.col("name_key").alias("a"), "first_word")
-             .join(keys.select(F.col("name_key").alias("b"), "first_word"), "first_word")
+    # Keys the bound leaves open meet the keys of their first word whose
+    # length allows the score (edit distance is at least the length gap).
+    la = F.length("norm")
+    wide = (bounded.where(F.col("open"))
+            .select(F.col("name_key").alias("a"), "first_word",
+                    F.explode(F.sequence(F.ceil(la * min_score / 100).cast("int"),
+                                         F.floor(la * 100 / min_score).cast("int"))).alias("k_len")))
+    extra = (wide.join(keys.select(F.col("name_key").alias("b"), "first_word",
+                                   F.length("norm").alias("k_len")), ["first_word", "k_len"])
              .where(F.col("a") != F.col("b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     forms = keys.select("name_key", "norm", "sorted", "first_word")
