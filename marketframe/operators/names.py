@@ -254,6 +254,8 @@ def name_clusters(lookup: DataFrame, min_score: int = 95) -> DataFrame:
     Components are found by propagating the smallest key along links until
     nothing changes; each round is a join and an aggregate over the links.
     """
+    if not 0 < min_score <= 100:
+        raise ValueError(f"min_score must be in (0, 100], got {min_score!r}")
     keys = _forms(lookup.select("name_key"), "name_key").withColumn(
         "first_word", F.split(F.col("norm"), " ").getItem(0))
     n_keys = keys.count()
