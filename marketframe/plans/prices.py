@@ -74,11 +74,12 @@ def price_load_rejects(spark: SparkSession, data_dir: str, snapshot=None) -> Dat
 
 
 def read_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
-    """Load every snapshot into the table, then read one back (latest by default)."""
-    with persisted(P.parse_lines(price_lines(spark, data_dir))) as parsed:
-        PT.write_prices(P.load_bars(parsed), table_path(spark, data_dir, "prices"))
-        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
-    return PT.read_prices(spark, table_path(spark, data_dir, "prices"), snapshot)
+    """One snapshot of the price table (latest by default), with its declared schema.
+
+    The snapshot is (re)loaded into the table first, then read back with a
+    partition filter, so only its folder is listed and scanned.
+    """
+    return snapshot_prices(spark, data_dir, snapshot)
 
 
 def all_snapshot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
