@@ -1,7 +1,7 @@
 """Run one job over an input folder from the command line.
 
     python -m marketframe market_breadth /data/landing --show 20
-    spark-submit --py-files marketframe.zip marketframe/__main__.py screen_reversals /data/landing --out /tmp/x
+    spark-submit --py-files marketframe.zip marketframe/__main__.py screen_reversals /data/landing --out /data/out/signals
 
 Every job of :mod:`marketframe.plans` that takes ``(spark, data_dir)`` is
 available by its function name; ``--list`` prints them.  The result is
