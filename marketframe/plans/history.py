@@ -14,20 +14,10 @@ from marketframe.operators import screen as S
 from marketframe.operators import trend as TR
 from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, snapshot_prices, table_path
 from marketframe.session import persisted
+from marketframe.sources import current_prices as CP
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import read_table
 
-HISTORY_TABLE = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()),
-    T.StructField("source_snapshot", T.DateType()),
-])
-
 SIGNAL_HISTORY = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("signal", T.StringType()),
@@ -37,21 +27,20 @@ SIGNAL_HISTORY = T.StructType([
 
 
 def store_history(spark: SparkSession, data_dir: str) -> str:
-    """Merge every snapshot into the current history table; return its path.
+    """Merge the price files not merged before into the current table; return its folder.
 
-    The stored table keeps the unfilled bars (labels are derived on read),
-    so a later upsert still sees which closes were missing.
+    The current table is bucketed by ticker and versioned, with a ledger of
+    merged files, so each run upserts only what arrived since the last one
+    and rewrites only the buckets those tickers fall in.
     """
-    path = table_path(spark, data_dir, "current_prices")
-    merged = H.merge_snapshots(P.raw_bars(P.parse_lines(price_lines(spark, data_dir))))
-    merged.repartition("symbol").sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(path)
-    return path
+    root = table_path(spark, data_dir, "current_prices")
+    CP.merge_new_files(spark, price_lines(spark, data_dir), root)
+    return f"{root}/table"
 
 
 def current_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled current history, read back from the stored table."""
-    path = store_history(spark, data_dir)
-    return H.publish_history(spark.read.schema(HISTORY_TABLE).parquet(path))
+    return CP.current_history(spark, store_history(spark, data_dir))
 
 
 def merge_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

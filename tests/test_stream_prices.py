@@ -24,3 +24,16 @@ def test_batches_in_any_grouping_equal_the_merge(spark, data_root, scratch_dir):
         SP.upsert_batch(spark, P.snapshot_lines(lines, s), path, f"{scratch_dir}/rejects", batch, buckets=8)
         batch += 1
     assert_same_rows(SP.current_history(spark, path), data_dir, H.MERGE_PRICE_SNAPSHOTS_SQL)
+
+
+def test_incremental_merge_equals_full_merge(spark, data_root, scratch_dir):
+    from marketframe.sources import current_prices as CP
+    data_dir = f"{data_root}/odd"
+    lines = price_lines(spark, data_dir)
+    snaps = P.snapshots(lines)
+    root = f"{scratch_dir}/current"
+    older = lines.where(lines.file_path < f"data_{snaps[2]}/")
+    assert CP.merge_new_files(spark, older, root) > 0
+    assert CP.merge_new_files(spark, lines, root) > 0
+    assert CP.merge_new_files(spark, lines, root) == 0
+    assert_same_rows(CP.current_history(spark, f"{root}/table"), data_dir, H.MERGE_PRICE_SNAPSHOTS_SQL)
