@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from marketframe.operators import history as H
 from marketframe.operators import prices as P
+from marketframe.session import persisted
 
 CURRENT_RAW = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -37,7 +38,7 @@ CURRENT_RAW = T.StructType([
 STORED = T.StructType(list(CURRENT_RAW.fields) + [T.StructField("bucket", T.IntegerType()),
                                                   T.StructField("version", T.StringType())])
 LEDGER = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("version", T.StringType())])
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(symbol, buckets: int):
@@ -56,18 +57,21 @@ def version_name(number: int) -> str:
 
 
 def current_raw(spark: SparkSession, path: str, before: str | None = None,
-                buckets_wanted: DataFrame | None = None) -> DataFrame | None:
-    """The newest version of each bucket (older than ``before``; only ``buckets_wanted``)."""
+                buckets_wanted: list[int] | None = None) -> DataFrame | None:
+    """The newest version of each bucket (older than ``before``; only ``buckets_wanted``).
+
+    Bucket and version are partition columns, so both filters prune
+    folders instead of reading rows.
+    """
     table = _read(spark, path, STORED)
     if table is None:
         return None
-    versions = table.select("bucket", "version").distinct()
-    if before is not None:
-        versions = versions.where(F.col("version") < F.lit(before))
     if buckets_wanted is not None:
-        versions = versions.join(buckets_wanted, "bucket", "left_semi")
+        table = table.where(F.col("bucket").isin(buckets_wanted))
+    if before is not None:
+        table = table.where(F.col("version") < F.lit(before))
     # One row per bucket: bounded by the bucket count.
-    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+    newest = table.select("bucket", "version").distinct().groupBy("bucket").agg(F.max("version").alias("version"))
     return table.join(F.broadcast(newest), ["bucket", "version"], "left_semi").select(*CURRENT_RAW.fieldNames())
 
 
@@ -77,16 +81,18 @@ def upsert_lines(spark: SparkSession, lines: DataFrame, path: str, rejects_path:
 
     Rejected files change nothing and are written to ``rejects_path``.
     """
-    parsed = P.parse_lines(lines)
-    new = H.merge_snapshots(P.raw_bars(parsed)).withColumn("bucket", bucket_of(F.col("symbol"), buckets))
-    touched = new.select("bucket").distinct()
-    previous = current_raw(spark, path, before=version, buckets_wanted=touched)
-    merged = new.drop("bucket") if previous is None else H.upsert_raw(previous.unionByName(new.drop("bucket")))
-    (merged.withColumn("bucket", bucket_of(F.col("symbol"), buckets)).withColumn("version", F.lit(version))
-     .repartition("bucket").sortWithinPartitions("symbol", "date")
-     .write.partitionBy("bucket", "version").option("partitionOverwriteMode", "dynamic")
-     .mode("overwrite").parquet(path))
-    P.rejects(parsed).write.mode("overwrite").parquet(f"{rejects_path}/version={version}")
+    with persisted(P.parse_lines(lines)) as parsed:
+        P.rejects(parsed).write.mode("overwrite").parquet(f"{rejects_path}/version={version}")
+        bars = H.merge_snapshots(P.raw_bars(parsed)).withColumn("bucket", bucket_of(F.col("symbol"), buckets))
+        with persisted(bars) as new:
+            touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
+            previous = current_raw(spark, path, before=version, buckets_wanted=touched)
+            merged = (new.drop("bucket") if previous is None
+                      else H.upsert_raw(previous.unionByName(new.drop("bucket"))))
+            (merged.withColumn("bucket", bucket_of(F.col("symbol"), buckets)).withColumn("version", F.lit(version))
+             .repartition("bucket").sortWithinPartitions("symbol", "date")
+             .write.partitionBy("bucket", "version").option("partitionOverwriteMode", "dynamic")
+             .mode("overwrite").parquet(path))
 
 
 def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> int:
