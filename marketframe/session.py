@@ -31,9 +31,15 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding the tables built from the input folder ``data_dir``."""
+    """Folder holding the tables built from the input folder ``data_dir``.
+
+    The library version is part of the path, so a version with a new table
+    layout never reads or merges into tables an older one wrote.
+    """
+    from marketframe import __version__
+
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/marketframe/{digest}"
+    return f"{shared_root(spark)}/marketframe/{__version__}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
