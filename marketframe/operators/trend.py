@@ -32,9 +32,9 @@ def label_trends(bars: DataFrame, series: Sequence[str] = ("symbol",), order: st
                  compat: bool = False) -> DataFrame:
     """Add ``close_change`` and ``day_trend`` per series in ``order`` order.
 
-    ``compat`` reproduces the original loader: each series' second bar is
-    labelled ``stable`` whatever its change and the first bar ``'0'``; the
-    change itself keeps its true value.
+    ``compat`` gives compatibility labels for tables that expect them: each
+    series' second bar is labelled ``stable`` whatever its change and the
+    first bar ``'0'``; the change itself keeps its true value.
     """
     w = Window.partitionBy(*series).orderBy(order)
     change = F.col("close") - F.lag("close").over(w)

@@ -61,7 +61,7 @@ def load_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> Da
 
 
 def load_price_snapshot_compat(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
-    """The same load with the original program's labels (second bar stable, first '0')."""
+    """The same load with compatibility labels (each symbol's second bar stable, first bar '0')."""
     snapshot = store_snapshot(spark, data_dir, snapshot, compat=True)
     return PT.read_prices(spark, table_path(spark, data_dir, "prices_compat"), snapshot)
 
