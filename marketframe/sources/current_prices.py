@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from marketframe.operators import history as H
 from marketframe.operators import prices as P
-from marketframe.session import persisted
+from marketframe.session import cut, persisted
 
 CURRENT_RAW = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -105,6 +105,8 @@ def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, buckets: i
     files = lines.select("file_path").distinct()
     done = _read(spark, ledger_path, LEDGER)
     pending = files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
+    # The pending file list is small and read three times below.
+    pending = cut(pending)
     count = pending.count()
     if count == 0:
         return 0
