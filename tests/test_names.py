@@ -74,3 +74,13 @@ def test_blocked_match_error_bounds(spark, data_root):
     assert all(r.symbol is not None for r in blocked)
     assert all(r.score <= exact[r.path] for r in blocked)
     assert sum(r.score == exact[r.path] for r in blocked) >= 0.99 * len(blocked)
+
+
+def test_source_picking_breaks_ties_deterministically(spark):
+    resolved = spark.createDataFrame(
+        [("b.xlsx", "X", "HBM", "fuzzy", 95), ("a.xlsx", "X", "HBM", "fuzzy", 95), ("c.xlsx", "X", "HBM", "exact", 95),
+         ("d.xlsx", "Y", "ABC", "fuzzy", 80), ("e.xlsx", "Y", "ABC", "fuzzy", 90), ("f.xlsx", "Z", None, "fuzzy", 10)],
+        "path string, name string, symbol string, method string, score int")
+    got = {(r.symbol, r.path): r.kept for r in N.pick_source(resolved).collect()}
+    assert got == {("HBM", "a.xlsx"): False, ("HBM", "b.xlsx"): False, ("HBM", "c.xlsx"): True,
+                   ("ABC", "d.xlsx"): False, ("ABC", "e.xlsx"): True}
