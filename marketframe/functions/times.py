@@ -45,3 +45,17 @@ def wall_to_instant(c: Column) -> Column:
 def instant_to_wall(c: Column) -> Column:
     """The inverse of :func:`wall_to_instant`."""
     return from_wall_micros(F.unix_micros(c))
+
+
+def event_order(time_col: Column, id_col: Column) -> Column:
+    """``(time, id)`` as one exact ``decimal(38,0)`` that sorts the same way.
+
+    The key is ``micros * 2^64 + (id + 2^63)``: the id shifted into
+    ``[0, 2^64)`` can never reach the next microsecond, and the value fits
+    38 digits for any date.  A single decimal ordering lets ``min_by`` and
+    ``max_by`` run as hash aggregates, which a struct ordering does not.
+    """
+    shift = F.expr("CAST(18446744073709551616 AS DECIMAL(20,0))")
+    offset = F.expr("CAST(9223372036854775808 AS DECIMAL(20,0))")
+    micros = wall_micros(time_col).cast("decimal(20,0)")
+    return (micros * shift + (id_col.cast("decimal(20,0)") + offset)).cast("decimal(38,0)")

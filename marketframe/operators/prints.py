@@ -6,7 +6,8 @@ evenly however skewed the symbols are.  Bars and totals are then grouped by
 ``(symbol, period)``; every aggregate used (``min_by``, ``max_by``, ``min``,
 ``max``, ``sum``, ``count``) combines partially on the map side, so a hot
 symbol such as an index fund reaches the second exchange as one partial row
-per task and period, never as its raw prints.
+per task and period, never as its raw prints.  Open and close order prints
+by one exact decimal key, so both phases are generated hash aggregates.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import truncate_wall
+from marketframe.functions.times import event_order, truncate_wall
 
 
 def dedupe_prints(prints: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def dedupe_prints(prints: DataFrame) -> DataFrame:
 
 
 def _ohlcv(period: Column, name: str, prints: DataFrame) -> DataFrame:
-    order = F.struct("exchange_time", "trade_id")
+    order = event_order(F.col("exchange_time"), F.col("trade_id"))
     return (prints.groupBy("symbol", period.alias(name)).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketframe.functions.times import instant_to_wall, wall_to_instant
+from marketframe.functions.times import event_order, instant_to_wall, wall_to_instant
 from marketframe.operators.prints import trade_value
 
 def dedupe_stream(prints: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def minute_bar_stream(prints: DataFrame, max_delay_minutes: int = 10) -> DataFra
                .withWatermark("event_time", f"{max_delay_minutes} minutes")
                .dropDuplicatesWithinWatermark(["trade_id"])
                .where(~heartbeat))
-    order = F.struct("exchange_time", "trade_id")
+    order = event_order(F.col("exchange_time"), F.col("trade_id"))
     bars = counted.groupBy(F.window("event_time", "1 minute"), "symbol").agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.sum("qty").alias("volume"), F.count(F.lit(1)).alias("trades"))

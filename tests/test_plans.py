@@ -45,9 +45,22 @@ def test_print_bars_combine_before_the_symbol_shuffle(spark, sf_small, static_pl
     assert len(ex) == 2, ex
     assert any(e.startswith("hashpartitioning(trade_id") for e in ex)
     assert "partial_sum" in plan and "partial_min_by" in plan and "Python" not in plan
+    assert "SortAggregate" not in plan
 
 
 def test_heavy_hitters_count_on_the_map_side(spark, sf_small, static_plans):
     plan = _plan(TP.heavy_hitters(read_table(spark, sf_small, "trade_prints")))
     assert "partial_count" in plan and "Python" not in plan
     assert len(_exchanges(plan)) == 2
+
+
+def test_event_order_sorts_like_time_then_id(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from marketframe.functions.times import event_order
+    t0 = dt.datetime(2024, 3, 4, 9, 15)
+    rows = [(t0, 5), (t0, -9223372036854775808), (t0, 9223372036854775807), (t0 + dt.timedelta(microseconds=1), -3),
+            (dt.datetime(1960, 1, 1), 0), (dt.datetime(2200, 1, 1), 1)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, id bigint")
+    got = [(r.t, r.id) for r in df.orderBy(event_order(F.col("t"), F.col("id"))).collect()]
+    assert got == sorted(rows)
