@@ -33,10 +33,13 @@ def upsert_raw(raw: DataFrame) -> DataFrame:
     ``raw`` holds ``symbol, date``, the unfilled prices and volume and
     ``source_snapshot``; it may already contain an earlier merge.
     """
-    bar = F.struct(*PRICE_FIELDS, "volume", "source_snapshot")
+    # A snapshot holds at most one bar per symbol and date, so the snapshot
+    # orders a group uniquely and per-column max_by picks one row's values
+    # (nulls included).  Primitive buffers keep this a hash aggregate.
+    cols = [*PRICE_FIELDS, "volume"]
     return (raw.groupBy("symbol", "date")
-            .agg(F.max_by(bar, "source_snapshot").alias("b"))
-            .select("symbol", "date", *[f"b.{c}" for c in [*PRICE_FIELDS, "volume", "source_snapshot"]]))
+            .agg(*[F.max_by(c, "source_snapshot").alias(c) for c in cols],
+                 F.max("source_snapshot").alias("source_snapshot")))
 
 
 def merge_snapshots(raw_bars: DataFrame) -> DataFrame:
