@@ -138,8 +138,8 @@ def load_stats(parsed: DataFrame, bars: DataFrame) -> DataFrame:
     per-snapshot aggregate.
     """
     files = parsed.groupBy("symbol", "file_path").agg(
-        F.first("snapshot_date").alias("snapshot_date"),
-        F.first("reject_reason").alias("reject_reason"),
+        F.min("snapshot_date").alias("snapshot_date"),
+        F.max(F.col("reject_reason").isNotNull()).alias("rejected"),
         F.sum(F.col("copies") - 1).alias("duplicate_lines"))
     file_bars = bars.groupBy("symbol", "file_path").agg(
         F.count(F.lit(1)).alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
@@ -147,7 +147,7 @@ def load_stats(parsed: DataFrame, bars: DataFrame) -> DataFrame:
             .where(F.col("snapshot_date").isNotNull())
             .groupBy("snapshot_date").agg(
                 F.count(F.lit(1)).alias("files"),
-                F.count_if(F.col("reject_reason").isNotNull()).alias("rejected_files"),
+                F.count_if(F.col("rejected")).alias("rejected_files"),
                 F.count_if(F.col("bars") > 0).alias("loaded_symbols"),
                 F.coalesce(F.sum("bars"), F.lit(0)).alias("bars"),
                 F.sum("duplicate_lines").alias("duplicate_lines"),
