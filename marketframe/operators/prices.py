@@ -106,15 +106,19 @@ def rejects(parsed: DataFrame) -> DataFrame:
 def raw_bars(parsed: DataFrame) -> DataFrame:
     """Bars of loadable files, prices still null where missing.
 
-    A date repeated within a file keeps the line with the larger number.
+    A date repeated within a file keeps the line with the larger number:
+    per-column ``max_by`` on the line number (line numbers are unique in a
+    file after de-duplication), a hash aggregate on the symbol partitioning.
     """
-    last_line = Window.partitionBy("symbol", "file_path", "bar_date").orderBy(F.desc("line_no"))
-    return (parsed.where(F.col("reject_reason").isNull())
-            .withColumn("_pick", F.row_number().over(last_line))
-            .where(F.col("_pick") == 1)
+    typed = (parsed.where(F.col("reject_reason").isNull())
+             .select("file_path", "symbol", "snapshot_date", "bar_date", "line_no",
+                     *[to_double(F.col(c)).alias(c) for c in PRICE_FIELDS],
+                     to_long(F.col("volume")).alias("volume")))
+    return (typed.groupBy("symbol", "file_path", "bar_date")
+            .agg(F.min("snapshot_date").alias("snapshot_date"),
+                 *[F.max_by(c, "line_no").alias(c) for c in [*PRICE_FIELDS, "volume"]])
             .select("file_path", "symbol", "snapshot_date", F.col("bar_date").alias("date"),
-                    *[to_double(F.col(c)).alias(c) for c in PRICE_FIELDS],
-                    to_long(F.col("volume")).alias("volume")))
+                    *PRICE_FIELDS, "volume"))
 
 
 def load_bars(parsed: DataFrame, compat: bool = False, keep_path: bool = False) -> DataFrame:
