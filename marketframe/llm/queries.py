@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, quality_rules
+from marketframe.llm import bpe, near_dups, quality_rules
 from marketframe.session import cut
 
 
@@ -38,3 +38,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     docs = table(spark, data_dir, "documents")
     return docs.select("doc_id", bpe.round_trip(F.col("text"), tokenizer_spec()).alias("_")).select("doc_id", "_.*")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest ``doc_id`` of its group of copies and near copies."""
+    return near_dups.near_duplicate_classes(table(spark, data_dir, "documents"))
