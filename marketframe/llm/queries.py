@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, near_dups, quality_rules
+from marketframe.llm import bpe, context_tree, near_dups, quality_rules
 from marketframe.session import cut
 
 
@@ -43,3 +43,12 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest ``doc_id`` of its group of copies and near copies."""
     return near_dups.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, chosen by ``doc_id``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = docs.withColumn("held_out", held_out)
+    return context_tree.score(docs, docs.where(~F.col("held_out"))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
