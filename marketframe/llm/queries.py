@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, context_tree, near_dups, quality_rules
+from marketframe.llm import bpe, context_tree, mixing, near_dups, quality_rules
 from marketframe.session import cut
 
 
@@ -52,3 +52,16 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", held_out)
     return context_tree.score(docs, docs.where(~F.col("held_out"))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cycle_weights(sources: list[str | None]) -> list[float]:
+    """Weights 1, 2, 3, 1, ... in the order of the sources."""
+    return [1.0 + i % 3 for i in range(len(sources))]
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mix takes of every document, beside its source's size and target."""
+    placed, sources = mixing.place_documents(table(spark, data_dir, "documents"), cycle_weights)
+    taken = mixing.mix_plan(placed, sources).groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    return (placed.join(taken, ["source_no", "start"], "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
