@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, context_tree, mixing, near_dups, quality_rules
+from marketframe.llm import bpe, context_tree, mixing, near_dups, quality_rules, sharding, url_filter
 from marketframe.session import cut
 
 
@@ -65,3 +65,27 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = mixing.mix_plan(placed, sources).groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
     return (placed.join(taken, ["source_no", "start"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Shard and slot of every document after a global shuffle; shards hold equally many documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.write_shards(docs, shards).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so if there is one."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
