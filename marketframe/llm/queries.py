@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, context_tree, mixing, near_dups, quality_rules, sharding, url_filter
+from marketframe.llm import bpe, context_tree, mixing, near_dups, page_text, quality_rules, sharding, url_filter, vector_search
 from marketframe.session import cut
 
 
@@ -89,3 +89,17 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule that says so if there is one."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def search_embeddings(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+    """The ``k`` nearest embeddings of each one whose id is divisible by ``every``."""
+    vectors = vector_search.usable(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    queries = vectors.where(F.col("id") % every == 0)
+    return vector_search.search(vectors, queries, k).withColumnRenamed("id", "vec_id")
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = table(spark, data_dir, "pages")
+    return (pages.select("page_id", "url", page_text.extract(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
