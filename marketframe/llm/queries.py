@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, context_tree, mixing, near_dups, page_text, quality_rules, sharding, url_filter, vector_search
+from marketframe.llm import bpe, context_tree, mixing, near_dups, page_text, personal_data, quality_rules, sharding, url_filter, vector_search
 from marketframe.session import cut
 
 
@@ -103,3 +103,14 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     return (pages.select("page_id", "url", page_text.extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in every document; the spans certain by pattern are counted and hashed apart."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = cut(personal_data.find_candidates(docs).drop("text"))
+    spans = personal_data.personal_spans(found, personal_data.fit(found))
+    certain = lambda kind: F.size(F.filter(f"personal.{kind}", lambda s: s["certain"])).cast("long").alias(f"n_{kind}")
+    return spans.select("doc_id", *[certain(k) for k in personal_data.KINDS],
+                        F.sha2(personal_data.listed(F.col("personal"), True), 256).alias("base_sha256"),
+                        personal_data.listed(F.col("personal")).alias("spans"))
