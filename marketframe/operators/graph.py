@@ -11,18 +11,20 @@ from marketframe.session import cut
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; a component is named by its smallest node.
 
-    Every node points to its smallest neighbour (or to itself), pointers are
-    followed to their ends by doubling, and each resulting tree shrinks to one
-    node before the next round.  Rounds go on until no link is left between
-    trees, so chains of any length are joined whole, in a number of steps that
-    grows with the logarithm of their length.  Null ends and links from a node
-    to itself are ignored.
+    In each round every node points to its smallest neighbour (or to itself),
+    pointers are followed four steps, and nodes that point to the same node
+    become one.  Links between the remaining nodes, and pointers that did not
+    reach their end, go into the next round until none is left.  Chains of any
+    length are joined whole, in a number of rounds that grows with the
+    logarithm of their length.  Null ends and links from a node to itself are
+    ignored.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = cut(both.where(F.col("a") != F.col("b")).distinct())
     found = None
     while found is None or not edges.isEmpty():
-        roots = _follow(cut(edges.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("up"))))
+        nearest = cut(edges.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("up")))
+        roots = cut(_followed(_followed(nearest)))
         if found is None:
             found = roots.select(F.col("a").alias("node"), F.col("up").alias("component"))
         else:
@@ -30,15 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .select("node", F.coalesce("up", "component").alias("component")))
         near = edges.join(roots, "a").select(F.col("up").alias("near"), F.col("b").alias("a"))
         between = near.join(roots, "a").select(F.col("near").alias("a"), F.col("up").alias("b"))
-        edges = cut(between.where(F.col("a") != F.col("b")).distinct())
+        open_ends = _followed(roots, keep="up")
+        links = between.unionByName(open_ends).where(F.col("a") != F.col("b"))
+        edges = cut(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     return found
 
 
-def _follow(pointers: DataFrame) -> DataFrame:
-    """``a, up`` with every pointer replaced by the end of its chain."""
-    while True:
-        targets = pointers.select(F.col("a").alias("up"), F.col("up").alias("top"))
-        moved = cut(pointers.join(targets, "up").select("a", F.col("top").alias("up"), (F.col("top") != F.col("up")).alias("moved")))
-        pointers = moved.select("a", "up")
-        if moved.where("moved").isEmpty():
-            return pointers
+def _followed(pointers: DataFrame, keep: str = "a") -> DataFrame:
+    """Each pointer moved on to where its target points; with ``keep="up"``, the targets and where they point."""
+    onward = pointers.select(F.col("a").alias("up"), F.col("up").alias("top"))
+    moved = pointers.join(onward, "up")
+    return moved.select("a", F.col("top").alias("up")) if keep == "a" else moved.select(F.col("up").alias("a"), F.col("top").alias("b"))
