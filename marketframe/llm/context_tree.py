@@ -35,7 +35,7 @@ from marketframe.session import cut
 
 DEPTH = 5
 NODES = 1 << 16
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 SMOOTHING = 0.1
 END_WORD = 0x7E57E4D
 _RUN, _WORD = 0, 1
@@ -120,8 +120,8 @@ class ContextTree:
         table = np.zeros((len(keys), 256), dtype=np.float32)
         for level in range(8):
             width = 128 >> level
-            for first in range(0, 1 << level, 16):
-                nodes = range(first, min(first + 16, 1 << level))
+            for first in range(0, 1 << level, 8):
+                nodes = range(first, min(first + 8, 1 << level))
                 halves = counts[:, nodes[0] * 2 * width:(nodes[-1] + 1) * 2 * width].reshape(len(keys), len(nodes), 2, width).sum(3, dtype=np.float64)
                 one = self._mixed(halves[:, :, 0], halves[:, :, 1], families)
                 for i, node in enumerate(nodes):
