@@ -141,14 +141,14 @@ def _text_key() -> Column:
 
 
 def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """``a, b, shared``: each text with one member of every bucket it lies in, and how many buckets say so."""
+    """``a, b``: each text with one member of every bucket it lies in."""
     placed = banded.select("key", F.explode("bands").alias("bucket"))
     # XOR with a hash of the bucket gives every bucket its own order of keys, and can be undone.
     order = F.xxhash64("bucket")
     drawn = (placed.groupBy("bucket").agg(F.min(F.col("key").bitwiseXOR(order)).alias("least"), F.count("*").alias("n"))
              .where("n > 1").select("bucket", F.col("least").bitwiseXOR(order).alias("b")))
     return (placed.join(drawn, "bucket").where(F.col("key") != F.col("b"))
-            .groupBy(F.col("key").alias("a"), "b").agg(F.count("*").alias("shared")))
+            .select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct())
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,17 +156,12 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    return (pairs.join(left, "a").join(right, "b")
             .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
 def linked_texts(docs: DataFrame) -> DataFrame:
-    """``key, component`` of every text that is similar to another, different text.
-
-    Each text is first checked against the partner it shares most buckets
-    with.  Of the other pairs only those between different groups are left to
-    check, since a link within a group adds nothing.
-    """
+    """``key, component`` of every text that is similar to another, different text."""
     banded = cut(docs.select(_text_key().alias("key"), band_keys(F.col("text")).alias("bands"))
                  .groupBy("key").agg(F.first("bands").alias("bands")))
     pairs = cut(candidate_pairs(banded))
@@ -174,17 +169,7 @@ def linked_texts(docs: DataFrame) -> DataFrame:
     sets = cut(docs.select(_text_key().alias("key"), "text").join(wanted, "key", "left_semi")
                .groupBy("key").agg(F.first("text").alias("text"))
                .select("key", shingle_sets(F.col("text")).alias("shingles")))
-    closest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    links = cut(_similar(closest, sets))
-    groups = connected_components(links)
-    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    apart = ~F.col("a_group").eqNullSafe(F.col("b_group")) | F.col("a_group").isNull()
-    rest = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).join(closest, ["a", "b"], "left_anti")
-    more = cut(_similar(rest, sets))
-    if more.isEmpty():
-        return groups.withColumnRenamed("node", "key")
-    between = links.unionByName(more)
-    return connected_components(between).withColumnRenamed("node", "key")
+    return connected_components(_similar(pairs, sets)).withColumnRenamed("node", "key")
 
 
 def _grouped_texts(docs: DataFrame) -> DataFrame:
