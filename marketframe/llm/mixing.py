@@ -65,7 +65,7 @@ def draw_shards(slots: list[int], seed: int) -> np.ndarray:
             drawn += np.minimum(random.multinomial(missing, rest / rest.sum()), rest)
         shards.append(drawn)
         left = left - drawn
-    return np.array(shards, dtype=np.int64).reshape(-1, len(slots))
+    return np.array(shards, dtype=np.int64).reshape(len(shards), len(slots))
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:

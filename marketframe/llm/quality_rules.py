@@ -211,8 +211,8 @@ def log_perplexity(docs: DataFrame, models: dict[str | None, KneserNey]) -> F.Co
 
 
 def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
-    """``docs`` with a struct ``words`` of word statistics and ``log_ppl``."""
-    return docs.select("*", word_statistics(F.col("text")).alias("words"), log_perplexity(docs, models).alias("log_ppl"))
+    """``docs`` with a struct ``words`` of word statistics and ``log_ppl``; columns of these names are replaced."""
+    return docs.withColumns({"words": word_statistics(F.col("text")), "log_ppl": log_perplexity(docs, models)})
 
 
 def bands(measured: DataFrame, spreads: float = BAND_SPREADS) -> DataFrame:

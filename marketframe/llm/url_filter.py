@@ -107,7 +107,7 @@ def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
 
     ``urls`` needs a column ``url``; columns named like those added are replaced.
     """
-    described = describe(urls, rules)
+    described = describe(urls.select(F.struct(*urls.columns).alias("given"), "url"), rules)
     labelled = (described.where(F.col("match").isNotNull()).dropDuplicates(["url"])
                 .withColumn("label", (F.col("match.verdict") == "block").cast("double")))
     seen = labelled.agg(F.avg("label").alias("blocked")).first().blocked
@@ -126,4 +126,5 @@ def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
         verdict = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     added = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("match.rule"),
              "verdict": F.coalesce(F.col("match.verdict"), verdict)}
-    return described.select(*[c for c in urls.columns if c not in added], *[c.alias(n) for n, c in added.items()])
+    return described.select(*[F.col("given").getField(c).alias(c) for c in urls.columns if c not in added],
+                            *[c.alias(n) for n, c in added.items()])
