@@ -32,14 +32,17 @@ def connected_components(links: DataFrame) -> DataFrame:
                         .select("node", F.coalesce("up", "component").alias("component")))
         near = edges.join(roots, "a").select(F.col("up").alias("near"), F.col("b").alias("a"))
         between = near.join(roots, "a").select(F.col("near").alias("a"), F.col("up").alias("b"))
-        open_ends = _followed(roots, keep="up")
+        open_ends = _onward(roots).select(F.col("up").alias("a"), F.col("top").alias("b"))
         links = between.unionByName(open_ends).where(F.col("a") != F.col("b"))
         edges = cut(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     return found
 
 
-def _followed(pointers: DataFrame, keep: str = "a") -> DataFrame:
-    """Each pointer moved on to where its target points; with ``keep="up"``, the targets and where they point."""
-    onward = pointers.select(F.col("a").alias("up"), F.col("up").alias("top"))
-    moved = pointers.join(onward, "up")
-    return moved.select("a", F.col("top").alias("up")) if keep == "a" else moved.select(F.col("up").alias("a"), F.col("top").alias("b"))
+def _onward(pointers: DataFrame) -> DataFrame:
+    """``up, a, top``: each pointer with where its target points."""
+    return pointers.join(pointers.select(F.col("a").alias("up"), F.col("up").alias("top")), "up")
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """Each pointer moved on to where its target points."""
+    return _onward(pointers).select("a", F.col("top").alias("up"))
