@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import clean_name, name_key, normalise, ratio, sort_words, trigrams
+from marketframe.operators.graph import connected_components
 from marketframe.session import cut
 
 # Sheet position, row and column of the company name in a workbook (B1 of the sixth sheet).
@@ -156,7 +157,8 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
     top = ranked.where(F.col("rank") <= k).select("qid", "rank", "name_key", "symbol", "first_line", "score")
     found = ranked.groupBy("qid").agg(
         F.count(F.lit(1)).alias("candidates"),
-        F.min(F.when(F.col("rank") <= k, F.col("score"))).alias("kth"))
+        # With fewer candidates than ranks no score limits the lengths to compare.
+        F.min(F.when(F.col("rank") == k, F.col("score"))).alias("kth"))
     status = cut(qq.join(stop_hits, "qid", "left").na.fill(0, ["s_p", "s_s"]).join(found, "qid", "left")
                  .withColumn("certified",
                              (F.col("candidates") == n_keys)
@@ -251,8 +253,7 @@ def name_clusters(lookup: DataFrame, min_score: int = 95) -> DataFrame:
     index within a first word; a key whose bound (see the module notes) is
     below ``min_score`` cannot link outside its candidates, so only keys
     with a high bound are compared with the rest of their first-word group.
-    Components are found by propagating the smallest key along links until
-    nothing changes; each round is a join and an aggregate over the links.
+    A cluster is named by its smallest key and holds chains of any length.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be in (0, 100], got {min_score!r}")
@@ -287,27 +288,8 @@ def name_clusters(lookup: DataFrame, min_score: int = 95) -> DataFrame:
                                 F.col("sorted").alias("k_sorted"), F.col("first_word").alias("fb")), "b")
              .where(F.col("fa") == F.col("fb")))
     links = _score_pairs(pairs).where(F.col("score") >= min_score).select("a", "b")
-    return connected_components(keys.select("name_key"), links)
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``name_key, cluster, cluster_size``: the smallest key of each component.
-
-    Labels start as the node itself; each round every node takes the
-    smallest label among itself and its neighbours.  The labels are
-    checkpointed each round to cut the lineage, so the plan stays small
-    however many rounds a long chain needs.
-    """
-    edges = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).cache()
-    labels = nodes.select(F.col("name_key").alias("node"), F.col("name_key").alias("label"))
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    edges.unpersist()
-    size = Window.partitionBy("label")
-    return labels.select(F.col("node").alias("name_key"), F.col("label").alias("cluster"),
-                         F.count(F.lit(1)).over(size).alias("cluster_size"))
+    groups = connected_components(links).withColumnRenamed("node", "name_key")
+    size = Window.partitionBy("cluster")
+    return (keys.select("name_key").join(groups, "name_key", "left")
+            .select("name_key", F.coalesce("component", "name_key").alias("cluster"))
+            .withColumn("cluster_size", F.count(F.lit(1)).over(size)))

@@ -84,3 +84,12 @@ def test_source_picking_breaks_ties_deterministically(spark):
     got = {(r.symbol, r.path): r.kept for r in N.pick_source(resolved).collect()}
     assert got == {("HBM", "a.xlsx"): False, ("HBM", "b.xlsx"): False, ("HBM", "c.xlsx"): True,
                    ("ABC", "d.xlsx"): False, ("ABC", "e.xlsx"): True}
+
+
+def test_few_listed_names_still_fill_every_rank(spark):
+    # Made-up names: only one shares a trigram with the query.
+    listing = spark.createDataFrame([("acme steel limited", "ACME", 1), ("zq", "ZQ", 2), ("wxy", "WXY", 3), ("jjjj kkkk", "JK", 4)],
+                                    "name_key string, symbol string, first_line long")
+    queries = spark.createDataFrame([("q", "acme steal limited")], "qid string, text string")
+    ranked = N.fuzzy_rank(queries, N.listing_keys(listing), 3).orderBy("rank").collect()
+    assert [r.rank for r in ranked] == [1, 2, 3] and ranked[0].symbol == "ACME"
