@@ -21,8 +21,9 @@ def wall_epoch() -> Column:
 
 
 def wall_micros(c: Column) -> Column:
-    """Microseconds from the wall-clock epoch."""
-    return F.timestamp_diff("MICROSECOND", wall_epoch(), c)
+    """Microseconds from the wall-clock epoch, read off the clock's fields so that no time zone takes part."""
+    seconds = (F.unix_date(c.cast("date")).cast("long") * 24 + F.hour(c)) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def from_wall_micros(micros: Column) -> Column:
