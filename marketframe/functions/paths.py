@@ -35,8 +35,3 @@ def file_ext(c: Column) -> Column:
 def snapshot_of(c: Column) -> Column:
     """The snapshot date of a landed path ``data_<yyyy-MM-dd>/...``."""
     return F.try_to_date(F.regexp_extract(c, r"data_([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
-
-
-def snapshot_prefix(snapshot) -> str:
-    """Path prefix of one snapshot's landed files; a pushed-down filter."""
-    return f"data_{snapshot}/"

@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.paths import file_stem, snapshot_of, snapshot_prefix
+from marketframe.functions.paths import file_stem, snapshot_of
 from marketframe.functions.values import (
     is_bad_decimal, is_bad_integer, leading_date, to_double, to_long,
 )
@@ -54,8 +54,8 @@ def latest_snapshot(lines: DataFrame) -> dt.date | None:
 
 
 def snapshot_lines(lines: DataFrame, snapshot) -> DataFrame:
-    """Lines of one snapshot; the prefix filter is pushed into the scan."""
-    return lines.where(F.col("file_path").startswith(snapshot_prefix(snapshot)))
+    """Lines of one snapshot, wherever its folder lies in the path."""
+    return lines.where(snapshot_of(F.col("file_path")) == F.lit(snapshot).cast("date"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

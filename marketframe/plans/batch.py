@@ -25,15 +25,12 @@ def daily_batch(spark: SparkSession, data_dir: str, snapshot=None, mode: int = 3
     S.check_lag(lag_days)
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     fetch_coverage_report(spark, data_dir).write.mode("overwrite").parquet(table_path(spark, data_dir, "fetch_coverage"))
-    rejects = load_snapshot_all(spark, data_dir, snapshot, mode).withColumn("snapshot_date", F.lit(snapshot).cast("date"))
-    (rejects.write.partitionBy("snapshot_date").option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .parquet(table_path(spark, data_dir, "load_rejects")))
+    load_snapshot_all(spark, data_dir, snapshot, mode)
     prices = PT.read_prices(spark, table_path(spark, data_dir, "prices"), snapshot)
     signals = (S.screen_reversals(prices, lag_days)
-               .select("symbol", "signal", F.lit(snapshot).cast("date").alias("run_date"),
-                       F.lit(lag_days).cast("int").alias("lag_days")))
+               .withColumn("run_date", F.lit(snapshot).cast("date")))
     path = table_path(spark, data_dir, "signal_history")
-    write_signal_history(signals, path)
+    write_signal_history(signals, path, [snapshot], lag_days)
     return (spark.read.schema(SIGNAL_HISTORY).parquet(path)
             .where((F.col("run_date") == F.lit(snapshot)) & (F.col("lag_days") == lag_days))
             .select("run_date", "lag_days", "symbol", "signal"))

@@ -141,7 +141,7 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
             parsed = stack.enter_context(persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir),
                                                                                   snapshot))))
             bars = P.load_bars(parsed)
-            PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
+            PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"), [snapshot])
             out.append(PT.read_rejects(spark, table_path(spark, data_dir, "price_rejects"), snapshot)
                        .select(F.lit("prices").alias("dataset"), "path", "reason"))
         if mode in (2, 3):
@@ -151,11 +151,11 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
             out.append(FU.fundamentals_rejects(cells, resolved, picked)
                        .select(F.lit("fundamentals").alias("dataset"), "path", "reason"))
         if mode == 1:
-            PT.write_prices(bars, prices_path)
+            PT.write_prices(bars, prices_path, snapshot=snapshot)
         elif mode == 2:
             write_fundamentals(funds, funds_path)
         else:
-            PT.write_prices(bars.join(kept.select("symbol"), "symbol", "left_semi"), prices_path)
+            PT.write_prices(bars.join(kept.select("symbol"), "symbol", "left_semi"), prices_path, snapshot=snapshot)
             all_priced = bars.select("symbol").distinct()
             write_fundamentals(funds.join(all_priced, "symbol", "left_semi"), funds_path)
             valid = funds.select("symbol").distinct()
@@ -164,8 +164,7 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
         result = out[0]
         for part in out[1:]:
             result = result.unionByName(part)
-        (result.withColumn("snapshot_date", F.lit(snapshot).cast("date")).write.partitionBy("snapshot_date")
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(rejects_path))
+        PT.replace_partition(result, rejects_path, snapshot_date=snapshot)
     return (spark.read.schema("dataset string, path string, reason string, snapshot_date date").parquet(rejects_path)
             .where(F.col("snapshot_date") == F.lit(snapshot)).drop("snapshot_date"))
 

@@ -108,8 +108,11 @@ def _all_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every snapshot into the price table and read the whole table."""
     path = table_path(spark, data_dir, "prices")
     with persisted(P.parse_lines(price_lines(spark, data_dir))) as parsed:
-        PT.write_prices(P.load_bars(parsed), path)
-        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"))
+        snapshots = _snapshot_list(spark, data_dir)
+        for snapshot in snapshots:
+            mine = parsed.where(F.col("snapshot_date") == F.lit(snapshot))
+            PT.write_prices(P.load_bars(mine), path, snapshot=snapshot)
+        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"), snapshots)
     return spark.read.schema(PT.PRICE_TABLE).parquet(path)
 
 
@@ -120,27 +123,25 @@ def _snapshot_list(spark: SparkSession, data_dir: str) -> list[dt.date]:
 def append_signals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
     """Screen every snapshot and keep the results in a history by run date.
 
-    All snapshots are screened in one job (the screen keyed by snapshot
-    and symbol).  The history is partitioned by run date and lag, and
-    written with dynamic partition overwrite, so rerunning a run date
-    replaces its rows instead of adding to them.
+    All snapshots are screened in one job (the screen keyed by snapshot and
+    symbol).  The history is partitioned by run date and lag; running a run
+    date again replaces its partition, also when no signal is left.
     """
     S.check_lag(lag_days)
-    snaps = [str(s) for s in _snapshot_list(spark, data_dir)]
-    table = _all_snapshot_table(spark, data_dir).where(F.col("snapshot_date").isin(snaps))
-    signals = (S.screen_reversals(table, lag_days, key=("snapshot_date", "symbol"))
-               .select("symbol", "signal", F.col("snapshot_date").alias("run_date"),
-                       F.lit(lag_days).cast("int").alias("lag_days")))
+    snaps = _snapshot_list(spark, data_dir)
+    table = _all_snapshot_table(spark, data_dir).where(F.col("snapshot_date").isin([str(s) for s in snaps]))
+    signals = S.screen_reversals(table, lag_days, key=("snapshot_date", "symbol")).withColumnRenamed("snapshot_date", "run_date")
     path = table_path(spark, data_dir, "signal_history")
-    write_signal_history(signals, path)
+    write_signal_history(signals, path, snaps, lag_days)
     return (spark.read.schema(SIGNAL_HISTORY).parquet(path)
             .select("run_date", "lag_days", "symbol", "signal"))
 
 
-def write_signal_history(signals: DataFrame, path: str) -> None:
-    """Replace the history's partitions for the run dates and lags in ``signals``."""
-    (signals.repartition("run_date").write.partitionBy("run_date", "lag_days")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+def write_signal_history(signals: DataFrame, path: str, run_dates: list, lag_days: int) -> None:
+    """Make ``signals`` (``run_date, symbol, signal``) the history of the given run dates and lag."""
+    with persisted(signals.select("run_date", "symbol", "signal")) as rows:
+        for date in run_dates:
+            PT.replace_partition(rows.where(F.col("run_date") == F.lit(date).cast("date")), path, run_date=date, lag_days=lag_days)
 
 
 def signal_changes(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:

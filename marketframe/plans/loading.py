@@ -43,7 +43,7 @@ def _ledger_files(spark: SparkSession, ledger_path: str) -> DataFrame | None:
         return None
 
 
-def resume_load(spark: SparkSession, lines: DataFrame, root: str, max_batches: int | None = None) -> int:
+def resume_load(spark: SparkSession, lines: DataFrame, root: str) -> int:
     """Load every not yet committed price file, one snapshot batch at a time.
 
     Each batch is the snapshot's files missing from the ledger; its id is
@@ -66,8 +66,6 @@ def resume_load(spark: SparkSession, lines: DataFrame, root: str, max_batches: i
                .orderBy("snapshot_date").collect())
     committed = 0
     for b in batches:
-        if max_batches is not None and committed >= max_batches:
-            break
         snapshot = b.snapshot_date
         batch = f"{snapshot}-{b.n}-{int(b.h) % (1 << 64):016x}"
         batch_files = pending.where(F.col("snapshot_date") == F.lit(snapshot)).select("file_path")
@@ -83,7 +81,7 @@ def resume_load(spark: SparkSession, lines: DataFrame, root: str, max_batches: i
                     .select("file_path", F.when(F.col("reason").isNull(), F.lit("loaded"))
                             .otherwise(F.lit("rejected")).alias("status"),
                             F.lit(snapshot).cast("date").alias("snapshot_date"), F.lit(batch).alias("batch")))
-        (statuses.coalesce(1).write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+        (statuses.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
          .mode("overwrite").parquet(ledger_path))
         committed += 1
     return committed

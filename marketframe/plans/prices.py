@@ -44,8 +44,8 @@ def store_snapshot(spark: SparkSession, data_dir: str, snapshot=None, compat: bo
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     suffix = "_compat" if compat else ""
     with persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir), snapshot))) as parsed:
-        PT.write_prices(P.load_bars(parsed, compat), table_path(spark, data_dir, "prices" + suffix))
-        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects" + suffix))
+        PT.write_prices(P.load_bars(parsed, compat), table_path(spark, data_dir, "prices" + suffix), snapshot=snapshot)
+        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects" + suffix), [snapshot])
     return snapshot
 
 
@@ -82,11 +82,6 @@ def read_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> Da
     return snapshot_prices(spark, data_dir, snapshot)
 
 
-def all_snapshot_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled bars of every snapshot, each file loaded under its own snapshot."""
-    return P.load_bars(P.parse_lines(price_lines(spark, data_dir)))
-
-
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, rejects, symbols and bars per snapshot of the price load."""
     parsed = P.parse_lines(price_lines(spark, data_dir))

@@ -1,8 +1,8 @@
 """The dated price table and its quarantine, as Parquet folders.
 
 The price table is partitioned by ``snapshot_date``.  Writing a snapshot
-replaces only that snapshot's partition (dynamic partition overwrite), so a
-reload never doubles bars and other snapshots are untouched.  Within a
+replaces that snapshot's partition, also with nothing, so a reload never
+doubles bars or keeps old ones, and other snapshots are untouched.  Within a
 snapshot, rows are clustered by symbol and sorted by date, so files hold
 whole series instead of one tiny file per ticker, and readers of one symbol
 touch few row groups.
@@ -10,8 +10,6 @@ touch few row groups.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +39,12 @@ BAR_COLUMNS = ["symbol", "snapshot_date", "date", "open", "high", "low", "close"
                "close_change", "day_trend"]
 
 
+def replace_partition(df: DataFrame, path: str, **values) -> None:
+    """Make ``df`` the whole content of one partition, named by column and value, even if it has no rows."""
+    folder = "/".join(f"{name}={value}" for name, value in values.items())
+    df.drop(*values).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "replace",
                       cluster_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` partitioned by ``partition``.
@@ -56,27 +60,30 @@ def write_partitioned(df: DataFrame, path: str, partition: str, mode: str = "rep
     writer.mode("overwrite" if mode == "replace" else "append").parquet(path)
 
 
-def write_prices(bars: DataFrame, path: str, mode: str = "replace") -> None:
-    """Store price bars, replacing (default) or appending to their snapshots."""
+def write_prices(bars: DataFrame, path: str, mode: str = "replace", snapshot=None) -> None:
+    """Store price bars, replacing (default) or appending to their snapshots.
+
+    With ``snapshot`` the bars are that snapshot's whole content.
+    """
+    if snapshot is not None:
+        ordered = bars.select(*[f.name for f in PRICE_TABLE.fields]).repartition("symbol").sortWithinPartitions("symbol", "date")
+        replace_partition(ordered, path, snapshot_date=snapshot)
+        return
     write_partitioned(bars.select(*[f.name for f in PRICE_TABLE.fields]), path, "snapshot_date", mode,
                       cluster_by=("symbol",), sort_by=("symbol", "date"))
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Quarantine rejected files of the snapshots present in ``rejects``."""
-    write_partitioned(rejects.select(*[f.name for f in PRICE_REJECTS.fields]), path, "snapshot_date")
+def write_rejects(rejects: DataFrame, path: str, snapshots: list) -> None:
+    """Make ``rejects`` the quarantine of ``snapshots``; one without rejected files has an empty partition."""
+    rows = rejects.select(*[f.name for f in PRICE_REJECTS.fields])
+    for snapshot in snapshots:
+        replace_partition(rows.where(F.col("snapshot_date") == F.lit(snapshot).cast("date")), path, snapshot_date=snapshot)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def table_snapshots(spark: SparkSession, path: str) -> list[dt.date]:
-    """Snapshot dates stored in a price table, oldest first."""
-    rows = _read(spark, path, PRICE_TABLE).select("snapshot_date").distinct().orderBy("snapshot_date").collect()
-    return [r.snapshot_date for r in rows]
-
-
 def read_prices(spark: SparkSession, path: str, snapshot=None) -> DataFrame:
     """One snapshot of the price table, the latest by default.
 

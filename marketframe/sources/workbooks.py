@@ -8,7 +8,7 @@ Every non-empty cell becomes one row ``path, sheet, sheet_no, row_no,
 col_no, value``: sheets in workbook order (0-based), rows 1-based, column A
 as 0.  Shared, inline and rich-text strings read as their text; formulas
 read as their cached value.  A file that is not a readable workbook, or
-that unzips to more than the size cap, yields no cells and one error row.
+that unzips to more than a given limit (none by default), yields no cells and one error row.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from marketframe.sources.convert import relative_path
 
 CELLS = "path string, sheet string, sheet_no int, row_no int, col_no int, value string, error string"
-DEFAULT_MAX_UNZIPPED = 64 << 20
 
 # XML namespaces of spreadsheet parts (Office Open XML).
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -40,7 +39,7 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{MAIN_NS}}}t"))
 
 
-def decode_workbook(data: bytes, max_unzipped: int = DEFAULT_MAX_UNZIPPED):
+def decode_workbook(data: bytes, max_unzipped: int | None = None):
     """Yield ``(sheet, sheet_no, row_no, col_no, value)`` for each non-empty cell."""
     import io
     import posixpath
@@ -48,7 +47,7 @@ def decode_workbook(data: bytes, max_unzipped: int = DEFAULT_MAX_UNZIPPED):
     import zipfile
 
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        if sum(i.file_size for i in z.infolist()) > max_unzipped:
+        if max_unzipped is not None and sum(i.file_size for i in z.infolist()) > max_unzipped:
             raise ValueError("too_large")
         names = set(z.namelist())
         book = ET.fromstring(z.read("xl/workbook.xml"))
@@ -85,7 +84,7 @@ def decode_workbook(data: bytes, max_unzipped: int = DEFAULT_MAX_UNZIPPED):
                     yield sheet.get("name"), sheet_no, int(digits or row.get("r")), _column_index(ref), value
 
 
-def _decode_partition(batches, max_unzipped: int):
+def _decode_partition(batches, max_unzipped: int | None):
     import pandas as pd
 
     cols = ["path", "sheet", "sheet_no", "row_no", "col_no", "value", "error"]
@@ -106,7 +105,7 @@ def _decode_partition(batches, max_unzipped: int):
             {"sheet_no": "Int32", "row_no": "Int32", "col_no": "Int32"})
 
 
-def read_workbooks(spark: SparkSession, root: str, max_unzipped: int = DEFAULT_MAX_UNZIPPED) -> DataFrame:
+def read_workbooks(spark: SparkSession, root: str, max_unzipped: int | None = None) -> DataFrame:
     """Decoded cells and read errors of every ``.xlsx`` file below ``root``.
 
     Rows with a null ``error`` are cells; the others report a file that

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketframe.operators import prices as P
+from marketframe.plans import history as HP
 from marketframe.plans import loading as L
 from marketframe.plans import prices as PP
 from marketframe.sources import price_files as PF
@@ -49,7 +50,7 @@ def test_resume_after_stops_equals_full_load(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/odd"
     lines = PP.price_lines(spark, data_dir)
     root = f"{scratch_dir}/load"
-    assert L.resume_load(spark, lines, root, max_batches=1) == 1
+    assert L.resume_load(spark, P.snapshot_lines(lines, min(P.snapshots(lines))), root) == 1
     # A stopped attempt at the next batch: bars written, never committed.
     pending_snapshot = sorted(P.snapshots(lines))[1]
     partial = P.load_bars(P.parse_lines(P.snapshot_lines(lines, pending_snapshot))).withColumn("batch", F.lit("x"))
@@ -68,3 +69,23 @@ def test_jobs_match_reference_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     assert_same_rows(L.resume_price_load(spark, data_dir), data_dir, L.RESUME_PRICE_LOAD_SQL)
     assert_same_rows(L.export_price_csvs(spark, data_dir), data_dir, L.EXPORT_PRICE_CSVS_SQL)
+
+
+def test_reruns_follow_corrected_files(spark, scratch_dir):
+    # Made-up price lines: first with a bad number, then corrected under the same path.
+    columns = "file_path string, line_no int, date string, open string, high string, low string, close string, volume string"
+
+    def land(close):
+        rows = [("/land/data_2024-03-22/stock_data/AB.csv", n + 2, f"2024-03-{n + 11} 00:00:00+05:30", "1", "1", "1", c, "5")
+                for n, c in enumerate(close)]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/daily_bar_lines.parquet")
+
+    land(["9", "8", "7", "8", "1,2"])
+    assert [r.symbol for r in PP.price_load_rejects(spark, scratch_dir).collect()] == ["AB"]
+    assert PP.load_price_snapshot(spark, scratch_dir).count() == 0
+    land(["9", "8", "7", "8", "9", "10"])
+    assert PP.price_load_rejects(spark, scratch_dir).count() == 0
+    assert PP.load_price_snapshot(spark, scratch_dir).count() == 6
+    assert [r.signal for r in HP.append_signals(spark, scratch_dir).collect()] == ["buy"]
+    land(["9", "8", "7", "6", "5", "4"])
+    assert HP.append_signals(spark, scratch_dir).count() == 0
