@@ -120,7 +120,7 @@ def encode(text: Column, spec: str) -> Column:
     def ids(column: pa.Array) -> pa.Array:
         found = [_encoder(spec).encode(t) for t in _texts(column)]
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, "<u4"), *found]).astype(np.int32)))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, "<u4"), *found]).view("<i4")))
 
     return ids(text)
 

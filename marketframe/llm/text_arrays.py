@@ -3,7 +3,7 @@
 Tasks receive texts as Arrow arrays.  These helpers view a batch of texts as
 one flat byte array and find and hash words, lines and word windows with
 NumPy, so no Python object is made per word.  Long batches are cut into
-slices of a few megabytes of text; a text longer than that is a slice of its
+slices of half a megabyte of text; a text longer than that is a slice of its
 own, so memory follows the longest single text, never the table.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _STEP = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2**64
