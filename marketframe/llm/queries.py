@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 from marketframe.llm import bpe, context_tree, mixing, near_dups, page_text, personal_data, quality_rules, sharding, url_filter, vector_search
 from marketframe.session import cut
 
+BATCH_TEXTS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of ``BATCH_TEXTS``, so that a task's memory holds megabytes of them, not more."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
