@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import bpe, mixing, near_dups, personal_data, quality_rules
-from marketframe.llm.queries import cycle_weights, tokenizer_spec
+from marketframe.llm.queries import bound_batches, cycle_weights, tokenizer_spec
 from marketframe.session import shared_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and lie within their language's perplexity band."""
+    bound_batches(spark)
     measured = quality_rules.measure(docs, quality_rules.fit(docs))
     return quality_rules.judge(measured, quality_rules.bands(measured)).where("kept").select(*docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of copies and near copies."""
+    bound_batches(spark)
     return near_dups.drop_near_duplicates(docs)
 
 
@@ -34,11 +36,13 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """What the mix takes of each document, so that sources stand in their target proportions."""
+    bound_batches(spark)
     return mixing.mix_documents(docs, cycle_weights)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text of the mix, with their number."""
+    bound_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), tokenizer_spec()).alias("ids"))
     return encoded.withColumn("n_tokens", F.size("ids"))
 
