@@ -10,10 +10,12 @@ wide as its weight, a seeded hash throws darts into the strip in order of
 rank, each dart names one signature coordinate, and a coordinate keeps its
 earliest dart.  Work per document is about ``k log k`` darts however many
 elements it has.  Documents that agree on a whole band of coordinates become
-candidates.  Within a bucket each member is paired with one member drawn by
-hash, another one in every band, so a bucket of any size yields as many pairs
-as members, and links between group members not drawn in one band are drawn in
-others.  Every pair is checked on the full shingle sets.
+candidates.  Within a bucket each member is paired with two others: the one
+that meets most texts over all bands, which is the original where many texts
+were each edited from one, and one drawn by hash, another in every band.  So a
+bucket of any size yields at most twice as many pairs as members, and links
+not drawn in one band are drawn in others.  Every pair is checked on the full
+shingle sets.
 
 Equal texts are collapsed before anything else, so copies cost one row.  Null
 and empty texts hold no words: they count as equal texts.  Null ``doc_id``
@@ -141,13 +143,17 @@ def _text_key() -> Column:
 
 
 def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """``a, b``: each text with one member of every bucket it lies in."""
+    """``a, b``: each text with the most central and one other member of every bucket it lies in."""
     placed = banded.select("key", F.explode("bands").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut(placed.join(sizes, "bucket"))
+    met = shared.groupBy("key").agg(F.sum("n").alias("met"))
     # XOR with a hash of the bucket gives every bucket its own order of keys, and can be undone.
     order = F.xxhash64("bucket")
-    drawn = (placed.groupBy("bucket").agg(F.min(F.col("key").bitwiseXOR(order)).alias("least"), F.count("*").alias("n"))
-             .where("n > 1").select("bucket", F.col("least").bitwiseXOR(order).alias("b")))
-    return (placed.join(drawn, "bucket").where(F.col("key") != F.col("b"))
+    drawn = (shared.join(met, "key").groupBy("bucket")
+             .agg(F.min(F.col("key").bitwiseXOR(order)).alias("least"), F.max(F.struct("met", "key")).alias("central"))
+             .select("bucket", F.explode(F.array(F.col("least").bitwiseXOR(order), "central.key")).alias("b")))
+    return (shared.join(drawn, "bucket").where(F.col("key") != F.col("b"))
             .select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct())
 
 

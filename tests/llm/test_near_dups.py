@@ -50,3 +50,17 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     kept = near_dups.drop_near_duplicates(odd_documents.selectExpr("*", "1 AS key"))
     assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted({c or 0 for c in classes.values()})
     assert near_dups.drop_near_duplicates(no_documents).count() == 0
+
+
+def test_texts_edited_from_one_original_share_its_group(spark):
+    # Made up for the test: each text changes 4 of 200 words, so it is near the original but not near the others.
+    random = np.random.default_rng(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = [original]
+    for copy in range(300):
+        edited = list(original)
+        for place in random.choice(np.arange(5, 195, 6), 4, replace=False):
+            edited[place] = f"edit{copy}"
+        texts.append(edited)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in near_dups.near_duplicate_classes(docs).collect()} == {0}
