@@ -38,6 +38,13 @@ def truncate_wall(c: Column, unit: str) -> Column:
     return from_wall_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+def interval_start(c: Column, minutes: Column) -> Column:
+    """The start of the interval of ``minutes`` that a wall-clock time lies in, counted anew from each midnight."""
+    micros = wall_micros(c)
+    into_day = F.pmod(micros, F.lit(UNIT_MICROS["day"]))
+    return from_wall_micros(micros - into_day % (minutes.cast("long") * MINUTE_MICROS))
+
+
 def wall_to_instant(c: Column) -> Column:
     """A wall-clock time as the instant with the same reading in UTC."""
     return F.timestamp_micros(wall_micros(c))

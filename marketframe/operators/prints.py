@@ -12,10 +12,17 @@ by one exact decimal key, so both phases are generated hash aggregates.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.times import event_order, truncate_wall
+from marketframe.functions.times import event_order, interval_start, truncate_wall
+
+DAY_MINUTES = 24 * 60
+# Counts that the sketch of frequent symbols holds per day.
+TRACKED_SYMBOLS = 10000
 
 
 def dedupe_prints(prints: DataFrame) -> DataFrame:
@@ -29,9 +36,9 @@ def dedupe_prints(prints: DataFrame) -> DataFrame:
     return prints.distinct()
 
 
-def _ohlcv(period: Column, name: str, prints: DataFrame) -> DataFrame:
+def _ohlcv(period: Column, name: str, prints: DataFrame, *keys: str) -> DataFrame:
     order = event_order(F.col("exchange_time"), F.col("trade_id"))
-    return (prints.groupBy("symbol", period.alias(name)).agg(
+    return (prints.groupBy(*keys, "symbol", period.alias(name)).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -45,6 +52,19 @@ def resample(prints: DataFrame, unit: str) -> DataFrame:
     return _ohlcv(truncate_wall(F.col("exchange_time"), unit), "period", prints)
 
 
+def interval_bars(prints: DataFrame, intervals: Sequence[int] = (5, 15)) -> DataFrame:
+    """OHLCV bars of de-duplicated prints for each interval of whole minutes, from midnight exchange time.
+
+    A print counts once per interval.  The copies are combined within the
+    task that makes them, so all intervals share one scan and one exchange.
+    """
+    if not intervals or any(m != int(m) or not 1 <= m <= DAY_MINUTES for m in intervals):
+        raise ValueError(f"intervals must be whole minutes from 1 to {DAY_MINUTES}, got {intervals!r}")
+    each = F.explode(F.array(*[F.lit(int(m)) for m in sorted(set(intervals))]))
+    start = interval_start(F.col("exchange_time"), F.col("interval_minutes"))
+    return _ohlcv(start, "bar_start", prints.withColumn("interval_minutes", each), "interval_minutes")
+
+
 def minute_bars(prints: DataFrame) -> DataFrame:
     """One-minute OHLCV bars of de-duplicated prints, in exchange time."""
     return _ohlcv(truncate_wall(F.col("exchange_time"), "minute"), "minute", prints)
@@ -139,15 +159,14 @@ def trade_size_quantiles(prints: DataFrame, accuracy: int = 10000) -> DataFrame:
 def heavy_hitters(prints: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols with at least ``share`` of a date's rows (copies counted).
 
-    Counts per date and symbol are combined on the map side, so a hot
-    symbol costs one row per task; the day's total is a window over the
-    date's symbol counts, bounded by the number of listed symbols.
+    A frequent-items sketch per date holds at most ``TRACKED_SYMBOLS``
+    counts, however many symbols trade, and merges on the map side.  It
+    never estimates below the true count, so no heavy symbol is missed.
     """
-    counts = prints.groupBy(F.to_date("exchange_time").alias("date"), "symbol").agg(
-        F.count(F.lit(1)).alias("est_prints"))
-    total = F.sum("est_prints").over(Window.partitionBy("date"))
-    return (counts.withColumn("_n", total).where(F.col("est_prints") >= share * F.col("_n"))
-            .select("date", "symbol", "est_prints"))
+    top = F.expr(f"approx_top_k(symbol, {math.ceil(1 / share)}, {TRACKED_SYMBOLS})")
+    days = prints.groupBy(F.to_date("exchange_time").alias("date")).agg(top.alias("_top"), F.count(F.lit(1)).alias("_n"))
+    return (days.select("date", "_n", F.inline("_top").alias("symbol", "est_prints"))
+            .where(F.col("est_prints") >= share * F.col("_n")).select("date", "symbol", "est_prints"))
 
 
 def intraday_vs_daily(print_bars: DataFrame, history: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ def resample_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.minute_bars(unique_prints(spark, data_dir))
 
 
+def resample_interval_bars(spark: SparkSession, data_dir: str, intervals=(5, 15)) -> DataFrame:
+    """OHLCV bars per symbol at intervals of whole minutes, 5 and 15 by default."""
+    return TP.interval_bars(unique_prints(spark, data_dir), intervals)
+
+
 def resample_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars per symbol from trade prints."""
     return TP.daily_bars(unique_prints(spark, data_dir))
@@ -163,3 +168,10 @@ c AS (SELECT *, sum(qty) OVER w AS cum_volume, sum(CAST(price AS DECIMAL(20, 6))
 SELECT trade_id, symbol, exchange_time, price, qty, CAST(cum_volume AS BIGINT) AS cum_volume,
   CAST(v AS DOUBLE) AS cum_turnover, CAST(v AS DOUBLE) / cum_volume AS running_vwap
 FROM c"""
+RESAMPLE_INTERVAL_BARS_SQL = """
+WITH p AS (SELECT DISTINCT trade_id, symbol, exchange_time AS t, price, qty FROM trade_prints)
+SELECT CAST(m AS INTEGER) AS interval_minutes, symbol,
+  CAST(date_trunc('day', t) + to_minutes(CAST((hour(t) * 60 + minute(t)) // m * m AS BIGINT)) AS TIMESTAMP) AS bar_start,
+  first(price ORDER BY t, trade_id) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY t, trade_id) AS close, CAST(sum(qty) AS BIGINT) AS volume, count(*) AS trades
+FROM p, (VALUES (5), (15)) intervals(m) GROUP BY ALL"""

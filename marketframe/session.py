@@ -38,7 +38,9 @@ def warehouse_for(spark: SparkSession, data_dir: str) -> str:
     The library version is part of the path, so a version with a new table
     layout never reads or merges into tables an older one wrote.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    # A local path may be relative; a URI names the same folder from everywhere.
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/marketframe/{__version__}/{digest}"
 
 

@@ -24,6 +24,8 @@ PRICE_FILE = T.StructType([T.StructField(c, T.StringType())
                            for c in ("date", "open", "high", "low", "close", "volume")])
 # Wall-clock suffix the fetcher writes after each bar date (exchange time, UTC+05:30).
 DATE_SUFFIX = " 00:00:00+05:30"
+# Prices are written without an exponent, which the loader does not take for a number.
+PLAIN_DECIMAL = "0.0" + "#" * 60
 
 
 def read_price_csvs(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -54,7 +56,8 @@ def write_price_csvs(bars: DataFrame, dst: str) -> None:
     out = bars.select(
         "symbol",
         F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit(DATE_SUFFIX)).alias("date"),
-        *[F.col(c).cast("string").alias(c) for c in ("open", "high", "low", "close", "volume")])
+        *[F.expr(f"format_number({c}, '{PLAIN_DECIMAL}')").alias(c) for c in ("open", "high", "low", "close")],
+        F.col("volume").cast("string").alias("volume"))
     (out.repartition("symbol").sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").partitionBy("symbol").option("header", True).csv(dst))
 

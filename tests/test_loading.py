@@ -89,3 +89,13 @@ def test_reruns_follow_corrected_files(spark, scratch_dir):
     assert [r.signal for r in HP.append_signals(spark, scratch_dir).collect()] == ["buy"]
     land(["9", "8", "7", "6", "5", "4"])
     assert HP.append_signals(spark, scratch_dir).count() == 0
+
+
+def test_large_and_tiny_prices_survive_the_round_trip(spark, scratch_dir):
+    # Made up for the test: doubles that print with an exponent.
+    prices = [12345678.5, 0.0005, 1.0e-9, 98765432101.25]
+    bars = spark.createDataFrame([("A", *prices, 7)], "symbol string, open double, high double, low double, close double, volume long")
+    folder = f"{scratch_dir}/data_2024-03-08/stock_data"
+    PF.write_price_csvs(bars.withColumn("date", F.lit("2024-03-07").cast("date")), folder)
+    back = P.load_bars(P.parse_lines(PF.read_price_csvs(spark, folder, prefix="data_2024-03-08/stock_data/"))).first()
+    assert [back.open, back.high, back.low, back.close, back.volume] == [*prices, 7]

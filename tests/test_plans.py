@@ -51,7 +51,7 @@ def test_print_bars_combine_before_the_symbol_shuffle(spark, sf_small, static_pl
 def test_heavy_hitters_count_on_the_map_side(spark, sf_small, static_plans):
     plan = _plan(TP.heavy_hitters(read_table(spark, sf_small, "trade_prints")))
     assert "partial_count" in plan and "Python" not in plan
-    assert len(_exchanges(plan)) == 2
+    assert len(_exchanges(plan)) == 1
 
 
 def test_event_order_sorts_like_time_then_id(spark):

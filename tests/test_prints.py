@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators.prints import interval_bars
 from marketframe.plans import prints as TP
 from oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (TP.resample_minute_bars, TP.RESAMPLE_MINUTE_BARS_SQL),
     (TP.resample_daily_bars, TP.RESAMPLE_DAILY_BARS_SQL),
+    (TP.resample_interval_bars, TP.RESAMPLE_INTERVAL_BARS_SQL),
     (TP.intraday_vwap, TP.INTRADAY_VWAP_SQL),
     (TP.duplicate_print_report, TP.DUPLICATE_PRINT_REPORT_SQL),
     (TP.late_print_report, TP.LATE_PRINT_REPORT_SQL),
@@ -70,3 +72,16 @@ def test_wall_clock_results_ignore_session_time_zone(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_intervals_start_anew_at_midnight(spark):
+    # Made up for the test: 7 minutes do not divide a day.
+    rows = [(1, "A", "2024-03-10 23:59:59.9", 1.0, 1), (2, "A", "2024-03-11 00:06:59", 2.0, 1), (3, "A", "2024-03-11 00:07:00", 3.0, 1)]
+    prints = (spark.createDataFrame(rows, "trade_id long, symbol string, t string, price double, qty long")
+              .withColumn("exchange_time", F.to_timestamp_ntz("t")))
+    bars = interval_bars(prints, [7]).orderBy("bar_start").collect()
+    assert [(str(r.bar_start), r.open, r.trades) for r in bars] == [
+        ("2024-03-10 23:55:00", 1.0, 1), ("2024-03-11 00:00:00", 2.0, 1), ("2024-03-11 00:07:00", 3.0, 1)]
+    for wrong in ([], [0], [1441], [2.5]):
+        with pytest.raises(ValueError):
+            interval_bars(prints, wrong)
