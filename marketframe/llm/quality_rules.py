@@ -5,9 +5,10 @@ trigrams, one per language.  Spark counts the trigrams of all documents; the
 model keeps each order as a sorted array of keys beside its log
 probabilities.  An alphabet of 256 bytes bounds it: 2**24 trigrams a
 language, and some tens of thousands in practice.  A document is judged by
-its perplexity: each language has a lower and an upper band limit, set from
-the spread of all its documents, and texts outside the band are rejected (too
-predictable: boilerplate and repetition; too surprising: noise).
+its perplexity: each language and text length has a lower and an upper band
+limit, set from the spread of all its documents, and texts outside the band are
+rejected (too predictable: boilerplate and repetition; too surprising: noise).
+Short texts have wider bands, since the mean over few bytes varies more.
 
 Null texts count as empty.  A document without a language is judged with the
 others that have none.  A document without a byte has no perplexity and is
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.llm.text_arrays import Texts, mix, slices, windows
@@ -30,7 +31,8 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-BAND_SPREADS = 8.0
+BAND_SPREADS = 3.0
+SHORT_BITS, LONG_BITS = 7, 11  # texts under 2**7 characters share a band, and those of 2**10 or more
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(SYMBOLS)] = True
@@ -215,20 +217,36 @@ def measure(docs: DataFrame, models: dict[str | None, KneserNey]) -> DataFrame:
     return docs.withColumns({"words": word_statistics(F.col("text")), "log_ppl": log_perplexity(docs, models)})
 
 
+def _length_class() -> Column:
+    """Binary digits of the number of characters in words, so that each class spans a doubling."""
+    return F.least(F.greatest(F.length(F.bin("words.word_chars")), F.lit(SHORT_BITS)), F.lit(LONG_BITS))
+
+
 def bands(measured: DataFrame, spreads: float = BAND_SPREADS) -> DataFrame:
-    """``lang, low, high``: the median of each language plus and minus ``spreads`` quartile gaps."""
+    """``lang, length_class, low, high``: the language's usual median plus and minus ``spreads`` quartile gaps.
+
+    A class is given at least the gap of the longer ones, so a class of few
+    texts is not judged by those alone.
+    """
     quartiles = F.percentile_approx("log_ppl", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10000))
-    gap = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.01))
-    return (measured.groupBy("lang").agg(quartiles.alias("q"))
-            .select("lang", (F.col("q")[1] - spreads * gap).alias("low"), (F.col("q")[1] + spreads * gap).alias("high")))
+    classes = (measured.where("log_ppl IS NOT NULL").groupBy("lang", _length_class().alias("length_class"))
+               .agg(quartiles.alias("q"), F.count("*").alias("n")))
+    # A few rows a language.
+    all_, longer = Window.partitionBy("lang"), Window.partitionBy("lang").orderBy(F.desc("length_class"))
+    middle = F.sum(F.col("n") * F.col("q")[1]).over(all_) / F.sum("n").over(all_)
+    gap = F.greatest(F.max(F.col("q")[2] - F.col("q")[0]).over(longer), F.lit(0.01))
+    return (classes.select("lang", "length_class", middle.alias("middle"), gap.alias("gap"))
+            .select("lang", "length_class", (F.col("middle") - spreads * F.col("gap")).alias("low"),
+                    (F.col("middle") + spreads * F.col("gap")).alias("high")))
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """``measured`` with ``base_failed`` (too short or too repetitive) and the final ``kept``."""
     words = F.col("words")
     failed = (words["n_words"] < MIN_WORDS) | (100 * words["n_repeat_words"] > MAX_REPEATED_PERCENT * words["n_words"])
-    # One row a language, so small enough to broadcast.
-    sides = limits.withColumnsRenamed({"lang": "_lang", "low": "_low", "high": "_high"})
+    # A few rows a language, so small enough to broadcast.
+    sides = limits.withColumnsRenamed({"lang": "_lang", "length_class": "_class", "low": "_low", "high": "_high"})
     inside = F.coalesce(F.col("log_ppl").between(F.col("_low"), F.col("_high")), F.lit(True))
-    return (measured.join(F.broadcast(sides), measured["lang"].eqNullSafe(sides["_lang"]), "left")
-            .withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("_lang", "_low", "_high"))
+    same = measured["lang"].eqNullSafe(sides["_lang"]) & (_length_class() == sides["_class"])
+    return (measured.join(F.broadcast(sides), same, "left")
+            .withColumn("base_failed", failed).withColumn("kept", ~failed & inside).drop("_lang", "_class", "_low", "_high"))

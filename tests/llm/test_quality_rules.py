@@ -51,6 +51,15 @@ def test_noise_is_rejected_and_prose_is_kept(spark, sample_documents):
     assert sum(passed) > 0.95 * len(passed)
 
 
+def test_limits_part_labelled_junk_from_good_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    measured = rules.measure(docs, rules.fit(docs)).drop("text").cache()
+    judged = rules.judge(measured, rules.bands(measured)).where("NOT base_failed")
+    labelled = judged.join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id")
+    kept = {r.quality: r.share for r in labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.35 and kept[1] > 0.95
+
+
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     for docs in (odd_documents.withColumn("words", F.lit(1)), no_documents):
         measured = rules.measure(docs, rules.fit(docs))
