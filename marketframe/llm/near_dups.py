@@ -12,10 +12,10 @@ earliest dart.  Work per document is about ``k log k`` darts however many
 elements it has.  Documents that agree on a whole band of coordinates become
 candidates.  Within a bucket each member is paired with two others: the one
 that meets most texts over all bands, which is the original where many texts
-were each edited from one, and one drawn by hash, another in every band.  So a
-bucket of any size yields at most twice as many pairs as members, and links
-not drawn in one band are drawn in others.  Every pair is checked on the full
-shingle sets.
+were each edited from one, and one drawn by hash, another in every band.  These
+pairs, at most twice as many as members, join most texts to their group.  Then
+every bucket that still holds texts of different groups is compared whole, in
+blocks of bounded size.  Every pair is checked on the full shingle sets.
 
 Equal texts are collapsed before anything else, so copies cost one row.  Null
 and empty texts hold no words: they count as equal texts.  Null ``doc_id``
@@ -37,6 +37,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+BLOCK = 1 << 18  # shingles of the texts that are compared as one block, with TEXT_WEIGHT added for each text
+TEXT_WEIGHT = 256
+COLUMNS = 4096
 
 _UNIT = 2.0 ** -64
 _UNHIT = np.uint64((1 << 64) - 1)
@@ -142,11 +145,15 @@ def _text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
-def candidate_pairs(banded: DataFrame) -> DataFrame:
-    """``a, b``: each text with the most central and one other member of every bucket it lies in."""
+def shared_buckets(banded: DataFrame) -> DataFrame:
+    """``bucket, key, n`` of the buckets that hold several texts."""
     placed = banded.select("key", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = cut(placed.join(sizes, "bucket"))
+    return cut(placed.join(sizes, "bucket"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """``a, b``: each text with the most central and one other member of every bucket it lies in."""
     met = shared.groupBy("key").agg(F.sum("n").alias("met"))
     # XOR with a hash of the bucket gives every bucket its own order of keys, and can be undone.
     order = F.xxhash64("bucket")
@@ -166,16 +173,67 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
+def _compare_block(members: pa.Table) -> pa.Table:
+    """``a, b``: the groups that two similar texts of the table join."""
+    group, lists = members.column("group").to_numpy(), members.column("shingles").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, code, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    code, owner = (np.cumsum(times > 1) - 1)[code[times[code] > 1]], owner[times[code] > 1]
+    order = np.argsort(code)
+    code, owner = code[order], owner[order]
+    common = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    for first in range(0, int(code.max(initial=-1)) + 1, COLUMNS):
+        a, b = np.searchsorted(code, (first, first + COLUMNS))
+        holds = np.zeros((len(sizes), min(COLUMNS, int(code[-1]) + 1 - first)), dtype=np.float32)
+        holds[owner[a:b], code[a:b] - first] = 1
+        common += holds @ holds.T
+    similar = common >= SIMILARITY * (sizes[:, None] + sizes - common.astype(np.float64))
+    x, y = np.nonzero(similar & (group[:, None] < group))
+    a, b = np.unique(np.stack((group[x], group[y])), axis=1)
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def links_between_groups(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b``: groups (``node, component``) that two similar texts in one bucket join.
+
+    A bucket's texts are split into blocks, and each two blocks are compared
+    in one task.  A group larger than a block has blocks of its own, which
+    are not compared with each other.
+    """
+    texts = cut(sets.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                .select("key", F.coalesce("component", "key").alias("group"), (F.size("shingles") + TEXT_WEIGHT).alias("weight")))
+    members = shared.select("bucket", "key").join(texts, "key")
+    weights = cut(members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight")))
+    large = F.col("weight") > BLOCK
+    mixed = (weights.groupBy("bucket").agg(F.sum(F.when(~large, F.col("weight"))).alias("rest"), F.count("*").alias("groups"))
+             .where("groups > 1"))
+    split = lambda column, weight: F.pmod(F.col(column), F.ceil(F.col(weight) / BLOCK))
+    placed = cut(members.drop("weight").join(weights.join(mixed, "bucket"), ["bucket", "group"])
+                 .select("bucket", "key", "group", F.when(large, F.col("group")).alias("only"),
+                         F.when(large, F.xxhash64("group", split("key", "weight"))).otherwise(split("group", "rest")).alias("block")))
+    blocks = placed.select("bucket", "block", "only").distinct()
+    others = blocks.select("bucket", F.col("block").alias("y"), F.col("only").alias("other"))
+    differ = F.col("only").isNull() | ~F.col("only").eqNullSafe(F.col("other"))
+    meetings = (blocks.withColumnRenamed("block", "x").join(others, "bucket").where((F.col("x") <= F.col("y")) & differ)
+                .select("bucket", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block")))
+    return (placed.join(meetings, ["bucket", "block"]).join(sets, "key").select("bucket", "x", "y", "group", "shingles")
+            .groupBy("bucket", "x", "y").applyInArrow(_compare_block, "a long, b long").distinct())
+
+
 def linked_texts(docs: DataFrame) -> DataFrame:
     """``key, component`` of every text that is similar to another, different text."""
     banded = cut(docs.select(_text_key().alias("key"), band_keys(F.col("text")).alias("bands"))
                  .groupBy("key").agg(F.first("bands").alias("bands")))
-    pairs = cut(candidate_pairs(banded))
+    shared = shared_buckets(banded)
+    pairs = cut(candidate_pairs(shared))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     sets = cut(docs.select(_text_key().alias("key"), "text").join(wanted, "key", "left_semi")
                .groupBy("key").agg(F.first("text").alias("text"))
                .select("key", shingle_sets(F.col("text")).alias("shingles")))
-    return connected_components(_similar(pairs, sets)).withColumnRenamed("node", "key")
+    links = cut(_similar(pairs, sets))
+    more = links_between_groups(shared, sets, connected_components(links))
+    return connected_components(links.unionByName(more)).withColumnRenamed("node", "key")
 
 
 def _grouped_texts(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Signatures estimate weighted similarity; groups equal a full comparison."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketframe.llm import near_dups
 
@@ -64,3 +65,18 @@ def test_texts_edited_from_one_original_share_its_group(spark):
         texts.append(edited)
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     assert {r.class_id for r in near_dups.near_duplicate_classes(docs).collect()} == {0}
+
+
+def test_every_link_in_a_bucket_is_found(spark, monkeypatch):
+    # Made up for the test: each text leaves out 15 of 100 passages; only 40 pairs leave out nearly the same ones.
+    random = np.random.default_rng(7)
+    passages = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(100)]
+    left_out = [random.permutation(100)[:15] for _ in range(210)]
+    left_out += [np.concatenate((some[:12], np.setdiff1d(np.arange(100), some)[:3])) for some in left_out[:40]]
+    texts = [" ".join(passages[i] for i in np.setdiff1d(np.arange(100), some)) for some in left_out]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {i: i - 210 if i >= 210 else i for i in range(250)}
+    monkeypatch.setattr(near_dups, "band_keys", lambda text: F.array(F.lit(1).cast("long")))  # one bucket holds all
+    for block in (near_dups.BLOCK, 30000):
+        monkeypatch.setattr(near_dups, "BLOCK", block)
+        assert {r.doc_id: r.class_id for r in near_dups.near_duplicate_classes(docs).collect()} == expected
