@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +43,48 @@ ARTICLE = ("article", "main")
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>""", re.IGNORECASE | re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Elements whose id is often made from a title.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_LINKS = frozenset("a button label option".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _is_boilerplate(tag: str, attributes: str, in_article: bool, mostly_links: Callable[[], bool]) -> bool:
+    """Whether the element is something other than the article.
+
+    Within an article a name counts if it is a boilerplate name as a whole,
+    or holds one as a word and the element's text is mostly links.  Ids of
+    headings and sections do not count there, and elsewhere only as a whole.
+    """
     if tag in BOILERPLATE:
         return True
     if tag in ("html", "body", *ARTICLE) or "=" not in attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    found = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(attributes)]
+    names = " ".join(value for kind, value in found if kind != "id" or tag not in _TITLED
+                     or not in_article and value in BOILERPLATE_NAMES)
+    if BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
+        return False
+    return not in_article or not BOILERPLATE_NAMES.isdisjoint(names.split()) or mostly_links()
+
+
+def _mostly_links(tags: list[tuple], texts: list[str], closings: dict[int, int]) -> Callable[[int], bool]:
+    """Tells of an opening tag whether links and form fields hold over half of its element's text."""
+    lengths = np.array([len("".join(x.split())) for x in texts])
+    linked = np.zeros(len(texts) + 1, dtype=np.int64)
+    for i, (closing, tag, _) in enumerate(tags):
+        if not closing and tag in _LINKS and i in closings:
+            linked[i + 1] += 1
+            linked[closings[i] + 1] -= 1
+    reach = np.concatenate(([0], np.cumsum(lengths)))
+    links = np.concatenate(([0], np.cumsum(lengths * (np.cumsum(linked[:-1]) > 0))))
+
+    def tell(i: int) -> bool:
+        end = closings.get(i, i) + 1
+        return bool(2 * (links[end] - links[i + 1]) > reach[end] - reach[i + 1])
+
+    return tell
 
 
 def _closings(tags: list[tuple]) -> dict[int, int]:
@@ -86,6 +119,7 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         inside[first + 1] += 1
         inside[last + 1] -= 1
     inside = np.cumsum(inside) > 0
+    mostly_links = cache(lambda: _mostly_links(tags, texts, closings))
     lines, line, skip_to = [], [], -1
     for i, text in enumerate(texts):
         if i > skip_to and (inside[i] or not articles):
@@ -98,7 +132,8 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         if tag in BLOCKS:
             lines.append("".join(line))
             line = []
-        if i > skip_to and not closing and tag not in _VOID and _is_boilerplate(tag, attributes):
+        if i > skip_to and not closing and tag not in _VOID and _is_boilerplate(
+                tag, attributes, bool(articles) and bool(inside[i]), lambda: mostly_links()(i)):
             after = (k for k in range(i + 1, len(tags)) if tags[k][1] in BLOCKS)
             skip_to = closings[i] if i in closings else next(after, len(tags))
             lines += ["".join(line)] + [""] * WINDOW_LINES

@@ -17,6 +17,15 @@ def test_page_without_an_article_element():
     assert main_text(PAGE) == "Fish & chips\nOne long paragraph of text about fish.\nAnother one, about chips."
 
 
+def test_parts_of_an_article_named_after_their_titles_stay():
+    # A made-up article.
+    page = """<article><h2 id="social-history">Social history</h2><section id="related-work"><p>Earlier books.</p></section>
+        <div class="notice-period"><p>Three months.</p></div><div class="related-posts"><a href="/x">Read this</a></div>
+        <div class="share">Share it</div></article>"""
+    assert main_text(page) == "Social history\nEarlier books.\nThree months."
+    assert main_text('<p>Text</p><section id="comments">First!</section><section id="related-work">Books</section>') == "Text\nBooks"
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- never closed <p>x</p>") == ""
     assert main_text("plain text < markup") == "plain text < markup"
