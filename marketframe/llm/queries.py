@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, context_tree, mixing, near_dups, page_text, personal_data, quality_rules, sharding, url_filter, vector_search
+from marketframe.llm import (bpe, context_tree, filter_audit, mixing, near_dups, packing, page_text, personal_data, quality_rules, sharding,
+                             source_divergence, url_filter, vector_search)
 from marketframe.session import cut
 
 BATCH_TEXTS = 1000
@@ -28,9 +29,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_spec(folder: str | None = None) -> str:
-    """The JSON text of the byte-level vocabulary in ``folder`` (default: ``TOKENIZER_DIR``)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_spec(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The JSON text of the vocabulary ``name`` in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -122,3 +123,21 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.select("doc_id", *[certain(k) for k in personal_data.KINDS],
                         F.sha2(personal_data.listed(F.col("personal"), True), 256).alias("base_sha256"),
                         personal_data.listed(F.col("personal")).alias("spans"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove of each source, for every order of the filters and every step of it."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return filter_audit.audit_orders(filter_audit.count_masks(docs, labels))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the others in its language, and its ten most telling terms."""
+    return source_divergence.divergences(table(spark, data_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, end_id: int = 1) -> DataFrame:
+    """Where every token of every document lies in the packed training sequences, with a checksum of each piece."""
+    pieces = packing.pack(table(spark, data_dir, "documents"), tokenizer_spec(name="word_bpe_49k.json"), end_id)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
