@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -74,3 +75,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder below the shared root and read it back.
+
+    Like ``cut``, but compressed and by columns, for large tables of which
+    later steps read a part.  The size on storage tells Spark whether the
+    table is small enough to broadcast.
+    """
+    path = f"{shared_root(df.sparkSession)}/marketframe/_tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
