@@ -31,7 +31,7 @@ FRAGMENT_BYTES = 2048
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
@@ -44,7 +44,7 @@ class FragmentEncoder:
     def __init__(self, spec: str) -> None:
         import tiktoken
 
-        letters, parsed = _byte_letters(), json.loads(spec)
+        letters, parsed = byte_letters(), json.loads(spec)
         vocab = parsed["model"]["vocab"]
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocab.items() if token not in special}

@@ -21,6 +21,7 @@ Columns other than those named are not carried along.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -32,19 +33,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.session import cut
+from marketframe.llm.bpe import byte_letters
+from marketframe.session import stored
 
 SEQUENCE_TOKENS = 2048
 PART_TOKENS = 1 << 22
-LEAST_PIECE = 64
-CACHED_WORDS = 1 << 18
+LEAST_PIECE = 256
+CACHED_WORDS = 1 << 20
+# Letters that stay as they are but for A to Z: ASCII and the small ones of Latin-1.  Then symbols, but no apostrophe.
+_PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xC3[\x9F-\xB6\xB8-\xBF])+)([!-&(-/:-@[-`{-~]*)")
+_LETTER_OF_BYTE = {byte: letter for letter, byte in byte_letters().items()}
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, and so treats every word on its own.
+class WordIds(dict):
+    """Ids of words under a tokenizer that lower-cases letters, parts them from symbols and drops white space.
 
-    Ids are kept as packed little-endian unsigned 32-bit integers.  The ids of
-    words seen before are looked up.
+    Such a tokenizer treats every word on its own, so a text's ids are looked up
+    word by word.  New words of plain letters need no normalising or splitting
+    and go straight to its merges.  Ids are packed as little-endian unsigned
+    32-bit integers.
     """
 
     def __init__(self, spec: str) -> None:
@@ -53,22 +60,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain:
+            letters, symbols = plain.groups()
+            ids = [t.id for t in self.merge(letters.lower().decode("latin-1").translate(_LETTER_OF_BYTE))]
+            if symbols:
+                ids += [t.id for t in self.merge(symbols.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        found = self[word] = array("I", ids).tobytes()
+        return found
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()  # at ASCII white space; the tokenizer itself splits at any other
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found)))
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))  # at ASCII white space; others part words as well
 
 
 @lru_cache(maxsize=2)
-def _encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
+def _encoder(spec: str) -> WordIds:
+    return WordIds(spec)
 
 
 def encode_queues(docs: DataFrame, spec: str, end_id: int) -> DataFrame:
@@ -103,8 +117,8 @@ def deal_parts(encoded: DataFrame, part_tokens: int = PART_TOKENS) -> DataFrame:
     # A row for each source and encoding task.
     blocks = encoded.groupBy("queue", "block").agg(F.sum("n").alias("tokens"))
     queue = Window.partitionBy("queue")
-    blocks = blocks.select("queue", "block", F.sum("tokens").over(queue).alias("size"),
-                           (F.sum("tokens").over(queue.orderBy("block")) - F.col("tokens")).alias("block_at"))
+    blocks = stored(blocks.select("queue", "block", F.sum("tokens").over(queue).alias("size"),
+                                  (F.sum("tokens").over(queue.orderBy("block")) - F.col("tokens")).alias("block_at")))
     total = encoded.agg(F.sum("n")).first()[0] or 0
     parts = -(-total // part_tokens) or 1
     # Products may leave 64 bits on the largest corpora.
@@ -183,7 +197,7 @@ def pack(docs: DataFrame, spec: str, end_id: int, length: int = SEQUENCE_TOKENS,
     ``length`` is a power of two, ``spec`` the JSON text of a tokenizer that drops white space.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = deal_parts(cut(encode_queues(docs, spec, end_id)), part_tokens)
+    parts = deal_parts(stored(encode_queues(docs, spec, end_id)), part_tokens)
     return parts.groupBy("part").applyInArrow(
         lambda part: fill_sequences(part, length),
         f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
