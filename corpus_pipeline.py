@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from marketframe.llm import bpe, mixing, near_dups, personal_data, quality_rules
 from marketframe.llm.queries import bound_batches, cycle_weights, tokenizer_spec
-from marketframe.session import shared_root
+from marketframe.session import shared_root, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and lie within their language's perplexity band."""
     bound_batches(spark)
-    measured = quality_rules.measure(docs, quality_rules.fit(docs))
-    return quality_rules.judge(measured, quality_rules.bands(measured)).where("kept").select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("row"), "text", "lang")
+    # Both the limits and the verdicts read the measures, which take a pass over all texts.
+    measured = stored(quality_rules.measure(packed, quality_rules.fit(docs)).drop("text"))
+    return quality_rules.judge(measured, quality_rules.bands(measured)).where("kept").select("row.*")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -232,7 +232,7 @@ def redact(docs: DataFrame) -> DataFrame:
     Texts without personal data stay as they are, nulls too.  ``n_chars``, if
     there is such a column, follows the new text.
     """
-    found = find_candidates(docs)
+    found = find_candidates(docs.select(F.struct("*").alias("row"), "text"))
     spans = personal_spans(found, fit(found))
     marks = F.array_sort(F.concat(*[_marks(F.col(f"personal.{k}"), k) for k in KINDS]))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
@@ -243,6 +243,7 @@ def redact(docs: DataFrame) -> DataFrame:
         .otherwise(done["parts"]).alias("parts"))
     clean = F.aggregate("_marks", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substr("text", done["at"] + 1)))
     marked = spans.withColumn("_marks", marks).withColumn("text", F.when(F.size("_marks") > 0, clean).otherwise(F.col("text")))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        marked = marked.withColumn("n_chars", F.when(F.size("_marks") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return marked.select(*docs.columns)
+        row = row.withField("n_chars", F.when(F.size("_marks") > 0, F.char_length("text").cast("long")).otherwise(F.col("row.n_chars")))
+    return marked.select(row.alias("row")).select("row.*")

@@ -36,7 +36,6 @@ SHORT_BITS, LONG_BITS = 7, 11  # texts under 2**7 characters share a band, and t
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(SYMBOLS)] = True
-_LOOKUP = np.zeros(1 << 24, dtype=np.float32)  # scratch space of a task, addressed by trigram
 _STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -200,9 +199,9 @@ def log_perplexity(docs: DataFrame, models: dict[str | None, KneserNey]) -> F.Co
             logs = np.zeros(len(grams))
             for name, code in codes.items():
                 mine = np.flatnonzero(of_text[owner] == code)
-                distinct = np.unique(grams[mine])
-                _LOOKUP[distinct] = shared.value[name].log_probability(distinct)
-                logs[mine] = _LOOKUP[grams[mine]]
+                if len(mine):  # a language of empty texts has no model
+                    distinct, at = np.unique(grams[mine].astype(np.int32), return_inverse=True)
+                    logs[mine] = shared.value[name].log_probability(distinct.astype(np.int64))[at]
             sizes = texts.ends - texts.starts
             with np.errstate(invalid="ignore", divide="ignore"):
                 out.append(-np.bincount(owner, logs, minlength=texts.n) / sizes)

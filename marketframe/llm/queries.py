@@ -17,11 +17,13 @@ from marketframe.llm import (bpe, context_tree, filter_audit, mixing, near_dups,
 from marketframe.session import cut
 
 BATCH_TEXTS = 1000
+BATCH_BYTES = 1 << 23
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python in batches of ``BATCH_TEXTS``, so that a task's memory holds megabytes of them, not more."""
+    """Send texts to Python in batches of ``BATCH_TEXTS`` or ``BATCH_BYTES``, so that a task's memory holds megabytes of them, not more."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -36,24 +36,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-class _Powers:
-    """Powers of the hash step and of its inverse, extended when longer texts arrive."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
-
-    def upto(self, n: int) -> None:
-        if len(self.up) < n:
-            self.up, self.down = (_powers(step, max(n, SLICE_BYTES)) for step in (_STEP, _INVERSE))
-
-
 def _powers(step: int, n: int) -> np.ndarray:
     factors = np.full(n, step, dtype=np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
 
-_POWERS = _Powers()
+_UP, _DOWN = (_powers(step, SLICE_BYTES + 1) for step in (_STEP, _INVERSE))
 
 
 class Texts:
@@ -100,10 +89,12 @@ class Texts:
 
     def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range, equal for equal bytes wherever they stand."""
-        _POWERS.upto(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * _POWERS.up[:len(self.data)], out=sums[1:])
-        return mix((sums[end] - sums[begin]) * _POWERS.down[begin])
+        size = len(self.data)
+        # Only a single text is longer than a slice; its powers are not kept.
+        up, down = (_UP, _DOWN) if size < len(_UP) else (_powers(step, size + 1) for step in (_STEP, _INVERSE))
+        sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[self.data] * up[:size], out=sums[1:])
+        return mix((sums[end] - sums[begin]) * down[begin])
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, int]]:

@@ -10,7 +10,8 @@ Those are compared by their vectors in double precision.
 
 The radius is set on the sample, so that it holds ``SAMPLE_RECALL`` of true
 neighbours as near as those sought.  The sample of ``SAMPLE`` vectors only
-fits rotation and radius; all vectors are indexed and searched.
+fits rotation and radius; all vectors are indexed and searched.  A query far
+from the others, which finds too few within the radius, is compared with all.
 
 Vectors that are null, zero, of another length than most or that hold null or
 non-finite numbers take no part.  Equal scores go to the smaller id.  Repeated
@@ -19,12 +20,16 @@ ids are separate vectors, but a query never finds its own id.
 
 from __future__ import annotations
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from marketframe.session import cut
+
 SAMPLE = 8192
 SAMPLE_QUERIES = 512
 SAMPLE_RECALL = 0.98
@@ -96,8 +101,8 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def _nearest(codes: Codes, queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The ``k`` best rows of one block for every query of one block."""
     rows = rows.sort_by("id")  # so that of equal scores the first is the one to keep
-    q, x = _matrix(queries.column("vector")), _matrix(rows.column("vector"))
-    q_id, x_id = (t.column("id").to_numpy() for t in (queries, rows))
+    q, x = _matrix(queries.column("query_vector")), _matrix(rows.column("vector"))
+    q_id, x_id = queries.column("query_id").to_numpy(), rows.column("id").to_numpy()
     q_codes, x_codes = codes.encode(q), codes.encode(x)
     parts = []
     for first in range(0, len(q), _TILE):
@@ -126,13 +131,25 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     sample = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow().column("vector"))
     codes = Codes(sample, k / max(1, n - 1))
+    asked = cut(queries.select(F.monotonically_increasing_id().alias("query"), F.col("id").alias("query_id"), F.col("vector").alias("query_vector")))
+    found = cut(_search_blocks(vectors, asked, k, codes, n, n_queries))
+    counts = found.groupBy("query").count()
+    short = asked.join(counts, "query", "left").where(F.coalesce("count", F.lit(0)) < min(k, n - 1)).drop("count")
+    n_short = short.count()
+    if n_short:
+        everywhere = copy(codes)
+        everywhere.radius = codes.projection.shape[1]
+        found = found.join(short, "query", "left_anti").unionByName(_search_blocks(vectors, short, k, everywhere, n, n_short))
+    return found.select("query_id", "rank", "id", "score")
+
+
+def _search_blocks(vectors: DataFrame, asked: DataFrame, k: int, codes: Codes, n: int, n_queries: int) -> DataFrame:
+    """``query, query_id, rank, id, score`` of the best ``k`` rows within the radius of ``codes``."""
     row_blocks, query_blocks = -(-n // ROW_BLOCK), -(-n_queries // QUERY_BLOCK)
-    own = lambda blocks: F.pmod(F.xxhash64("query"), F.lit(blocks))
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    asked = (queries.withColumn("query", F.monotonically_increasing_id())
-             .withColumn("query_block", own(query_blocks)).withColumn("row_block", every(row_blocks)))
-    held = (vectors.withColumn("query", F.monotonically_increasing_id())
-            .withColumn("row_block", own(row_blocks)).withColumn("query_block", every(query_blocks)))
+    asked = (asked.withColumn("query_block", F.pmod(F.xxhash64("query"), F.lit(query_blocks))).withColumn("row_block", every(row_blocks)))
+    held = (vectors.withColumn("row_block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(row_blocks)))
+            .withColumn("query_block", every(query_blocks)))
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
@@ -142,4 +159,4 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     found = (asked.groupBy("query_block", "row_block").cogroup(held.groupBy("query_block", "row_block"))
              .applyInArrow(meet, "query long, query_id long, id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "query_id", "rank", "id", "score")

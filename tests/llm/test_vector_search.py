@@ -28,3 +28,13 @@ def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     rows = search(vectors, vectors.where("id in (0, 30)"), 3).collect()
     assert sorted((r.query_id, r.rank, r.id) for r in rows) == [(0, 1, 1), (0, 2, 2), (0, 3, 3), (30, 1, 0), (30, 2, 1), (30, 3, 2)]
     assert search(vectors.where("id < 0"), vectors, 3).count() == 0
+
+
+def test_a_query_far_from_all_others_still_finds_its_nearest(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, (random.normal(size=64) * 0.1 + 1).tolist()) for i in range(1000)] + [(2000, [-1.0] * 64)]
+    vectors = usable(spark.createDataFrame(rows, "id long, vector array<double>"), "id", "vector")
+    found = search(vectors, vectors.where("id % 100 = 0"), 20)
+    assert found.count() == 11 * 20 and found.select("id", "score").distinct().count() > 0
+    scores = {i: -sum(v) for i, v in rows[:-1]}
+    assert [r.id for r in found.where("query_id = 2000").orderBy("rank").collect()] == sorted(scores, key=lambda i: -scores[i])[:20]
