@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from marketframe.sources import convert as C
@@ -76,12 +77,64 @@ def test_folder_routes_and_skips(spark, scratch_dir):
 
 def test_unified_dates_and_formats(spark, scratch_dir):
     _write_folder(scratch_dir)
-    parts = {fmt: C.convert(spark, f"{scratch_dir}/in", f"{scratch_dir}/out/{fmt}", fmt) for fmt in C.FORMATS}
-    got = {r.id: r for r in C.unified_actions(parts).collect()}
+    got = {r.id: r for r in C.unified_actions(C.convert_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")).collect()}
     assert got[1].source_path == "x.xml" and got[1].source_format == "xml"
     assert str(got[1].ex_date) == "2024-01-02" and got[2].ex_date is None and got[3].ex_date is None
 
 
+# Made-up files with columns of their own: reordered, unknown, repeated, differing in case, with values beyond the header.
+OWN = {
+    "a.csv": 'symbol,id,Id,note x,id\n007,1,,"a, ""b""\n\nc",9\n\nB&B,,5\n,3,,,,extra\n',
+    "head.CSV": "id,only header\n",
+    "empty.csv": "\n",
+    "t.tsv": 'q"\tid\n"x\t4\n\t5\n',
+    "j.json": '[{"id": 1.50, "b": null, "B": {"c": [1, 2.0]}},\n {"id": "x", "late": ""}, 7]',
+    "bad.json": '[{"id": 1}',
+    "l.jsonl": '{"id": 12345678901234567890}\n\n{"flag": true}\n',
+    "x.xml": "<rows><row><id>7</id><Id> a &amp; b </Id><e/></row><row><id>8</id><id>9</id></row></rows>",
+}
+
+
+def test_files_keep_their_own_columns(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in/d=1")
+    for name, text in OWN.items():
+        with open(f"{scratch_dir}/in/d=1/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    converted = C.convert_files(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    got = {}
+    for r in C.own_columns(converted).collect():
+        got.setdefault(r.path.removeprefix("d=1/"), {})[r.column_name] = (r.records, r.filled)
+    assert got == {
+        "a.csv": {"symbol": (3, 2), "id": (3, 2), "Id": (3, 1), "note x": (3, 1), "_c5": (3, 1)},
+        "head.CSV": {"id": (0, 0), "only header": (0, 0)},
+        "t.tsv": {'q"': (2, 1), "id": (2, 2)},
+        "j.json": {"id": (2, 2), "b": (2, 0), "B": (2, 1), "late": (2, 1)},
+        "l.jsonl": {"id": (2, 1), "flag": (2, 1)},
+        "x.xml": {"id": (2, 2), "Id": (2, 1), "e": (2, 0)},
+    }
+
+    def read(fmt, name):
+        return pq.read_table(f"{scratch_dir}/out/{fmt}/source_file=d%3D1%2F{name}/records.parquet", partitioning=None).to_pydict()
+
+    assert read("csv", "a.csv") == {"symbol": ["007", "B&B", None], "id": ["1", None, "3"], "Id": [None, "5", None],
+                                    "note x": ['a, "b"\n\nc', None, None], "id_2": ["9", None, None], "_c5": [None, None, "extra"]}
+    assert read("csv", "head.CSV") == {"id": [], "only header": []}
+    assert read("tsv", "t.tsv") == {'q"': ['"x', None], "id": ["4", "5"]}
+    assert read("json", "j.json") == {"id": ["1.50", "x"], "b": [None, None], "B": ['{"c": [1, 2.0]}', None], "late": [None, ""]}
+    assert read("jsonl", "l.jsonl") == {"id": ["12345678901234567890", None], "flag": [None, "true"]}
+    assert read("xml", "x.xml") == {"id": ["7", "8"], "Id": [" a & b ", None], "e": [None, None], "id_2": [None, "9"]}
+    status = {r.path.removeprefix("d=1/"): (r.status, r.records) for r in C.convert_folder(spark, f"{scratch_dir}/in", f"{scratch_dir}/out").collect()}
+    assert status["bad.json"] == ("failed", None) and status["head.CSV"] == ("converted", 0) and status["empty.csv"] == ("converted", 0)
+
+
+def test_typed_fields_go_by_name(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/r.csv", "w") as f:
+        f.write("symbol,more,id,amount\n007,x,7,1.5\nB,y,not a number,\n")
+    rows = C.convert(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", "csv").collect()
+    assert [(r.id, r.symbol, r.amount, r.remark) for r in rows] == [(7, "007", 1.5, None), (None, "B", None, None)]
+
+
 def test_excel_sheet_records(spark, data_root):
     data_dir = f"{data_root}/odd"
     assert_same_rows(CP.excel_to_parquet(spark, data_dir), data_dir, CP.EXCEL_TO_PARQUET_SQL)
