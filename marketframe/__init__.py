@@ -5,4 +5,4 @@ Jobs live in :mod:`marketframe.plans` (batch) and
 ``python -m marketframe <job> <data_dir>``.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

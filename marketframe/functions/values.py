@@ -9,6 +9,8 @@ has already matched its pattern.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +57,8 @@ def leading_date(c: Column) -> Column:
     """
     head = F.substring(c, 1, 10)
     return F.when(c.rlike(LEADING_DATE), F.try_to_date(head, "yyyy-MM-dd"))
+
+
+def as_date(value) -> dt.date:
+    """A date given as such or as ``yyyy-MM-dd``."""
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

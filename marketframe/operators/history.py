@@ -14,11 +14,10 @@ snapshot idempotent.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe.functions.values import as_date
 from marketframe.operators.prices import PRICE_FIELDS
 from marketframe.operators.trend import fill_missing, label_trends
 
@@ -148,11 +147,27 @@ def select_history(history: DataFrame, symbols: DataFrame, start, end) -> DataFr
     (with adaptive execution) broadcasts the request list only when its
     measured size is small.
     """
-    start, end = _as_date(start), _as_date(end)
+    start, end = as_date(start), as_date(end)
     return (history.where(F.col("date").between(F.lit(start), F.lit(end)))
             .join(symbols.select("symbol"), "symbol", "left_semi")
             .select("symbol", "date", *PRICE_FIELDS, "volume"))
 
 
-def _as_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+def next_fetch_plan(history: DataFrame, requested: DataFrame) -> DataFrame:
+    """``symbol, reason, fetch_from, fetch_to`` for requested symbols that lack bars.
+
+    Market days are numbered, so a gap is a jump between the numbers of
+    neighbouring bars and no calendar is laid out for each symbol.  The numbered
+    days are broadcast; there is one for each trading day, however many symbols.
+    """
+    days = calendar(history).select("date", F.row_number().over(Window.orderBy("date")).alias("day"))
+    newest = days.agg(F.max("day").alias("newest"), F.max("date").alias("fetch_to"))
+    series = Window.partitionBy("symbol").orderBy("day")
+    bars = (history.select("symbol", "date").join(F.broadcast(days), "date")
+            .select("symbol", "day", F.lag("day").over(series).alias("before")))
+    held = bars.groupBy("symbol").agg(F.max("day").alias("last"), F.min(F.when(F.col("day") > F.col("before") + 1, F.col("before") + 1)).alias("gap"))
+    wanted = requested.select("symbol").distinct().join(held, "symbol", "left").join(F.broadcast(newest))
+    reason = (F.when(F.col("last").isNull(), "new").when(F.col("gap").isNotNull(), "gap").when(F.col("last") < F.col("newest"), "behind"))
+    start = F.when(F.col("last").isNull(), 1).otherwise(F.coalesce("gap", F.col("last") + 1))
+    return (wanted.select("symbol", reason.alias("reason"), start.alias("day"), "fetch_to").where("reason IS NOT NULL")
+            .join(F.broadcast(days), "day").select("symbol", "reason", F.col("date").alias("fetch_from"), "fetch_to"))

@@ -55,16 +55,30 @@ def fill_missing(bars: DataFrame) -> DataFrame:
     return bars.na.fill(0.0, ["open", "high", "low", "close"]).na.fill(0, ["volume"])
 
 
-def market_breadth(history: DataFrame) -> DataFrame:
-    """Advancing, declining, unchanged and unlabelled bars per date."""
+def _breadth() -> list[Column]:
     t = F.col("day_trend")
-    return (history.groupBy("date").agg(
+    return [
         F.count_if(t == UP).alias("advances"),
         F.count_if(t == DOWN).alias("declines"),
         F.count_if(t == STABLE).alias("unchanged"),
         F.count_if(t.isNull()).alias("unlabelled"),
         F.count(F.lit(1)).alias("symbols"),
-    ))
+    ]
+
+
+def market_breadth(history: DataFrame) -> DataFrame:
+    """Advancing, declining, unchanged and unlabelled bars per date."""
+    return history.groupBy("date").agg(*_breadth())
+
+
+def sector_breadth(history: DataFrame, totals: bool = False) -> DataFrame:
+    """``market_breadth`` by ``industry``; ``totals`` adds each date's market row, with a null industry.
+
+    Both come from one aggregate, so a check of industries against the market
+    reads the bars once.
+    """
+    sets = [["date", "industry"], *([["date"]] if totals else [])]
+    return history.groupingSets(sets, "date", "industry").agg(*_breadth())
 
 
 def trend_streaks(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from marketframe.operators import model as M
 from marketframe.operators import screen as S
 from marketframe.plans.coverage import fetch_coverage_report
 from marketframe.plans.fundamentals import fundamentals_ctes, load_snapshot_all
-from marketframe.plans.history import SIGNAL_HISTORY, current_history, write_signal_history
+from marketframe.plans.history import SIGNAL_HISTORY, current_history, signal_history_path, write_signal_history
 from marketframe.plans.prices import resolve_snapshot, table_path
 from marketframe.sources import price_table as PT
 
@@ -29,7 +29,7 @@ def daily_batch(spark: SparkSession, data_dir: str, snapshot=None, mode: int = 3
     prices = PT.read_prices(spark, table_path(spark, data_dir, "prices"), snapshot)
     signals = (S.screen_reversals(prices, lag_days)
                .withColumn("run_date", F.lit(snapshot).cast("date")))
-    path = table_path(spark, data_dir, "signal_history")
+    path = signal_history_path(spark, data_dir)
     write_signal_history(signals, path, [snapshot], lag_days)
     return (spark.read.schema(SIGNAL_HISTORY).parquet(path)
             .where((F.col("run_date") == F.lit(snapshot)) & (F.col("lag_days") == lag_days))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from marketframe.operators import prices as P
 from marketframe.operators import screen as S
 from marketframe.plans.names import NAME_CTES
 from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, resolve_snapshot, snapshot_prices, table_path
-from marketframe.session import cut, persisted
+from marketframe.session import cut, persisted, warehouse_for
 from marketframe.sources import price_table as PT
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import input_digest, read_table
+from marketframe.sources.versions import newest, version_of
 
 FUNDAMENTALS_TABLE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -26,6 +28,8 @@ FUNDAMENTALS_TABLE = T.StructType([
     *[T.StructField(c, T.DoubleType()) for c in FU.YEAR_COLUMNS],
 ])
 
+STORED_FUNDAMENTALS = T.StructType([*FUNDAMENTALS_TABLE.fields, T.StructField("carried", T.BooleanType())])
+
 MODES = {1: "prices", 2: "fundamentals", 3: "both"}
 
 
@@ -47,33 +51,49 @@ WORKBOOK_SYMBOLS = T.StructType([
 def resolve_workbooks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Resolved workbooks and the kept/other split per ticker.
 
-    The resolution is stored once per run as the workbook-to-ticker table
-    and read back, so the jobs built on it do not recompute the matching.
+    The resolution is stored as the workbook-to-ticker table and read back; the
+    matching runs again only when workbooks or the listing have changed.
     """
-    cells = read_cells(spark, data_dir)
-    lookup = cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
-    resolved = N.resolve_symbols(cut(N.clean_company_names(cells)), lookup)
-    table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
-    path = table_path(spark, data_dir, "workbook_symbols")
-    table.select(*[f.name for f in WORKBOOK_SYMBOLS.fields]).write.mode("overwrite").parquet(path)
+    def write(path: str) -> None:
+        lookup = cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
+        resolved = N.resolve_symbols(cut(N.clean_company_names(read_cells(spark, data_dir))), lookup)
+        table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
+        table.select(*[f.name for f in WORKBOOK_SYMBOLS.fields]).write.parquet(path)
+
+    path = version_of(spark, warehouse_for(spark, data_dir), "workbook_symbols", _workbook_inputs(spark, data_dir), write)
     back = spark.read.schema(WORKBOOK_SYMBOLS).parquet(path)
     picked = back.where(F.col("symbol").isNotNull()).select("symbol", "path", "score", "kept")
     return back.select("path", "name", "symbol", "method", "score"), picked
 
 
+def _workbook_inputs(spark: SparkSession, data_dir: str) -> str:
+    return input_digest(spark, data_dir, "workbook_cells", "listing_lines")
+
+
 def kept_workbooks(picked: DataFrame) -> DataFrame:
     """``path, symbol`` of the one workbook kept per ticker."""
     return picked.where(F.col("kept")).select("path", "symbol")
 
 
-def write_fundamentals(funds: DataFrame, path: str) -> None:
-    """Store the fundamentals table, clustered by symbol, replacing it whole."""
-    (funds.select(*[f.name for f in FUNDAMENTALS_TABLE.fields]).repartition("symbol")
-     .sortWithinPartitions("symbol", "row_no").write.mode("overwrite").parquet(path))
+def store_fundamentals(spark: SparkSession, data_dir: str, inputs: str, build: Callable[[], tuple[DataFrame, DataFrame]]) -> str:
+    """Folder of the fundamentals ``table`` and its ``rejects`` as built from ``inputs``.
 
+    ``build`` gives both.  The symbols built replace their rows; other symbols'
+    rows are carried over from the version before, marked ``carried``.
+    """
+    home = warehouse_for(spark, data_dir)
+
+    def write(path: str) -> None:
+        funds, rejects = build()
+        rejects.select("path", "reason").write.parquet(f"{path}/rejects")
+        rows, last = funds.withColumn("carried", F.lit(False)), newest(spark, home, "fundamentals")
+        if last:
+            others = spark.read.schema(STORED_FUNDAMENTALS).parquet(f"{last[1]}/table").join(funds.select("symbol"), "symbol", "left_anti")
+            rows = rows.unionByName(others.withColumn("carried", F.lit(True)))
+        (rows.select(*STORED_FUNDAMENTALS.fieldNames()).repartition("symbol").sortWithinPartitions("carried", "symbol", "row_no")
+         .write.partitionBy("carried").parquet(f"{path}/table"))
 
-def read_fundamentals(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FUNDAMENTALS_TABLE).parquet(path)
+    return version_of(spark, home, "fundamentals", inputs, write)
 
 
 def read_statement_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +102,14 @@ def read_statement_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statement rows of every kept workbook, written to the fundamentals table."""
-    _, picked = resolve_workbooks(spark, data_dir)
-    path = table_path(spark, data_dir, "fundamentals")
-    write_fundamentals(FU.fundamentals(read_cells(spark, data_dir), kept_workbooks(picked)), path)
-    return read_fundamentals(spark, path)
+    """Statement rows of every kept workbook, written to the fundamentals table; rejected workbooks go to its quarantine."""
+    def build() -> tuple[DataFrame, DataFrame]:
+        resolved, picked = resolve_workbooks(spark, data_dir)
+        cells = read_cells(spark, data_dir)
+        return FU.fundamentals(cells, kept_workbooks(picked)), FU.fundamentals_rejects(cells, resolved, picked)
+
+    path = store_fundamentals(spark, data_dir, _workbook_inputs(spark, data_dir), build)
+    return spark.read.schema(STORED_FUNDAMENTALS).parquet(f"{path}/table").where("NOT carried").drop("carried")
 
 
 def fundamentals_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +156,7 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
         raise ValueError(f"mode must be 1, 2 or 3, got {mode!r}")
     snapshot = resolve_snapshot(spark, data_dir, snapshot)
     cells = read_cells(spark, data_dir)
-    prices_path, funds_path = table_path(spark, data_dir, "prices"), table_path(spark, data_dir, "fundamentals")
+    prices_path = table_path(spark, data_dir, "prices")
     rejects_path = table_path(spark, data_dir, "load_rejects")
     out = []
     with ExitStack() as stack:
@@ -152,18 +175,19 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
                        .select(F.lit("fundamentals").alias("dataset"), "path", "reason"))
         if mode == 1:
             PT.write_prices(bars, prices_path, snapshot=snapshot)
-        elif mode == 2:
-            write_fundamentals(funds, funds_path)
-        else:
+        elif mode == 3:
             PT.write_prices(bars.join(kept.select("symbol"), "symbol", "left_semi"), prices_path, snapshot=snapshot)
             all_priced = bars.select("symbol").distinct()
-            write_fundamentals(funds.join(all_priced, "symbol", "left_semi"), funds_path)
             valid = funds.select("symbol").distinct()
+            funds = funds.join(all_priced, "symbol", "left_semi")
             out.append(kept.join(valid, "symbol", "left_semi").join(all_priced, "symbol", "left_anti")
                        .select(F.lit("fundamentals").alias("dataset"), "path", F.lit(FU.NO_PRICES).alias("reason")))
         result = out[0]
         for part in out[1:]:
             result = result.unionByName(part)
+        if mode != 1:
+            inputs = f"{_workbook_inputs(spark, data_dir)},{input_digest(spark, data_dir, 'daily_bar_lines')},{snapshot},mode {mode}"
+            store_fundamentals(spark, data_dir, inputs, lambda: (funds, result.where("dataset = 'fundamentals'")))
         PT.replace_partition(result, rejects_path, snapshot_date=snapshot)
     return (spark.read.schema("dataset string, path string, reason string, snapshot_date date").parquet(rejects_path)
             .where(F.col("snapshot_date") == F.lit(snapshot)).drop("snapshot_date"))

@@ -13,10 +13,11 @@ from marketframe.operators import prices as P
 from marketframe.operators import screen as S
 from marketframe.operators import trend as TR
 from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, snapshot_prices, table_path
-from marketframe.session import persisted
+from marketframe.session import persisted, warehouse_for
 from marketframe.sources import current_prices as CP
 from marketframe.sources import price_table as PT
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import input_digest, read_table
+from marketframe.sources.versions import newest, record, version_of
 
 SIGNAL_HISTORY = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -27,14 +28,15 @@ SIGNAL_HISTORY = T.StructType([
 
 
 def store_history(spark: SparkSession, data_dir: str) -> str:
-    """Merge the price files not merged before into the current table; return its folder.
+    """Bring the current table up to the landed price files; return its folder.
 
-    The current table is bucketed by ticker and versioned, with a ledger of
-    merged files, so each run upserts only what arrived since the last one
-    and rewrites only the buckets those tickers fall in.
+    Nothing is read if the landing table's files are the ones merged last.
     """
-    root = table_path(spark, data_dir, "current_prices")
-    CP.merge_new_files(spark, price_lines(spark, data_dir), root)
+    home, root = warehouse_for(spark, data_dir), table_path(spark, data_dir, "current_prices")
+    inputs, last = input_digest(spark, data_dir, "daily_bar_lines"), newest(spark, home, "current_prices")
+    if last is None or last[0] != inputs:
+        CP.merge_new_files(spark, price_lines(spark, data_dir), root)
+        record(spark, home, "current_prices", inputs, root)
     return f"{root}/table"
 
 
@@ -105,14 +107,12 @@ def select_history(spark: SparkSession, data_dir: str, start="2024-01-01", end="
 
 
 def _all_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every snapshot into the price table and read the whole table."""
-    path = table_path(spark, data_dir, "prices")
-    with persisted(P.parse_lines(price_lines(spark, data_dir))) as parsed:
-        snapshots = _snapshot_list(spark, data_dir)
-        for snapshot in snapshots:
-            mine = parsed.where(F.col("snapshot_date") == F.lit(snapshot))
-            PT.write_prices(P.load_bars(mine), path, snapshot=snapshot)
-        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects"), snapshots)
+    """The price table with every snapshot, loaded in one job unless its lines are loaded already."""
+    def write(path: str) -> None:
+        PT.write_partitioned(P.load_bars(P.parse_lines(price_lines(spark, data_dir))).where("snapshot_date IS NOT NULL"),
+                             path, "snapshot_date", cluster_by=("snapshot_date", "symbol"), sort_by=("snapshot_date", "symbol", "date"))
+
+    path = version_of(spark, warehouse_for(spark, data_dir), "all_snapshots", input_digest(spark, data_dir, "daily_bar_lines"), write)
     return spark.read.schema(PT.PRICE_TABLE).parquet(path)
 
 
@@ -131,12 +131,17 @@ def append_signals(spark: SparkSession, data_dir: str, lag_days: int = 2) -> Dat
     snaps = _snapshot_list(spark, data_dir)
     table = _all_snapshot_table(spark, data_dir).where(F.col("snapshot_date").isin([str(s) for s in snaps]))
     signals = S.screen_reversals(table, lag_days, key=("snapshot_date", "symbol")).withColumnRenamed("snapshot_date", "run_date")
-    path = table_path(spark, data_dir, "signal_history")
+    path = signal_history_path(spark, data_dir)
     write_signal_history(signals, path, snaps, lag_days)
     return (spark.read.schema(SIGNAL_HISTORY).parquet(path)
             .select("run_date", "lag_days", "symbol", "signal"))
 
 
+def signal_history_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the signal history, which outlives versions of the library."""
+    return f"{warehouse_for(spark, data_dir, lasting=True)}/signal_history"
+
+
 def write_signal_history(signals: DataFrame, path: str, run_dates: list, lag_days: int) -> None:
     """Make ``signals`` (``run_date, symbol, signal``) the history of the given run dates and lag."""
     with persisted(signals.select("run_date", "symbol", "signal")) as rows:

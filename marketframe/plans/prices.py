@@ -8,13 +8,17 @@ and return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.values import as_date
 from marketframe.operators import prices as P
 from marketframe.session import persisted, warehouse_for
 from marketframe.sources import price_table as PT
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import input_digest, read_table
+from marketframe.sources.versions import version_of
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -36,23 +40,26 @@ def resolve_snapshot(spark: SparkSession, data_dir: str, snapshot=None):
     return latest
 
 
-def store_snapshot(spark: SparkSession, data_dir: str, snapshot=None, compat: bool = False):
-    """Load one snapshot into the price table and quarantine its rejects.
+def store_snapshot(spark: SparkSession, data_dir: str, snapshot=None, compat: bool = False) -> tuple[str, dt.date]:
+    """Load one snapshot into the price table and quarantine its rejects, unless its lines are loaded already.
 
-    Returns the snapshot date loaded.  Rerunning replaces the snapshot.
+    Returns the folder holding ``prices`` and ``rejects``, and the snapshot date.
     """
-    snapshot = resolve_snapshot(spark, data_dir, snapshot)
-    suffix = "_compat" if compat else ""
-    with persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir), snapshot))) as parsed:
-        PT.write_prices(P.load_bars(parsed, compat), table_path(spark, data_dir, "prices" + suffix), snapshot=snapshot)
-        PT.write_rejects(P.rejects(parsed), table_path(spark, data_dir, "price_rejects" + suffix), [snapshot])
-    return snapshot
+    snapshot = as_date(resolve_snapshot(spark, data_dir, snapshot))
+
+    def write(path: str) -> None:
+        with persisted(P.parse_lines(P.snapshot_lines(price_lines(spark, data_dir), snapshot))) as parsed:
+            PT.write_prices(P.load_bars(parsed, compat), f"{path}/prices", snapshot=snapshot)
+            PT.write_rejects(P.rejects(parsed), f"{path}/rejects", [snapshot])
+
+    name = f"price_snapshots{'_compat' if compat else ''}/{snapshot}"
+    return version_of(spark, warehouse_for(spark, data_dir), name, input_digest(spark, data_dir, "daily_bar_lines"), write), snapshot
 
 
-def snapshot_prices(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
-    """Load snapshot ``snapshot`` (default latest) and read it back from the table."""
-    snapshot = store_snapshot(spark, data_dir, snapshot)
-    return PT.read_prices(spark, table_path(spark, data_dir, "prices"), snapshot)
+def snapshot_prices(spark: SparkSession, data_dir: str, snapshot=None, compat: bool = False) -> DataFrame:
+    """Snapshot ``snapshot`` (default latest), read back from the price table."""
+    path, snapshot = store_snapshot(spark, data_dir, snapshot, compat)
+    return PT.read_prices(spark, f"{path}/prices", snapshot)
 
 
 def load_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
@@ -62,22 +69,20 @@ def load_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> Da
 
 def load_price_snapshot_compat(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """The same load with compatibility labels (each symbol's second bar stable, first bar '0')."""
-    snapshot = store_snapshot(spark, data_dir, snapshot, compat=True)
-    return PT.read_prices(spark, table_path(spark, data_dir, "prices_compat"), snapshot)
+    return snapshot_prices(spark, data_dir, snapshot, compat=True)
 
 
 def price_load_rejects(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """Price files of a snapshot kept out of the table, with the reason."""
-    snapshot = store_snapshot(spark, data_dir, snapshot)
-    return (PT.read_rejects(spark, table_path(spark, data_dir, "price_rejects"), snapshot)
-            .select("path", "symbol", "reason", "bad_lines"))
+    path, snapshot = store_snapshot(spark, data_dir, snapshot)
+    return PT.read_rejects(spark, f"{path}/rejects", snapshot).select("path", "symbol", "reason", "bad_lines")
 
 
 def read_price_snapshot(spark: SparkSession, data_dir: str, snapshot=None) -> DataFrame:
     """One snapshot of the price table (latest by default), with its declared schema.
 
-    The snapshot is (re)loaded into the table first, then read back with a
-    partition filter, so only its folder is listed and scanned.
+    A snapshot not loaded yet is loaded first.  The table is read with a
+    partition filter, so only the snapshot's folder is listed and scanned.
     """
     return snapshot_prices(spark, data_dir, snapshot)
 

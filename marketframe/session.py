@@ -33,16 +33,17 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder")
 
 
-def warehouse_for(spark: SparkSession, data_dir: str) -> str:
+def warehouse_for(spark: SparkSession, data_dir: str, lasting: bool = False) -> str:
     """Folder holding the tables built from the input folder ``data_dir``.
 
     The library version is part of the path, so a version with a new table
-    layout never reads or merges into tables an older one wrote.
+    layout never reads or merges into tables an older one wrote.  ``lasting``
+    names the folder of records that every version adds to.
     """
     # A local path may be relative; a URI names the same folder from everywhere.
     place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
     digest = hashlib.sha1(place.encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/marketframe/{__version__}/{digest}"
+    return f"{shared_root(spark)}/marketframe/{'lasting' if lasting else __version__}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

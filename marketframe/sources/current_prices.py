@@ -10,20 +10,21 @@ neither read nor rewritten.  Readers take the newest version of every
 bucket.  The merge is associative and idempotent, so replaying an upsert,
 or upserting files in any order or grouping, gives the same table.
 
-A ledger of merged files lets a batch run upsert only the files that
-arrived since the last run.
+A ledger holds each merged file's number of lines and a digest of them.  A
+batch run rebuilds only the symbols whose files are new, gone or differ from it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.functions.paths import file_stem
 from marketframe.operators import history as H
 from marketframe.operators import prices as P
 from marketframe.session import cut, persisted
+from marketframe.sources.versions import read_if_present
 
 CURRENT_RAW = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -37,7 +38,8 @@ CURRENT_RAW = T.StructType([
 ])
 STORED = T.StructType(list(CURRENT_RAW.fields) + [T.StructField("bucket", T.IntegerType()),
                                                   T.StructField("version", T.StringType())])
-LEDGER = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("version", T.StringType())])
+LEDGER = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("lines", T.LongType()),
+                       T.StructField("digest", T.LongType()), T.StructField("version", T.StringType())])
 DEFAULT_BUCKETS = 16
 
 
@@ -45,13 +47,6 @@ def bucket_of(symbol, buckets: int):
     return F.pmod(F.xxhash64(symbol), F.lit(buckets)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def version_name(number: int) -> str:
     return f"{number:012d}"
 
@@ -63,7 +58,7 @@ def current_raw(spark: SparkSession, path: str, before: str | None = None,
     Bucket and version are partition columns, so both filters prune
     folders instead of reading rows.
     """
-    table = _read(spark, path, STORED)
+    table = read_if_present(spark, path, STORED)
     if table is None:
         return None
     if buckets_wanted is not None:
@@ -72,55 +67,79 @@ def current_raw(spark: SparkSession, path: str, before: str | None = None,
         table = table.where(F.col("version") < F.lit(before))
     # One row per bucket: bounded by the bucket count.
     newest = table.select("bucket", "version").distinct().groupBy("bucket").agg(F.max("version").alias("version"))
-    return table.join(F.broadcast(newest), ["bucket", "version"], "left_semi").select(*CURRENT_RAW.fieldNames())
+    return table.join(F.broadcast(newest), ["bucket", "version"], "left_semi").where("symbol IS NOT NULL").select(*CURRENT_RAW.fieldNames())
 
 
 def upsert_lines(spark: SparkSession, lines: DataFrame, path: str, rejects_path: str, version: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 buckets: int = DEFAULT_BUCKETS, rebuilt: DataFrame | None = None) -> None:
     """Upsert price file lines into the touched buckets as version ``version``.
 
-    Rejected files change nothing and are written to ``rejects_path``.
+    Rejected files change nothing and are written to ``rejects_path``.  The
+    bars of symbols in ``rebuilt`` are replaced whole instead, so ``lines``
+    must then hold all their files.
     """
     with persisted(P.parse_lines(lines)) as parsed:
         P.rejects(parsed).write.mode("overwrite").parquet(f"{rejects_path}/version={version}")
         bars = H.merge_snapshots(P.raw_bars(parsed)).withColumn("bucket", bucket_of(F.col("symbol"), buckets))
         with persisted(bars) as new:
-            touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
-            previous = current_raw(spark, path, before=version, buckets_wanted=touched)
-            merged = (new.drop("bucket") if previous is None
-                      else H.upsert_raw(previous.unionByName(new.drop("bucket"))))
-            (merged.withColumn("bucket", bucket_of(F.col("symbol"), buckets)).withColumn("version", F.lit(version))
-             .repartition("bucket").sortWithinPartitions("symbol", "date")
+            symbols = new.select("symbol") if rebuilt is None else rebuilt.select("symbol").unionByName(new.select("symbol"))
+            touched = sorted(r.bucket for r in symbols.select(bucket_of(F.col("symbol"), buckets).alias("bucket")).distinct().collect())
+            previous, new = current_raw(spark, path, before=version, buckets_wanted=touched), new.drop("bucket")
+            if previous is None:
+                merged = new
+            elif rebuilt is None:
+                merged = H.upsert_raw(previous.unionByName(new))
+            else:
+                merged = previous.join(rebuilt, "symbol", "left_anti").unionByName(new)
+            # A row without a symbol gives a bucket its new version even if no bar is left in it.
+            marks = spark.createDataFrame([(b,) for b in touched], "bucket int")
+            (merged.withColumn("bucket", bucket_of(F.col("symbol"), buckets)).unionByName(marks, allowMissingColumns=True)
+             .withColumn("version", F.lit(version))
+             .repartitionByRange("bucket", "symbol").sortWithinPartitions("bucket", "symbol", "date")
              .write.partitionBy("bucket", "version").option("partitionOverwriteMode", "dynamic")
              .mode("overwrite").parquet(path))
 
 
+def changed_files(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """``file_path, lines, digest`` of files that are new, differ from the ledger, or are gone (null counts)."""
+    digest = F.sum(F.shiftright(F.xxhash64(*lines.columns), 24))  # does not depend on the order of lines
+    files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), digest.alias("digest"))
+    if ledger is None:
+        return files
+    known = ledger.groupBy("file_path").agg(F.max_by(F.struct("lines", "digest"), "version").alias("known"))
+    same = F.col("lines").eqNullSafe(F.col("known.lines")) & F.col("digest").eqNullSafe(F.col("known.digest"))
+    return files.join(known, "file_path", "full").where(~same).select("file_path", "lines", "digest")
+
+
 def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert the price files not yet in the ledger; return how many there were.
+    """Bring the table up to the price files in ``lines``; return how many were new, changed or gone.
 
-    A stop between the upsert and the ledger write only means the next run
-    upserts the same files again, which changes nothing.
+    The symbols of those files are rebuilt from all their files, so a file
+    corrected in place is merged like any other.  A stop between the table and
+    the ledger only means that the next run does the same work again.
     """
     table, ledger_path = f"{root}/table", f"{root}/ledger"
-    files = lines.select("file_path").distinct()
-    done = _read(spark, ledger_path, LEDGER)
-    pending = files if done is None else files.join(done.select("file_path"), "file_path", "left_anti")
-    # The pending file list is small and read three times below.
-    pending = cut(pending)
-    count = pending.count()
+    changed = cut(changed_files(lines, read_if_present(spark, ledger_path, LEDGER)))
+    count = changed.count()
     if count == 0:
         return 0
-    stored = _read(spark, table, STORED)
+    symbol = file_stem(F.col("file_path"), ".csv").alias("symbol")
+    rebuilt = cut(changed.select(symbol).distinct())
+    stored = read_if_present(spark, table, STORED)
     last = stored.agg(F.max("version")).first()[0] if stored is not None else None
     version = version_name(int(last) + 1 if last else 0)
-    upsert_lines(spark, lines.join(pending, "file_path", "left_semi"), table, f"{root}/rejects", version, buckets)
-    pending.withColumn("version", F.lit(version)).write.mode("append").parquet(ledger_path)
+    theirs = lines.select("*", symbol).join(rebuilt, "symbol", "left_semi").drop("symbol")
+    upsert_lines(spark, theirs, table, f"{root}/rejects", version, buckets, rebuilt)
+    changed.withColumn("version", F.lit(version)).write.mode("append").parquet(ledger_path)
     return count
 
 
+def current_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The current bars with missing values still null; none if nothing was merged yet."""
+    raw = current_raw(spark, path)
+    return spark.createDataFrame([], CURRENT_RAW) if raw is None else raw
+
+
 def current_history(spark: SparkSession, path: str) -> DataFrame:
     """The labelled current history from the newest version of every bucket."""
-    raw = current_raw(spark, path)
-    if raw is None:
-        raw = spark.createDataFrame([], CURRENT_RAW)
-    return H.publish_history(raw)
+    return H.publish_history(current_bars(spark, path))

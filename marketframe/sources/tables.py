@@ -9,6 +9,7 @@ Parquet scan because nothing here materialises the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Daily price files, one row per line after the header.
@@ -74,6 +75,21 @@ LANDED_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# The exchange's industry classification, one row per line.
+INDUSTRY_LINES = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("industry", T.StringType()),
+])
+
+# Exchange notices with the share terms of splits and bonuses.
+ACTION_TERMS = T.StructType([
+    T.StructField("notice_no", T.LongType()),
+    T.StructField("action_id", T.LongType()),
+    T.StructField("held", T.LongType()),
+    T.StructField("becomes", T.LongType()),
+])
+
 SCHEMAS = {
     "daily_bar_lines": DAILY_BAR_LINES,
     "trade_prints": TRADE_PRINTS,
@@ -82,9 +98,25 @@ SCHEMAS = {
     "watchlist_lines": WATCHLIST_LINES,
     "fetch_log_lines": FETCH_LOG_LINES,
     "landed_files": LANDED_FILES,
+    "industry_lines": INDUSTRY_LINES,
+    "action_terms": ACTION_TERMS,
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan landing table ``name`` below ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def input_digest(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the files that hold the landing tables ``names``: it changes when any of them does.
+
+    Only the files are listed; none is read.
+    """
+    parts = []
+    for name in names:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load(f"{data_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime"))
+        n, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        parts.append(f"{name}:{n}:{total}")
+    return ",".join(parts)
