@@ -4,30 +4,26 @@ Exact matching is an equi-join on the case-free key.  Fuzzy matching ranks
 listed names by the score of ``marketframe.functions.names`` and must find
 the true best name over the whole listing without scoring every pair:
 
-1. **Blocking.**  Listed names are indexed by their trigrams (of the
-   normalised text and of its sorted-word form).  Trigrams held by a large
-   share of listed names ("lim", "ted", ...) are stop grams and are not
-   indexed.  A workbook name is scored against the listed names sharing at
-   least one indexed trigram with it: an equi-join on ``(form, gram)``.
-2. **Certification.**  By the q-gram lemma, strings at edit distance ``k``
-   with longer length ``L`` share at least ``L - 2 - 3k`` trigrams.  A
-   listed name sharing no indexed trigram shares at most ``s`` trigrams,
-   ``s`` being the stop-gram positions of the workbook name, so its score
-   is at most ``floor(100 * (2L + 2 + s) / (3L))`` in both forms.  When the
-   best blocked candidate scores strictly above that bound, no other listed
-   name can reach or tie it and the blocked answer is exact.
-3. **Remainder.**  Only names the bound cannot certify (very short names,
-   names without a good candidate) are compared further, with the listed
-   names whose length could still reach their best blocked score (a
-   length bound of the edit distance); a name without any candidate is
-   compared with every listed name.
-
-The approximate variant skips step 3 for names that have candidates.
+1. **Rarest trigrams first.**  One edit changes at most three of a text's
+   trigrams (of the normalised text, or of its sorted-word form).  So a listed
+   name within edit distance ``d`` holds at least one of any ``3d + 1`` trigrams
+   of a workbook name, and the rarest ones lead to the fewest listed names.
+2. **A score to beat.**  The names found by the ``PROBES`` rarest trigrams are
+   scored.  The best of them limits the edit distance that a better name can
+   have, and so the number of trigrams that must be looked up.  Of the names they
+   lead to, only those that share enough trigrams are compared letter by letter.
+3. **Remainder.**  Names without a good match (or very short ones) have too few
+   trigrams for that limit.  They are compared with the listed names whose length
+   could still reach their best score.
+
+No trigram is left out however common it is: it is looked up only if the rarer
+ones do not suffice.  The approximate variant compares names of the remainder
+only with those that share a trigram, if there are any.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import clean_name, name_key, normalise, ratio, sort_words, trigrams
@@ -36,10 +32,8 @@ from marketframe.session import cut
 
 # Sheet position, row and column of the company name in a workbook (B1 of the sixth sheet).
 NAME_SHEET_NO, NAME_ROW, NAME_COL = 5, 1, 1
-# A trigram held by more than this share of listed names is not indexed.
-STOP_GRAM_SHARE = 0.02
-# ... unless the listing is so small that this many names is still few.
-STOP_GRAM_MIN_KEYS = 50
+# Trigrams of each form that lead to the first candidates.
+PROBES = 3
 
 
 def workbook_names(cells: DataFrame) -> DataFrame:
@@ -103,31 +97,41 @@ def listing_keys(lookup: DataFrame) -> DataFrame:
     return _forms(lookup.select("name_key", "symbol", "first_line"), "name_key")
 
 
-def _stop_grams(key_grams: DataFrame, n_keys: int) -> DataFrame:
-    """Trigrams held by too many listed names to be worth indexing.
+def _gram_index(keys: DataFrame) -> DataFrame:
+    """``form, gram, name_key``: the trigrams that each listed name holds."""
+    return _grams(keys.select("name_key", "norm", "sorted"), ["name_key"]).select("form", "gram", "name_key").distinct()
 
-    At most 2 forms times 37^3 trigrams over ``[a-z0-9 ]``, so the set is
-    bounded whatever the size of the listing and is safe to broadcast.
+
+def _rarest_first(forms: DataFrame, ids: list[str], index: DataFrame) -> DataFrame:
+    """The trigrams of ``forms`` numbered by ``rank``, those that fewest listed names hold first.
+
+    ``absent`` counts those that none holds.  There are at most 2 forms times
+    37^3 trigrams over ``[a-z0-9 ]``, so their frequencies are safe to broadcast
+    whatever the size of the listing.
     """
-    stop_at = max(STOP_GRAM_MIN_KEYS, STOP_GRAM_SHARE * n_keys)
-    return (key_grams.select("name_key", "form", "gram").distinct()
-            .groupBy("form", "gram").agg(F.count(F.lit(1)).alias("df"))
-            .where(F.col("df") > stop_at).select("form", "gram", F.lit(True).alias("stop")))
+    held = index.groupBy("form", "gram").agg(F.count("*").alias("held"))
+    text = Window.partitionBy(*ids, "form")
+    grams = _grams(forms, ids).join(F.broadcast(held), ["form", "gram"], "left").na.fill(0, ["held"])
+    return grams.select(*ids, "form", "gram", F.row_number().over(text.orderBy("held", "gram", "pos")).alias("rank"),
+                        F.count_if(F.col("held") == 0).over(text).alias("absent"))
 
 
-def _bound(norm: str, s_p: str, s_s: str):
-    """Highest score a name can reach with a text sharing no indexed trigram."""
-    length = F.length(F.col(norm))
-    return F.when(length < 3, F.lit(100)).otherwise(F.floor(
-        F.lit(100) * (2 * length + 2 + F.greatest(F.col(s_p), F.col(s_s))) / (3 * length)))
+def _grams_needed(length: Column, score: Column) -> Column:
+    """How many trigrams of a text include one that every name of at least ``score`` holds."""
+    longest = F.floor(100 * length / score)
+    return 3 * F.floor(longest * (100 - score) / 100) + 1
 
 
-def _query_grams(forms: DataFrame, ids: list[str], stop: DataFrame) -> tuple[DataFrame, DataFrame]:
-    grams = _grams(forms, ids).join(F.broadcast(stop), ["form", "gram"], "left")
-    hits = grams.groupBy(*ids).agg(
-        F.count_if((F.col("form") == "p") & F.col("stop").isNotNull()).alias("s_p"),
-        F.count_if((F.col("form") == "s") & F.col("stop").isNotNull()).alias("s_s"))
-    return grams.where(F.col("stop").isNull()).drop("stop", "pos"), hits
+def _may_reach(needed: Column) -> Column:
+    """Whether a pair's lengths and shared trigrams allow the edit distance that ``needed`` stands for.
+
+    Costs less than the edit distance, which is then taken of hardly any pair
+    but the near ones.
+    """
+    changed = needed - 1
+    near = lambda form: (F.size(F.array_intersect(trigrams(F.col(f"q_{form}")), trigrams(F.col(f"k_{form}"))))
+                         >= F.size(F.array_distinct(trigrams(F.col(f"q_{form}")))) - changed)
+    return (3 * F.abs(F.length("q_norm") - F.length("k_norm")) <= changed) & (near("norm") | near("sorted"))
 
 
 def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = True) -> DataFrame:
@@ -135,51 +139,45 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
 
     ``queries`` has ``qid`` and ``text``; ``keys`` comes from
     :func:`listing_keys`.  Returns ``qid, rank, name_key, symbol,
-    first_line, score``.  With ``exact`` the result equals ranking every
-    pair; without it, queries that have blocked candidates keep the
-    blocked answer and only queries without any candidate are compared in
-    full.
+    first_line, score``.  With ``exact`` the result equals ranking every pair.
     """
     q = cut(_forms(queries, "text").select("qid", "norm", "sorted"))
     keys = cut(keys.select("name_key", "symbol", "first_line", "norm", "sorted"))
-    kk = keys.select("name_key", "symbol", "first_line", F.col("norm").alias("k_norm"),
-                     F.col("sorted").alias("k_sorted"))
-    n_keys = keys.count()
-    key_grams = _grams(keys.select("name_key", "norm", "sorted"), ["name_key"])
-    stop = cut(_stop_grams(key_grams, n_keys))
-    index = key_grams.join(F.broadcast(stop), ["form", "gram"], "left_anti").select("form", "gram", "name_key")
-    q_grams, stop_hits = _query_grams(q, ["qid"], stop)
-    pairs = q_grams.join(index.distinct(), ["form", "gram"]).select("qid", "name_key").distinct()
-    qq = q.select("qid", F.col("norm").alias("q_norm"), F.col("sorted").alias("q_sorted"))
-    scored = _score_pairs(pairs.join(qq, "qid").join(kk, "name_key"))
+    kk = keys.withColumnsRenamed({"norm": "k_norm", "sorted": "k_sorted"})
+    qq = q.withColumnsRenamed({"norm": "q_norm", "sorted": "q_sorted"})
+    index = cut(_gram_index(keys))
+    grams = cut(_rarest_first(q, ["qid"], index))
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("first_line"))
-    ranked = cut(scored.withColumn("rank", F.row_number().over(order)))
-    top = ranked.where(F.col("rank") <= k).select("qid", "rank", "name_key", "symbol", "first_line", "score")
-    found = ranked.groupBy("qid").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        # With fewer candidates than ranks no score limits the lengths to compare.
-        F.min(F.when(F.col("rank") == k, F.col("score"))).alias("kth"))
-    status = cut(qq.join(stop_hits, "qid", "left").na.fill(0, ["s_p", "s_s"]).join(found, "qid", "left")
-                 .withColumn("certified",
-                             (F.col("candidates") == n_keys)
-                             | ((F.col("candidates") >= k) & (F.col("kth") > _bound("q_norm", "s_p", "s_s"))))
-                 .withColumn("has_candidates", F.col("candidates").isNotNull()))
-    settled = F.coalesce(F.col("certified") if exact else F.col("has_candidates"), F.lit(False))
-    # The remainder: names no blocked candidate settles.  Edit distance is at
-    # least the length difference, so a listed name scores at most
-    # floor(100 * shorter / longer); only lengths that can reach the k-th
-    # best blocked score are compared, through an equi-join on length.
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return _score_pairs(pairs).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def sharing(some: DataFrame) -> DataFrame:
+        """Queries with the listed names that hold one of their trigrams in ``some``."""
+        return some.join(index, ["form", "gram"]).select("qid", "name_key").distinct().join(qq, "qid").join(kk, "name_key")
+
+    first = best(sharing(grams.where(F.col("rank") <= F.col("absent") + PROBES)))
+    # With fewer candidates than ranks there is no score to beat.
+    beat = first.where(F.col("rank") == k).select("qid", F.col("score").alias("beat"))
+    length = F.length("q_norm")
+    status = cut(qq.join(beat, "qid", "left").withColumn("needed", F.when(F.col("beat") > 0, _grams_needed(length, F.col("beat"))))
+                 .withColumn("settled", F.coalesce(F.col("needed") <= length - 2, F.lit(False))))
+    needed = status.where("settled").select("qid", "needed")
+    found = best(sharing(grams.join(needed, "qid").where("rank <= needed")).join(needed, "qid").where(_may_reach(F.col("needed"))))
+    rest = status.where("NOT settled")
+    if not exact:
+        close = grams.join(rest.where("beat > 0").select("qid"), "qid", "left_semi")
+        found, rest = found.unionByName(best(sharing(close))), rest.where("beat IS NULL OR beat = 0")
+    # Edit distance is at least the difference in length, so a listed name scores
+    # at most floor(100 * shorter / longer): an equi-join on the lengths in reach.
     max_len = keys.agg(F.max(F.length("norm"))).first()[0] or 0
-    la = F.length(F.col("q_norm"))
-    s = F.coalesce(F.col("kth"), F.lit(0))
-    lo = F.when(s > 0, F.ceil(la * s / 100)).otherwise(F.lit(0))
-    hi = F.when(s > 0, F.least(F.floor(la * 100 / s), F.lit(max_len))).otherwise(F.lit(max_len))
-    rest = (status.where(~settled)
-            .select("qid", "q_norm", "q_sorted", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("k_len")))
-    full = _score_pairs(rest.join(kk.withColumn("k_len", F.length("k_norm")), "k_len"))
-    full_top = (full.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-                .select("qid", "rank", "name_key", "symbol", "first_line", "score"))
-    return top.join(status.where(settled).select("qid"), "qid", "left_semi").unionByName(full_top)
+    s = F.coalesce("beat", F.lit(0))
+    lo = F.when(s > 0, F.ceil(length * s / 100)).otherwise(0)
+    hi = F.when(s > 0, F.least(F.floor(length * 100 / s), F.lit(max_len))).otherwise(max_len)
+    in_reach = rest.select("qid", "q_norm", "q_sorted", F.explode(F.sequence(lo.cast("int"), F.greatest(lo, hi).cast("int"))).alias("k_len"))
+    compared = best(in_reach.join(kk.withColumn("k_len", F.length("k_norm")), "k_len"))
+    columns = ["qid", "rank", "name_key", "symbol", "first_line", "score"]
+    return found.select(*columns).unionByName(compared.select(*columns))
 
 
 def unmatched_queries(names: DataFrame, exact: DataFrame) -> DataFrame:
@@ -249,30 +247,23 @@ def name_clusters(lookup: DataFrame, min_score: int = 95) -> DataFrame:
     """Groups of listed names linked, transitively, by near-identical text.
 
     Two keys link when their normalised texts start with the same word and
-    score at least ``min_score``.  Candidate pairs come from the trigram
-    index within a first word; a key whose bound (see the module notes) is
-    below ``min_score`` cannot link outside its candidates, so only keys
-    with a high bound are compared with the rest of their first-word group.
+    score at least ``min_score``.  That score says how many of a key's rarest
+    trigrams include one that every linked key holds (see the module notes); keys
+    too short for it are compared with those of their first word by length.
     A cluster is named by its smallest key and holds chains of any length.
     """
     if not 0 < min_score <= 100:
         raise ValueError(f"min_score must be in (0, 100], got {min_score!r}")
-    keys = _forms(lookup.select("name_key"), "name_key").withColumn(
-        "first_word", F.split(F.col("norm"), " ").getItem(0))
-    n_keys = keys.count()
-    key_grams = _grams(keys.select("name_key", "norm", "sorted"), ["name_key"])
-    stop = _stop_grams(key_grams, n_keys)
-    indexed, stop_hits = _query_grams(keys.select("name_key", "norm", "sorted"), ["name_key"], stop)
-    indexed = indexed.join(keys.select("name_key", "first_word"), "name_key")
-    a = indexed.select(F.col("name_key").alias("a"), "form", "gram", "first_word")
-    b = indexed.select(F.col("name_key").alias("b"), "form", "gram", "first_word")
-    cand = a.join(b, ["form", "gram", "first_word"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    bounded = (keys.join(stop_hits, "name_key", "left").na.fill(0, ["s_p", "s_s"])
-               .withColumn("open", _bound("norm", "s_p", "s_s") >= min_score))
-    # Keys the bound leaves open meet the keys of their first word whose
-    # length allows the score (edit distance is at least the length gap).
+    keys = cut(_forms(lookup.select("name_key"), "name_key").withColumn("first_word", F.split(F.col("norm"), " ").getItem(0)))
     la = F.length("norm")
-    wide = (bounded.where(F.col("open"))
+    keyed = keys.withColumn("needed", _grams_needed(la, F.lit(min_score)))
+    index = cut(_gram_index(keys))
+    rare = _rarest_first(keys, ["name_key"], index).join(keyed.select("name_key", "first_word", "needed"), "name_key").where("rank <= needed")
+    b = index.join(keys.select("name_key", "first_word"), "name_key").withColumnRenamed("name_key", "b")
+    cand = (rare.withColumnRenamed("name_key", "a").join(b, ["form", "gram", "first_word"]).where("a <> b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    # Edit distance is at least the length gap.
+    wide = (keyed.where(F.col("needed") > la - 2)
             .select(F.col("name_key").alias("a"), "first_word",
                     F.explode(F.sequence(F.ceil(la * min_score / 100).cast("int"),
                                          F.floor(la * 100 / min_score).cast("int"))).alias("k_len")))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.names import clean_name, score, normalise, sort_words
 from marketframe.operators import names as N
 from marketframe.plans import names as NM
+from marketframe.sources.tables import read_table
 from oracle import assert_same_rows
 
 CASES = [
@@ -93,3 +97,36 @@ def test_few_listed_names_still_fill_every_rank(spark):
     queries = spark.createDataFrame([("q", "acme steal limited")], "qid string, text string")
     ranked = N.fuzzy_rank(queries, N.listing_keys(listing), 3).orderBy("rank").collect()
     assert [r.rank for r in ranked] == [1, 2, 3] and ranked[0].symbol == "ACME"
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_ranking_equals_comparing_every_pair(spark, k):
+    # Made-up names of few syllables, so that many are close and many score alike.
+    chance = random.Random(k)
+    name = lambda: " ".join("".join(chance.choices(["ka", "lo", "mi", "t", "en"], k=chance.randint(1, 4))) for _ in range(chance.randint(0, 4))) + chance.choice(["", " limited"])
+    listed = {name(): i for i in range(400)}
+    keys = N.listing_keys(spark.createDataFrame([(n, f"S{i}", i) for n, i in listed.items()], "name_key string, symbol string, first_line long"))
+    queries = spark.createDataFrame([(i, name()) for i in range(150)], "qid int, text string")
+    nq, nk = normalise(F.col("text")), F.col("norm")
+    every = queries.crossJoin(keys).withColumn("score", score(nq, sort_words(nq), nk, F.col("sorted")))
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy(F.desc("score"), "first_line"))
+    want = {tuple(r) for r in every.withColumn("rank", rank).where(F.col("rank") <= k).select("qid", "rank", "name_key", "score").collect()}
+    assert {tuple(r) for r in N.fuzzy_rank(queries, keys, k).select("qid", "rank", "name_key", "score").collect()} == want
+
+
+def test_well_matched_names_meet_few_listed_names(spark, data_root):
+    """The listing grows tenfold; what its good matches are compared with does not."""
+    met = {}
+    for folder in ("sf0.01", "sf0.1"):
+        lookup = N.dedupe_listing(read_table(spark, f"{data_root}/{folder}", "listing_lines"))
+        keys = N.listing_keys(lookup).where("length(norm) > 12")
+        index = N._gram_index(keys)
+        misspelt = keys.select(F.col("name_key").alias("qid"), F.concat(F.lit("x"), F.substring("norm", 2, 1000)).alias("text"))  # one letter off
+        forms = N._forms(misspelt, "text")
+        grams = N._rarest_first(forms.select("qid", "norm", "sorted"), ["qid"], index)
+        needed = forms.select("qid", N._grams_needed(F.length("norm"), F.lit(95)).alias("needed"))
+        pairs = (grams.join(needed, "qid").where("rank <= needed").join(index, ["form", "gram"]).select("qid", "name_key", "needed").distinct()
+                 .join(forms.select("qid", F.col("norm").alias("q_norm"), F.col("sorted").alias("q_sorted")), "qid")
+                 .join(keys.select("name_key", F.col("norm").alias("k_norm"), F.col("sorted").alias("k_sorted")), "name_key"))
+        met[folder] = pairs.where(N._may_reach(F.col("needed"))).count() / keys.count()
+    assert met["sf0.1"] < met["sf0.01"] + 0.5, met
