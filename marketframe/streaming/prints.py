@@ -17,7 +17,7 @@ which no session time zone can shift.
   counted prints.
 * :func:`daily_turnover_stream` keeps per-symbol daily totals up to date,
   late prints included; its state is one row per symbol and day plus the
-  ids seen.
+  ids seen, and a batch writes only the symbols and days it touches.
 
 Sinks are exactly-once: the file sink keeps its own commit log, and the
 ``foreachBatch`` writers below write one folder per batch id, so a retried
@@ -26,6 +26,8 @@ batch replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketframe.functions.times import event_order, instant_to_wall, wall_to_instant
 from marketframe.operators.prints import trade_value
 
+DAILY_TOTALS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("turnover", T.DoubleType()),
+    T.StructField("trades", T.LongType()),
+])
+
+
 def dedupe_stream(prints: DataFrame) -> DataFrame:
     """Each trade id once, the first time it arrives."""
     return prints.dropDuplicates(["trade_id"])
@@ -79,23 +90,22 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, name: str | N
     return writer.start()
 
 
-def start_snapshot_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the latest full result of an aggregation, one folder per batch.
+def start_totals_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Keep the totals of an aggregation up to date, writing only those that a batch changes.
 
-    The aggregation runs in complete mode; each batch writes its whole
-    result to ``<path>/batch=<id>``, so a retried batch replaces its own
-    folder and readers take the newest batch (:func:`read_snapshot_sink`).
+    The aggregation runs in update mode; each batch writes its changed rows to
+    ``<path>/batch=<id>``, so a retried batch replaces its own folder, and the
+    newest row of a key is its total (:func:`read_totals`).
     """
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
-    return (stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(write).start())
 
 
-def read_snapshot_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The newest complete result written by :func:`start_snapshot_sink`."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
-    table = spark.read.schema(with_batch).parquet(path)
-    latest = table.agg(F.max("batch")).first()[0]
-    return table.where(F.col("batch") == F.lit(latest)).drop("batch")
+def read_totals(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = ("symbol", "date")) -> DataFrame:
+    """The current totals written by :func:`start_totals_sink`."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.StringType())])).parquet(path)
+    totals = [name for name in schema.names if name not in keys]
+    return rows.groupBy(*keys).agg(*[F.max_by(name, "batch").alias(name) for name in totals]).select(*schema.names)
