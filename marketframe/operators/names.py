@@ -163,7 +163,7 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
     status = cut(qq.join(beat, "qid", "left").withColumn("needed", F.when(F.col("beat") > 0, _grams_needed(length, F.col("beat"))))
                  .withColumn("settled", F.coalesce(F.col("needed") <= length - 2, F.lit(False))))
     needed = status.where("settled").select("qid", "needed")
-    found = best(sharing(grams.join(needed, "qid").where("rank <= needed")).join(needed, "qid").where(_may_reach(F.col("needed"))))
+    found = best(sharing(grams.join(needed, "qid").where("rank <= needed")).join(needed, "qid").where(_may_reach(F.col("needed"))).drop("needed"))
     rest = status.where("NOT settled")
     if not exact:
         close = grams.join(rest.where("beat > 0").select("qid"), "qid", "left_semi")
