@@ -2,12 +2,15 @@
 
 A page's markup is stripped so that every block element gives one line.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments, known by their element or by its class, leave blank lines
-in their place, and so does everything outside the page's article element if
-it has one.  Text lengths are then summed over a sliding window of lines.  The
-sum surges where running text begins and dives to nothing where it ends; the
-text between a surge and its dive is kept if it is long enough beside the
-longest such stretch, or if the page marks it as its article.
+and reader comments, known by their element or by its class, are taken out, and
+so is everything outside the page's article element if it has one.
+
+A page without such an element may hold menus that nothing names.  There the
+lengths of running text, which is text outside links, are summed over a sliding
+window of lines.  The sum dives to nothing in a menu and surges where text
+begins again; what lies between a surge and the next dive is kept, however
+short.  Titles count as running text even if they are links.  Lines without text
+and elements taken out are no part of a window, so neither makes a gap.
 
 White space within a line becomes one space and character references are
 decoded.  A null, empty or text-free page gives the empty text.  A page is
@@ -27,7 +30,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-LEAST_SHARE = 0.2
 
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select
@@ -45,7 +47,8 @@ _PART = re.compile(
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+[^<>]*+)>""", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements whose id is often made from a title.
-_TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TITLED = _HEADINGS | {"section"}
 _LINKS = frozenset("a button label option".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -56,7 +59,10 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool, mostly_links: C
     Within an article a name counts if it is a boilerplate name as a whole,
     or holds one as a word and the element's text is mostly links.  Ids of
     headings and sections do not count there, and elsewhere only as a whole.
+    The header of an article holds its title, so it goes only if it is a menu.
     """
+    if tag == "header" and in_article:
+        return mostly_links()
     if tag in BOILERPLATE:
         return True
     if tag in ("html", "body", *ARTICLE) or "=" not in attributes:
@@ -99,8 +105,23 @@ def _closings(tags: list[tuple]) -> dict[int, int]:
     return found
 
 
-def page_lines(page: str) -> tuple[list[str], bool]:
-    """The page's lines, blank where something other than the article stood; and whether it marks an article."""
+def _running(tags: list[tuple], closings: dict[int, int]) -> np.ndarray:
+    """For the text before each tag and after the last, whether it stands outside links or in a title."""
+    inside = np.zeros((2, len(tags) + 2), dtype=np.int64)
+    for first, last in closings.items():
+        kind = 0 if tags[first][1] == "a" else 1 if tags[first][1] in _HEADINGS else None
+        if kind is not None:
+            inside[kind, first + 1] += 1
+            inside[kind, last + 1] -= 1
+    links, titles = np.cumsum(inside, axis=1) > 0
+    return ~links | titles
+
+
+def page_lines(page: str) -> tuple[list[str], list[bool]]:
+    """The lines with text that are not known for something else, and which of them hold running text.
+
+    All lines of an article element count as running text.
+    """
     tags, texts, at = [], [], 0
     for part in _PART.finditer(page):
         tag = (part[3] or "").lower()
@@ -120,10 +141,12 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         inside[last + 1] -= 1
     inside = np.cumsum(inside) > 0
     mostly_links = cache(lambda: _mostly_links(tags, texts, closings))
-    lines, line, skip_to = [], [], -1
+    running = np.ones(len(texts), dtype=bool) if articles else _running(tags, closings)
+    lines, line, runs, run, skip_to = [], [], [], False, -1
     for i, text in enumerate(texts):
         if i > skip_to and (inside[i] or not articles):
             line.append(text)
+            run = run or bool(running[i]) and not text.isspace() and text != ""
         if i == len(tags):
             break
         closing, tag, attributes = tags[i]
@@ -131,28 +154,31 @@ def page_lines(page: str) -> tuple[list[str], bool]:
             line.append(" ")
         if tag in BLOCKS:
             lines.append("".join(line))
-            line = []
+            runs.append(run)
+            line, run = [], False
         if i > skip_to and not closing and tag not in _VOID and _is_boilerplate(
                 tag, attributes, bool(articles) and bool(inside[i]), lambda: mostly_links()(i)):
             after = (k for k in range(i + 1, len(tags)) if tags[k][1] in BLOCKS)
             skip_to = closings[i] if i in closings else next(after, len(tags))
-            lines += ["".join(line)] + [""] * WINDOW_LINES
-            line = []
+            lines.append("".join(line))
+            runs.append(run)
+            line, run = [], False
     lines.append("".join(line))
-    return [" ".join(html.unescape(x).split()) for x in lines], bool(articles)
+    runs.append(run)
+    clean = [" ".join(html.unescape(x).split()) for x in lines]
+    return [x for x in clean if x], [r for x, r in zip(clean, runs) if x]
 
 
 def main_text(page: str) -> str:
     """The text between the surges and dives of the page's line-block distribution."""
-    lines, marked = page_lines(page)
-    lengths = np.array([len(x) for x in lines])
-    sums = np.convolve(lengths, np.ones(WINDOW_LINES, dtype=np.int64))  # of each line and those before it
-    running = np.concatenate(([False], sums > 0, [False]))
-    surges, dives = np.flatnonzero(~running[:-1] & running[1:]), np.flatnonzero(running[:-1] & ~running[1:])
-    reach = np.concatenate(([0], np.cumsum(lengths)))
-    sizes = [reach[min(b, len(lines))] - reach[a] for a, b in zip(surges, dives)]
-    least = 0 if marked else LEAST_SHARE * max(sizes, default=0)
-    return "\n".join(x for a, b, size in zip(surges, dives, sizes) if size >= least for x in lines[a:b] if x)
+    lines, running = page_lines(page)
+    lengths = np.array([len(x) * r for x, r in zip(lines, running)], dtype=np.int64)
+    dive = np.zeros(len(lines) + WINDOW_LINES, dtype=np.int64)
+    if len(lines) >= WINDOW_LINES:
+        empty = np.flatnonzero(np.convolve(lengths, np.ones(WINDOW_LINES, dtype=np.int64), "valid") == 0)
+        dive[empty] += 1
+        dive[empty + WINDOW_LINES] -= 1
+    return "\n".join(x for x, gone in zip(lines, np.cumsum(dive) > 0) if not gone)
 
 
 def extract(page: Column) -> Column:

@@ -26,6 +26,23 @@ def test_parts_of_an_article_named_after_their_titles_stay():
     assert main_text('<p>Text</p><section id="comments">First!</section><section id="related-work">Books</section>') == "Text\nBooks"
 
 
+def test_titles_and_last_paragraphs_stay_with_and_without_an_article_element():
+    # A made-up page: gaps of nested tags, a share box after the title, an advert before a short last paragraph, a menu without a name.
+    menu = "<div>" + "".join(f"<p><a href='/{i}'>Section {i}</a></p>" for i in range(5)) + "</div>"
+    body = ("<header><p>By Ann</p></header><h1><a href='/self'>Title</a></h1><div class='share'>Share</div><div><div><div><p>" + "long text " * 200
+            + "</p></div></div></div><div class='ad'>Buy</div><p>The end.</p><p><a href='/source'>Source</a></p>")
+    kept = ["Title", ("long text " * 200).strip(), "The end.", "Source"]
+    assert main_text(f"{menu}{body}<p>Us</p>{menu}").split("\n") == [*kept, "Us"]
+    assert main_text(f"{menu}<article>{body}</article>{menu}").split("\n") == ["By Ann", *kept]
+
+
+def test_repeated_rows_clashing_names_and_no_rows(spark):
+    pages = spark.createDataFrame([(1, "<p>a</p>", "x"), (1, "<p>a</p>", "x"), (2, None, "y")], "page_id long, html string, text string")
+    got = pages.withColumn("main", extract(F.col("html")))
+    assert sorted(tuple(r) for r in got.select("page_id", "text", "main").collect()) == [(1, "x", "a"), (1, "x", "a"), (2, "y", "")]
+    assert got.where("page_id > 2").count() == 0
+
+
 def test_odd_pages():
     assert main_text("") == main_text("<p></p>") == main_text("<!-- never closed <p>x</p>") == ""
     assert main_text("plain text < markup") == "plain text < markup"
