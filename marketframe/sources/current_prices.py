@@ -123,13 +123,15 @@ def merge_new_files(spark: SparkSession, lines: DataFrame, root: str, buckets: i
     count = changed.count()
     if count == 0:
         return 0
-    symbol = file_stem(F.col("file_path"), ".csv").alias("symbol")
-    rebuilt = cut(changed.select(symbol).distinct())
     stored = read_if_present(spark, table, STORED)
-    last = stored.agg(F.max("version")).first()[0] if stored is not None else None
-    version = version_name(int(last) + 1 if last else 0)
-    theirs = lines.select("*", symbol).join(rebuilt, "symbol", "left_semi").drop("symbol")
-    upsert_lines(spark, theirs, table, f"{root}/rejects", version, buckets, rebuilt)
+    if stored is None:
+        version, rebuilt = version_name(0), None
+    else:
+        version = version_name(int(stored.agg(F.max("version")).first()[0]) + 1)
+        symbol = file_stem(F.col("file_path"), ".csv").alias("symbol")
+        rebuilt = cut(changed.select(symbol).distinct())
+        lines = lines.select("*", symbol).join(rebuilt, "symbol", "left_semi").drop("symbol")
+    upsert_lines(spark, lines, table, f"{root}/rejects", version, buckets, rebuilt)
     changed.withColumn("version", F.lit(version)).write.mode("append").parquet(ledger_path)
     return count
 
