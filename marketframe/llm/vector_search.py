@@ -1,12 +1,13 @@
-"""Nearest neighbours by multi-index hashing.
+"""Nearest neighbours by learned binary codes.
 
 Vectors become binary codes: a rotation learned from a sample turns them so
 that the signs of the coordinates lose as little as possible.  Codes are cut
-into substrings of one byte and each substring is an index of its own.  Two
-codes within a Hamming radius must agree, up to that radius divided by the
-number of substrings, in at least one of them (the pigeonhole principle), so
-probing every substring for near values finds all codes within the radius.
-Those are compared by their vectors in double precision.
+into substrings of one byte.  Two codes within a Hamming radius must agree, up to
+that radius divided by the number of substrings, in at least one of them (the
+pigeonhole principle).  The codes of a block are tested against that and the
+radius in one scan: where neighbours lie far apart, looking substrings up in an
+index would visit nearly every row.  Codes within the radius are compared by
+their vectors in double precision.
 
 The radius is set on the sample, so that it holds ``SAMPLE_RECALL`` of true
 neighbours as near as those sought.  The sample of ``SAMPLE`` vectors only
