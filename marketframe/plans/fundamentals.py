@@ -13,9 +13,9 @@ from marketframe.operators import fundamentals as FU
 from marketframe.operators import names as N
 from marketframe.operators import prices as P
 from marketframe.operators import screen as S
-from marketframe.plans.names import NAME_CTES
+from marketframe.plans.names import NAME_CTES, workbook_inputs, workbook_symbols
 from marketframe.plans.prices import PRICE_LOAD_CTES, price_lines, resolve_snapshot, snapshot_prices, table_path
-from marketframe.session import cut, persisted, warehouse_for
+from marketframe.session import persisted, warehouse_for
 from marketframe.sources import price_table as PT
 from marketframe.sources.tables import input_digest, read_table
 from marketframe.sources.versions import newest, version_of
@@ -38,36 +38,11 @@ def read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbook_cells")
 
 
-WORKBOOK_SYMBOLS = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("method", T.StringType()),
-    T.StructField("score", T.IntegerType()),
-    T.StructField("kept", T.BooleanType()),
-])
-
-
 def resolve_workbooks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Resolved workbooks and the kept/other split per ticker.
-
-    The resolution is stored as the workbook-to-ticker table and read back; the
-    matching runs again only when workbooks or the listing have changed.
-    """
-    def write(path: str) -> None:
-        lookup = cut(N.dedupe_listing(read_table(spark, data_dir, "listing_lines")))
-        resolved = N.resolve_symbols(cut(N.clean_company_names(read_cells(spark, data_dir))), lookup)
-        table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
-        table.select(*[f.name for f in WORKBOOK_SYMBOLS.fields]).write.parquet(path)
-
-    path = version_of(spark, warehouse_for(spark, data_dir), "workbook_symbols", _workbook_inputs(spark, data_dir), write)
-    back = spark.read.schema(WORKBOOK_SYMBOLS).parquet(path)
-    picked = back.where(F.col("symbol").isNotNull()).select("symbol", "path", "score", "kept")
-    return back.select("path", "name", "symbol", "method", "score"), picked
-
-
-def _workbook_inputs(spark: SparkSession, data_dir: str) -> str:
-    return input_digest(spark, data_dir, "workbook_cells", "listing_lines")
+    """Resolved workbooks and the kept/other split per ticker."""
+    table = workbook_symbols(spark, data_dir)
+    picked = table.where(F.col("symbol").isNotNull()).select("symbol", "path", "score", "kept")
+    return table.select("path", "name", "symbol", "method", "score"), picked
 
 
 def kept_workbooks(picked: DataFrame) -> DataFrame:
@@ -108,7 +83,7 @@ def build_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
         cells = read_cells(spark, data_dir)
         return FU.fundamentals(cells, kept_workbooks(picked)), FU.fundamentals_rejects(cells, resolved, picked)
 
-    path = store_fundamentals(spark, data_dir, _workbook_inputs(spark, data_dir), build)
+    path = store_fundamentals(spark, data_dir, workbook_inputs(spark, data_dir), build)
     return spark.read.schema(STORED_FUNDAMENTALS).parquet(f"{path}/table").where("NOT carried").drop("carried")
 
 
@@ -186,7 +161,7 @@ def load_snapshot_all(spark: SparkSession, data_dir: str, snapshot=None, mode: i
         for part in out[1:]:
             result = result.unionByName(part)
         if mode != 1:
-            inputs = f"{_workbook_inputs(spark, data_dir)},{input_digest(spark, data_dir, 'daily_bar_lines')},{snapshot},mode {mode}"
+            inputs = f"{workbook_inputs(spark, data_dir)},{input_digest(spark, data_dir, 'daily_bar_lines')},{snapshot},mode {mode}"
             store_fundamentals(spark, data_dir, inputs, lambda: (funds, result.where("dataset = 'fundamentals'")))
         PT.replace_partition(result, rejects_path, snapshot_date=snapshot)
     return (spark.read.schema("dataset string, path string, reason string, snapshot_date date").parquet(rejects_path)

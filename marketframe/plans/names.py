@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe.operators import names as N
-from marketframe.session import cut, ensure_checkpoint_dir
-from marketframe.sources.tables import read_table
+from marketframe.session import cut, ensure_checkpoint_dir, warehouse_for
+from marketframe.sources.tables import input_digest, read_table
+from marketframe.sources.versions import version_of
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +64,36 @@ def fuzzy_match_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.review_queue(fuzzy_candidates_top3(spark, data_dir))
 
 
+WORKBOOK_SYMBOLS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("score", T.IntegerType()),
+    T.StructField("kept", T.BooleanType()),
+])
+
+
+def workbook_inputs(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the tables that workbooks are resolved from."""
+    return input_digest(spark, data_dir, "workbook_cells", "listing_lines")
+
+
+def workbook_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook-to-ticker table; names are matched again only when workbooks or the listing have changed."""
+    def write(path: str) -> None:
+        resolved = cut(N.resolve_symbols(_names(spark, data_dir), _lookup(spark, data_dir)))
+        table = resolved.join(N.pick_source(resolved).select("path", "kept"), "path", "left")
+        table.select(*WORKBOOK_SYMBOLS.fieldNames()).write.parquet(path)
+
+    path = version_of(spark, warehouse_for(spark, data_dir), "workbook_symbols", workbook_inputs(spark, data_dir), write)
+    return spark.read.schema(WORKBOOK_SYMBOLS).parquet(path)
+
+
 def resolve_workbook_symbols(spark: SparkSession, data_dir: str, min_score: int = 0) -> DataFrame:
-    """Every workbook resolved to a ticker with method and score."""
-    return N.resolve_symbols(_names(spark, data_dir), _lookup(spark, data_dir), min_score)
+    """Every workbook resolved to a ticker with method and score; a fuzzy match below ``min_score`` gives no ticker."""
+    accepted = (F.col("method") == "exact") | (F.col("score") >= min_score)
+    return workbook_symbols(spark, data_dir).select("path", "name", F.when(accepted, F.col("symbol")).alias("symbol"), "method", "score")
 
 
 def pick_workbook_source(spark: SparkSession, data_dir: str) -> DataFrame:
