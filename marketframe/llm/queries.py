@@ -61,7 +61,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
     docs = docs.withColumn("held_out", held_out)
-    return context_tree.score(docs, docs.where(~F.col("held_out"))).select(
+    return context_tree.score(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,5 +1,6 @@
-"""Word scores against plain Python; tree probabilities; held-out texts gain from training."""
+"""Word and tree scores against plain Python; held-out texts gain from training."""
 
+import functools
 import math
 import re
 import zlib
@@ -18,17 +19,63 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER)), None]
 
 
-def test_tree_mixes_to_one_and_learns_contexts():
-    text = np.frombuffer(b"abababababcbabababab" * 20, dtype=np.uint8)
-    depth, context, counts = [0], [0], [np.bincount(text, minlength=256)]
-    for c in np.unique(text[:-1]):
-        depth.append(1)
-        context.append(int(c))
-        counts.append(np.bincount(text[1:][text[:-1] == c], minlength=256))
-    tree = context_tree.ContextTree(np.array(depth), np.array(context), np.array(counts, dtype=float))
-    after = lambda c: 10 ** tree.log_probability((ord(c) << 8) + np.arange(256))
-    assert abs(after("a").sum() - 1) < 0.01 and abs(after("z").sum() - 1) < 0.01
-    assert after("a")[ord("b")] > 0.9
+def kt(counts):
+    """Probability that the Krichevsky-Trofimov estimator gives a sequence with these counts of zeros and ones."""
+    p, seen = 1.0, [0, 0]
+    for bit in (0, 1):
+        for _ in range(counts[bit]):
+            p *= (seen[bit] + 0.5) / (sum(seen) + 1)
+            seen[bit] += 1
+    return p
+
+
+def plain_score(text, training):
+    """Context-tree weighting written as its recursion, over Python lists of (context, decision, bit)."""
+    def decisions(t):
+        data = bytes(context_tree.DEPTH) + t + b"\0"
+        for i in range(context_tree.DEPTH, len(data)):
+            for level in range(8):
+                yield data[i - context_tree.DEPTH:i][::-1], (level, data[i] >> 8 - level), data[i] >> 7 - level & 1
+
+    counts = {}
+    for t in training:
+        for context, node, bit in decisions(t):
+            for depth in range(context_tree.DEPTH + 1):
+                counts.setdefault((context[:depth], node), [0, 0])[bit] += 1
+
+    @functools.cache
+    def coded(context, node):
+        own = kt(counts[context, node])
+        if len(context) == context_tree.DEPTH:
+            return own
+        longer = math.prod(coded(c, n) for c, n in counts if n == node and len(c) == len(context) + 1 and c[:-1] == context)
+        return own / 2 + longer / 2
+
+    def one(context, node, depth=0):
+        zeros, ones = counts[context[:depth], node]
+        own = (ones + 0.5) / (zeros + ones + 1)
+        if depth == context_tree.DEPTH or (context[:depth + 1], node) not in counts:
+            return own
+        stay = kt((zeros, ones)) / 2 / coded(context[:depth], node)
+        return stay * own + (1 - stay) * one(context, node, depth + 1)
+
+    total = 0.0
+    for context, node, bit in decisions(text):
+        p = one(context, node) if (b"", node) in counts else 0.5
+        total += math.log10(p if bit else 1 - p)
+    return total
+
+
+def test_scores_equal_the_recursion(spark, monkeypatch):
+    texts = ["abababac", "babab", "abc abd", "xyz", "", "ab ab é", "abababac", "zzab"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    training = [t.encode() for t in texts[:5]]
+    expected = [plain_score(t.encode(), training) for t in texts]
+    for frequent in (context_tree.FREQUENT_RUNS, 5):
+        monkeypatch.setattr(context_tree, "FREQUENT_RUNS", frequent)
+        monkeypatch.setattr(context_tree, "BRANCH_RUNS", frequent)
+        scores = {r.doc_id: r.score for r in context_tree.score(docs, F.col("doc_id") < 5).collect()}
+        assert all(math.isclose(scores[i], e, rel_tol=1e-5) for i, e in enumerate(expected)), (scores, expected)
 
 
 def test_word_scores_equal_plain_python(spark, sf_small, sample_documents):
@@ -53,16 +100,16 @@ def test_held_out_texts_cost_less_than_by_byte_frequency(spark, sf_small, sample
 
 
 def test_rare_words_are_joined(monkeypatch, sample_documents):
-    whole = context_tree.score(sample_documents, sample_documents).select("doc_id", "n_known", "base_score").collect()
+    whole = context_tree.score(sample_documents, F.lit(True)).select("doc_id", "n_known", "base_score").collect()
     monkeypatch.setattr(context_tree, "FREQUENT_WORDS", 10)
-    few = context_tree.score(sample_documents, sample_documents).select("doc_id", "n_known", "base_score").collect()
+    few = context_tree.score(sample_documents, F.lit(True)).select("doc_id", "n_known", "base_score").collect()
     few = {r.doc_id: r for r in few}
     assert all(r.n_known == few[r.doc_id].n_known and math.isclose(r.base_score, few[r.doc_id].base_score, rel_tol=1e-9) for r in whole)
 
 
 def test_odd_rows_and_empty_tables(odd_documents, no_documents):
-    scored = context_tree.score(odd_documents, odd_documents.where("doc_id < 5"))
+    scored = context_tree.score(odd_documents, F.col("doc_id") < 5)
     assert scored.count() == odd_documents.count()
     assert scored.where(F.col("score").isNull() | F.isnan("score") | (F.col("score") >= 0)).count() == 0
-    assert context_tree.score(odd_documents, no_documents).where("n_known > 0").count() == 0
-    assert context_tree.score(no_documents, no_documents).count() == 0
+    assert context_tree.score(odd_documents, F.lit(False)).where("n_known > 0").count() == 0
+    assert context_tree.score(no_documents, F.lit(True)).count() == 0
