@@ -140,15 +140,14 @@ def screen_multi_lag(bars: DataFrame, lags: Sequence[int] = range(1, 7)) -> Data
             .select("h.lag_days", "symbol", "h.signal"))
 
 
-def backtest(history: DataFrame, lag_days: int = 2, horizon: int = 5) -> DataFrame:
-    """The screen replayed on every bar date of every symbol.
+def with_signals(history: DataFrame, lag_days: int = 2) -> DataFrame:
+    """``history`` with ``buy`` and ``short``: whether the screen finds that signal on the bar.
 
     For bar d the rule sees the symbol's bars up to d, d ranked 1: the
     recent band is d and the two bars before it, the prior band the N bars
     before those.  Both are sliding row frames of one window ordered by
     date, so the replay is a single sort per symbol, not one screen per
-    date.  ``fwd_return_5`` is the close ``horizon`` bars later over the
-    close at d, minus 1.
+    date.
     """
     n = check_lag(lag_days)
     w = Window.partitionBy("symbol").orderBy("date")
@@ -157,18 +156,28 @@ def backtest(history: DataFrame, lag_days: int = 2, horizon: int = 5) -> DataFra
     t = F.col("day_trend")
     rising = F.when(t.isin(UP, STABLE), 1).otherwise(0)
     falling = F.when(t.isin(DOWN, STABLE), 1).otherwise(0)
-    fwd = F.lead("close", horizon).over(w)
-    scored = history.select(
-        "symbol", "date",
+    counted = history.select(
+        "*",
         F.sum(rising).over(recent).alias("recent_up"),
         F.sum(falling).over(recent).alias("recent_down"),
-        F.sum(falling).over(prior).alias("prior_down"),
-        F.sum(rising).over(prior).alias("prior_up"),
-        F.when(F.col("close") != 0, fwd / F.col("close") - 1).alias("fwd_return_5"),
+        F.coalesce(F.sum(falling).over(prior), F.lit(0)).alias("prior_down"),
+        F.coalesce(F.sum(rising).over(prior), F.lit(0)).alias("prior_up"),
     )
-    buy, short = _signal_flags(scored, n)
-    signals = F.array_compact(F.array(F.when(buy, F.lit(BUY)), F.when(short, F.lit(SHORT))))
-    return scored.select("symbol", "date", F.explode(signals).alias("signal"), "fwd_return_5")
+    buy, short = _signal_flags(counted, n)
+    return counted.select(*history.columns, buy.alias(BUY), short.alias(SHORT))
+
+
+def backtest(history: DataFrame, lag_days: int = 2, horizon: int = 5) -> DataFrame:
+    """The screen replayed on every bar date of every symbol.
+
+    ``fwd_return_5`` is the close ``horizon`` bars later over the close at the
+    signal's bar, minus 1.
+    """
+    fwd = F.lead("close", horizon).over(Window.partitionBy("symbol").orderBy("date"))
+    signals = F.array_compact(F.array(F.when(F.col(BUY), F.lit(BUY)), F.when(F.col(SHORT), F.lit(SHORT))))
+    return (with_signals(history.select("symbol", "date", "close", "day_trend"), lag_days)
+            .withColumn("fwd_return_5", F.when(F.col("close") != 0, fwd / F.col("close") - 1))
+            .select("symbol", "date", F.explode(signals).alias("signal"), "fwd_return_5"))
 
 
 def hit_rate(backtested: DataFrame) -> DataFrame:

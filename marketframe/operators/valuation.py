@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.operators.screen import screen_reversals
@@ -10,6 +10,7 @@ from marketframe.operators.screen import screen_reversals
 UNCLASSIFIED = "unclassified"
 # Statement rows by sheet row: what they hold, in crore rupees, and the number of shares in crore.
 STATEMENT_ROWS = {"net_profit": 30, "share_capital": 57, "reserves": 58, "shares": 93}
+SALES_ROW, BORROWINGS_ROW = 17, 59
 
 
 def industries(lines: DataFrame) -> DataFrame:
@@ -43,6 +44,30 @@ def valuation_ratios(history: DataFrame, fundamentals: DataFrame, year: str = "m
                          per(F.col("share_capital") + F.col("reserves")).alias("pb"))
 
 
+def peer_comparison(fundamentals: DataFrame, industry: DataFrame) -> DataFrame:
+    """Yearly sales growth from 2012 to 2021, margin, return on equity and debt of each company, ranked within its industry.
+
+    A ratio is null where its divisor is 0 or less, and then has no rank.
+    Equal ratios share a rank; the least debt ranks first.
+    """
+    amount = lambda row, year="mar_21": F.coalesce(F.max(F.when(F.col("row_no") == row, F.col(year))), F.lit(0.0))
+    company = fundamentals.groupBy("symbol").agg(
+        amount(SALES_ROW, "mar_12").alias("old_sales"), amount(SALES_ROW).alias("sales"), amount(STATEMENT_ROWS["net_profit"]).alias("profit"),
+        (amount(STATEMENT_ROWS["share_capital"]) + amount(STATEMENT_ROWS["reserves"])).alias("equity"), amount(BORROWINGS_ROW).alias("debt"))
+    per = lambda value, divisor: F.when(F.col(divisor) > 0, F.col(value) / F.col(divisor))
+    growth = F.when((F.col("old_sales") > 0) & (F.col("sales") > 0), F.pow(F.col("sales") / F.col("old_sales"), F.lit(1 / 9)) - 1)
+    rated = with_industry(company, industry).withColumns({
+        "sales_growth": growth, "net_margin": per("profit", "sales"), "return_on_equity": per("profit", "equity"), "debt_to_equity": per("debt", "equity")})
+    peers = Window.partitionBy("industry")
+    rank = lambda ratio, order: F.when(F.col(ratio).isNotNull(), F.rank().over(peers.orderBy(order(ratio)))).cast("bigint")
+    return rated.select(
+        "symbol", "industry", F.count("*").over(peers).alias("peers"),
+        "sales_growth", rank("sales_growth", F.desc_nulls_last).alias("growth_rank"),
+        "net_margin", rank("net_margin", F.desc_nulls_last).alias("margin_rank"),
+        "return_on_equity", rank("return_on_equity", F.desc_nulls_last).alias("equity_rank"),
+        "debt_to_equity", rank("debt_to_equity", F.asc_nulls_last).alias("debt_rank"))
+
+
 def trade_candidates(adjusted: DataFrame, industry: DataFrame, valuations: DataFrame, lag_days: int) -> DataFrame:
     """Reversal signals on adjusted prices, with the newest bar, the industry and the valuation of each symbol."""
     newest = adjusted.groupBy("symbol").agg(F.max("date").alias("last_date"), F.max_by("close", "date").alias("close"))
