@@ -55,17 +55,32 @@ def share_targets(sizes: list[int], weights: list[float], most: float = MAX_REPE
     return targets
 
 
-def draw_shards(slots: list[int], seed: int) -> np.ndarray:
-    """Slots each source fills in every output shard: multinomial draws from what is left of each source."""
-    left, shards, random = np.array(slots, dtype=np.int64), [], np.random.default_rng(seed)
-    while left.sum():
-        size, drawn = min(SHARD_BLOCKS, int(left.sum())), np.zeros(len(left), dtype=np.int64)
-        while (missing := size - int(drawn.sum())) > 0:
-            rest = left - drawn
-            drawn += np.minimum(random.multinomial(missing, rest / rest.sum()), rest)
-        shards.append(drawn)
-        left = left - drawn
-    return np.array(shards, dtype=np.int64).reshape(len(shards), len(slots))
+def _draw(left: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """A multinomial draw of ``size`` slots from what is left of each source."""
+    drawn = np.zeros(len(left), dtype=np.int64)
+    while (missing := size - int(drawn.sum())) > 0:
+        rest = left - drawn
+        drawn += np.minimum(random.multinomial(missing, rest / rest.sum()), rest)
+    return drawn
+
+
+def draw_shard(slots: list[int], shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots that each source fills in an output shard, and in all shards before it.
+
+    The range of shards is halved until one is left.  Every half draws its
+    slots with a seed of its own, so any task finds the same counts for a
+    shard without drawing the others.
+    """
+    left, before = np.array(slots, dtype=np.int64), np.zeros(len(slots), dtype=np.int64)
+    first, end = 0, -(-int(left.sum()) // SHARD_BLOCKS)
+    while end - first > 1:
+        middle = (first + end) // 2
+        drawn = _draw(left, (middle - first) * SHARD_BLOCKS, np.random.default_rng([seed, first, end]))
+        if shard < middle:
+            left, end = drawn, middle
+        else:
+            left, before, first = left - drawn, before + drawn, middle
+    return left, before
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -87,15 +102,6 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-def _block_of_slot(slot: Column, blocks: Column, source: Column, seed: int) -> Column:
-    @F.arrow_udf("long")
-    def index(slot: pa.Array, blocks: pa.Array, source: pa.Array) -> pa.Array:
-        s, n, of = (c.to_numpy(zero_copy_only=False) for c in (slot, blocks, source))
-        return pa.array(permuted(s % n, n, scramble((s // n * 1_000_003 + of * 31 + seed).astype(np.uint64))))
-
-    return index(slot, blocks, source)
-
-
 def record_key() -> Column:
     """A hash of a document's id and text.  Rows that share it are repeats, so their order is of no account."""
     return F.xxhash64("doc_id", "text")
@@ -133,19 +139,27 @@ def fill_slots(spark, sources: DataFrame, seed: int = 0) -> DataFrame:
     rows = sources.collect()  # one row a source
     words = [r.source_size / r.blocks if r.blocks else 1 for r in rows]
     slots = [min(MAX_REPEATS * r.blocks, round(r.target / w)) for r, w in zip(rows, words)]
-    drawn = draw_shards(slots, seed)
-    ends, done = np.cumsum(drawn, axis=1), np.cumsum(drawn, axis=0) - drawn
-    shards = spark.createDataFrame([(i, e.tolist(), d.tolist()) for i, (e, d) in enumerate(zip(ends, done))],
-                                   "shard long, ends array<long>, done array<long>")
-    of_source = spark.createDataFrame([(i, max(1, r.blocks)) for i, r in enumerate(rows)], "source_no int, blocks long")
-    slot = F.col("id") % SHARD_BLOCKS
-    dealt = (spark.range(int(sum(slots))).select(F.floor(F.col("id") / SHARD_BLOCKS).alias("shard"), slot.alias("slot"))
-             .join(F.broadcast(shards), "shard").withColumn("source_no", F.size(F.filter("ends", lambda e: e <= F.col("slot"))))
-             .join(F.broadcast(of_source), "source_no"))
-    first = F.when(F.col("source_no") > 0, F.get("ends", F.col("source_no") - 1)).otherwise(0)
-    place = F.get("done", "source_no") + F.col("slot") - first
-    return dealt.select("shard", "slot", "source_no", F.floor(place / F.col("blocks")).alias("turn"),
-                        _block_of_slot(place, F.col("blocks"), F.col("source_no"), seed).alias("block"))
+    blocks = np.array([max(1, r.blocks) for r in rows], dtype=np.int64)
+    last: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # the shard a task is filling
+
+    @F.arrow_udf("source_no int, turn long, block long")
+    def fill(ids: pa.Array) -> pa.Array:
+        shard, slot = np.divmod(ids.to_numpy(), SHARD_BLOCKS)
+        source, place = np.zeros(len(slot), dtype=np.int64), np.zeros(len(slot), dtype=np.int64)
+        for s in np.unique(shard).tolist():
+            if s not in last:
+                last.clear()
+                last[s] = draw_shard(slots, s, seed)
+            (drawn, before), here = last[s], shard == s
+            ends = np.cumsum(drawn)
+            source[here] = of = np.searchsorted(ends, slot[here], side="right")
+            place[here] = before[of] + slot[here] - (ends - drawn)[of]
+        turn, index = np.divmod(place, blocks[source])
+        block = permuted(index, blocks[source], scramble((turn * 1_000_003 + source * 31 + seed).astype(np.uint64)))
+        return pa.StructArray.from_arrays([pa.array(source.astype(np.int32)), pa.array(turn), pa.array(block)], names=["source_no", "turn", "block"])
+
+    return (spark.range(int(sum(slots))).select(F.floor(F.col("id") / SHARD_BLOCKS).alias("shard"), (F.col("id") % SHARD_BLOCKS).alias("slot"),
+                                                fill("id").alias("filled")).select("shard", "slot", "filled.*"))
 
 
 def cut_blocks(placed: DataFrame) -> DataFrame:

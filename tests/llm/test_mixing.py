@@ -22,9 +22,19 @@ def test_permutations_are_one_to_one(size):
 
 
 def test_draws_meet_every_quota():
-    drawn = mixing.draw_shards([40000, 3, 9000], seed=1)
+    shards = [mixing.draw_shard([40000, 3, 9000], shard, seed=1) for shard in range(3)]
+    drawn, before = (np.array(counts) for counts in zip(*shards))
     assert drawn.sum(axis=0).tolist() == [40000, 3, 9000]
-    assert set(drawn.sum(axis=1)[:-1].tolist()) == {mixing.SHARD_BLOCKS}
+    assert drawn.sum(axis=1)[:-1].tolist() == [mixing.SHARD_BLOCKS] * 2
+    assert before.tolist() == (np.cumsum(drawn, axis=0) - drawn).tolist()
+
+
+def test_every_slot_takes_its_own_block(spark):
+    sources = spark.createDataFrame([(0, "a", 2560000, 5120000.0, 20000, 1), (1, "b", 0, 0.0, 0, 1), (2, None, 1280000, 640000.0, 10000, 1)],
+                                    "source_no int, source string, source_size long, target double, blocks long, groups long")
+    slots = mixing.fill_slots(spark, sources).collect()
+    assert len({(r.shard, r.slot) for r in slots}) == len({(r.source_no, r.turn, r.block) for r in slots}) == len(slots) == 45000
+    assert {(r.source_no, r.turn) for r in slots} == {(0, 0), (0, 1), (2, 0)}
 
 
 def test_sources_come_near_their_targets(spark, sf_medium):
