@@ -8,17 +8,18 @@ the true best name over the whole listing without scoring every pair:
    trigrams (of the normalised text, or of its sorted-word form).  So a listed
    name within edit distance ``d`` holds at least one of any ``3d + 1`` trigrams
    of a workbook name, and the rarest ones lead to the fewest listed names.
-2. **A score to beat.**  The names found by the ``PROBES`` rarest trigrams are
+2. **A score to beat.**  Some names found by the ``PROBES`` rarest trigrams are
    scored.  The best of them limits the edit distance that a better name can
    have, and so the number of trigrams that must be looked up.  Of the names they
    lead to, only those that share enough trigrams are compared letter by letter.
-3. **Remainder.**  Names without a good match (or very short ones) have too few
-   trigrams for that limit.  They are compared with the listed names whose length
-   could still reach their best score.
-
-No trigram is left out however common it is: it is looked up only if the rarer
-ones do not suffice.  The approximate variant compares names of the remainder
-only with those that share a trigram, if there are any.
+3. **Remainder.**  Where those trigrams lead to too many names, or a name has too
+   few trigrams, it is compared with every listed name.  The edit distance
+   stops as soon as the score to beat is out of reach, and only names that
+   reach it are ranked.
+
+Equal texts are matched once.  The number of tasks follows the number of pairs, so that
+what a task holds does not grow with the listing.  The approximate variant ranks
+only names that share a trigram, if there are any.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from marketframe.session import cut
 
 # Sheet position, row and column of the company name in a workbook (B1 of the sixth sheet).
 NAME_SHEET_NO, NAME_ROW, NAME_COL = 5, 1, 1
-# Trigrams of each form that lead to the first candidates.
-PROBES = 3
+# Trigrams of each form that lead to the first candidates, and about how many names are taken of each.
+PROBES, PROBED_NAMES = 3, 200
+# Most entries of the trigram index that are looked up for one workbook name.
+LOOKED_UP = 1000
+# Pairs of names that one task makes, and names on each side of a comparison in full.
+PAIRS_PER_TASK, GROUP = 1_000_000, 1000
 
 
 def workbook_names(cells: DataFrame) -> DataFrame:
@@ -97,13 +102,13 @@ def listing_keys(lookup: DataFrame) -> DataFrame:
     return _forms(lookup.select("name_key", "symbol", "first_line"), "name_key")
 
 
-def _gram_index(keys: DataFrame) -> DataFrame:
-    """``form, gram, name_key``: the trigrams that each listed name holds."""
-    return _grams(keys.select("name_key", "norm", "sorted"), ["name_key"]).select("form", "gram", "name_key").distinct()
+def _gram_index(keys: DataFrame, name: str = "name_key") -> DataFrame:
+    """``form, gram`` and the column ``name``: the trigrams that each listed name holds."""
+    return _grams(keys.select(name, "norm", "sorted"), [name]).select("form", "gram", name).distinct()
 
 
 def _rarest_first(forms: DataFrame, ids: list[str], index: DataFrame) -> DataFrame:
-    """The trigrams of ``forms`` numbered by ``rank``, those that fewest listed names hold first.
+    """The trigrams of ``forms`` numbered by ``rank``, those that fewest listed names hold (``held``) first.
 
     ``absent`` counts those that none holds.  There are at most 2 forms times
     37^3 trigrams over ``[a-z0-9 ]``, so their frequencies are safe to broadcast
@@ -112,7 +117,7 @@ def _rarest_first(forms: DataFrame, ids: list[str], index: DataFrame) -> DataFra
     held = index.groupBy("form", "gram").agg(F.count("*").alias("held"))
     text = Window.partitionBy(*ids, "form")
     grams = _grams(forms, ids).join(F.broadcast(held), ["form", "gram"], "left").na.fill(0, ["held"])
-    return grams.select(*ids, "form", "gram", F.row_number().over(text.orderBy("held", "gram", "pos")).alias("rank"),
+    return grams.select(*ids, "form", "gram", "held", F.row_number().over(text.orderBy("held", "gram", "pos")).alias("rank"),
                         F.count_if(F.col("held") == 0).over(text).alias("absent"))
 
 
@@ -134,6 +139,35 @@ def _may_reach(needed: Column) -> Column:
     return (3 * F.abs(F.length("q_norm") - F.length("k_norm")) <= changed) & (near("norm") | near("sorted"))
 
 
+def _numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a number for each row, which stands for the row in pairs."""
+    return cut(df.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _tasks(pairs: int) -> int:
+    """Into how many tasks so many pairs go; their number is known before they are made, the size of their tables says little."""
+    return max(1, -(-pairs // PAIRS_PER_TASK))
+
+
+def _compare_all(texts: DataFrame, names: DataFrame, sizes: tuple[int, int]) -> DataFrame:
+    """Pairs of ``texts`` and ``names`` that score at least the text's ``beat``.
+
+    Both sides are cut into groups of at most about ``GROUP`` rows, and every group of texts
+    meets every group of names in a place of its own.  A pair that cannot reach the
+    score is dropped where it is made.
+    """
+    across, down = (max(1, -(-size // GROUP)) for size in sizes)
+    group = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    left = texts.withColumn("across", group("text_id", across)).withColumn("down", every(down))
+    right = names.withColumn("down", group("name_id", down)).withColumn("across", every(across))
+    place = ["across", "down"]
+    pairs = left.repartition(across * down, *place).join(right.repartition(across * down, *place).hint("shuffle_hash"), place)
+    edits = F.floor(F.greatest("q_len", "k_len") * (100 - F.col("beat")) / 100).cast("int")
+    within = lambda form: F.call_function("levenshtein", F.col(f"q_{form}"), F.col(f"k_{form}"), edits) >= 0
+    return _score_pairs(pairs.where((F.abs(F.col("q_len") - F.col("k_len")) <= edits) & (within("norm") | within("sorted"))))
+
+
 def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = True) -> DataFrame:
     """The ``k`` best listed names per query by score, ties by first line.
 
@@ -142,42 +176,46 @@ def fuzzy_rank(queries: DataFrame, keys: DataFrame, k: int = 1, exact: bool = Tr
     first_line, score``.  With ``exact`` the result equals ranking every pair.
     """
     q = cut(_forms(queries, "text").select("qid", "norm", "sorted"))
-    keys = cut(keys.select("name_key", "symbol", "first_line", "norm", "sorted"))
-    kk = keys.withColumnsRenamed({"norm": "k_norm", "sorted": "k_sorted"})
-    qq = q.withColumnsRenamed({"norm": "q_norm", "sorted": "q_sorted"})
-    index = cut(_gram_index(keys))
-    grams = cut(_rarest_first(q, ["qid"], index))
-    order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("first_line"))
-
-    def best(pairs: DataFrame) -> DataFrame:
-        return _score_pairs(pairs).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    def sharing(some: DataFrame) -> DataFrame:
-        """Queries with the listed names that hold one of their trigrams in ``some``."""
-        return some.join(index, ["form", "gram"]).select("qid", "name_key").distinct().join(qq, "qid").join(kk, "name_key")
-
-    first = best(sharing(grams.where(F.col("rank") <= F.col("absent") + PROBES)))
+    texts = _numbered(q.select("norm", "sorted").distinct(), "text_id")
+    keys = _numbered(keys.select("name_key", "symbol", "first_line", "norm", "sorted"), "name_id")
+    kk = keys.select("name_id", "first_line", F.col("norm").alias("k_norm"), F.col("sorted").alias("k_sorted"), F.length("norm").alias("k_len"))
+    qq = texts.select("text_id", F.col("norm").alias("q_norm"), F.col("sorted").alias("q_sorted"), F.length("norm").alias("q_len"))
+    index = cut(_gram_index(keys, "name_id"))
+    grams = cut(_rarest_first(texts, ["text_id"], index))
+    order = Window.partitionBy("text_id").orderBy(F.desc("score"), F.asc("first_line"))
+    n_texts, n_names = texts.count(), keys.count()
+
+    def best(scored: DataFrame) -> DataFrame:
+        return (scored.select("text_id", "name_id", "first_line", "score")
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+
+    def sharing(some: DataFrame, held: DataFrame, most: int) -> DataFrame:
+        """Texts with the listed names that ``held`` gives for their trigrams in ``some``, at most about ``most`` for each text."""
+        n, gram = _tasks(n_texts * most), ["form", "gram"]
+        pairs = some.select("text_id", *gram).repartition(n, *gram).join(held.select("name_id", *gram).repartition(n, *gram), gram)
+        return pairs.select("text_id", "name_id").repartition(n, "text_id").distinct().join(qq, "text_id").join(kk, "name_id")
+
+    # Any k names give a score to beat, so of a frequent trigram some names are enough.
+    often = index.groupBy("form", "gram").agg(F.count("*").alias("held"))
+    some = index.join(F.broadcast(often), ["form", "gram"]).where(F.pmod(F.xxhash64("name_id"), F.col("held")) < PROBED_NAMES)
+    first = best(_score_pairs(sharing(grams.where(F.col("rank") <= F.col("absent") + PROBES), some, 2 * PROBES * PROBED_NAMES)))
     # With fewer candidates than ranks there is no score to beat.
-    beat = first.where(F.col("rank") == k).select("qid", F.col("score").alias("beat"))
-    length = F.length("q_norm")
-    status = cut(qq.join(beat, "qid", "left").withColumn("needed", F.when(F.col("beat") > 0, _grams_needed(length, F.col("beat"))))
-                 .withColumn("settled", F.coalesce(F.col("needed") <= length - 2, F.lit(False))))
-    needed = status.where("settled").select("qid", "needed")
-    found = best(sharing(grams.join(needed, "qid").where("rank <= needed")).join(needed, "qid").where(_may_reach(F.col("needed"))).drop("needed"))
-    rest = status.where("NOT settled")
+    beat = first.where(F.col("rank") == k).select("text_id", F.col("score").alias("beat"))
+    status = cut(qq.join(beat, "text_id", "left").withColumn("needed", F.when(F.col("beat") > 0, _grams_needed(F.col("q_len"), F.col("beat")))))
+    # Looking names up pays off only while the trigrams needed lead to few of them.
+    looked_up = (grams.join(status.where(F.col("needed") <= F.col("q_len") - 2).select("text_id", "needed"), "text_id").where("rank <= needed")
+                 .groupBy("text_id", "needed").agg(F.sum("held").alias("names")).where(F.col("names") <= LOOKED_UP))
+    needed = cut(looked_up.select("text_id", "needed"))
+    found = best(_score_pairs(sharing(grams.join(needed, "text_id").where("rank <= needed"), index, LOOKED_UP)
+                              .join(needed, "text_id").where(_may_reach(F.col("needed")))))
+    rest = cut(status.join(needed, "text_id", "left_anti").drop("needed").na.fill(0, ["beat"]))
+    compared = _compare_all(rest, kk, (rest.count(), n_names))
     if not exact:
-        close = grams.join(rest.where("beat > 0").select("qid"), "qid", "left_semi")
-        found, rest = found.unionByName(best(sharing(close))), rest.where("beat IS NULL OR beat = 0")
-    # Edit distance is at least the difference in length, so a listed name scores
-    # at most floor(100 * shorter / longer): an equi-join on the lengths in reach.
-    max_len = keys.agg(F.max(F.length("norm"))).first()[0] or 0
-    s = F.coalesce("beat", F.lit(0))
-    lo = F.when(s > 0, F.ceil(length * s / 100)).otherwise(0)
-    hi = F.when(s > 0, F.least(F.floor(length * 100 / s), F.lit(max_len))).otherwise(max_len)
-    in_reach = rest.select("qid", "q_norm", "q_sorted", F.explode(F.sequence(lo.cast("int"), F.greatest(lo, hi).cast("int"))).alias("k_len"))
-    compared = best(in_reach.join(kk.withColumn("k_len", F.length("k_norm")), "k_len"))
-    columns = ["qid", "rank", "name_key", "symbol", "first_line", "score"]
-    return found.select(*columns).unionByName(compared.select(*columns))
+        shared = lambda form: F.arrays_overlap(trigrams(F.col(f"q_{form}")), trigrams(F.col(f"k_{form}")))
+        compared = compared.where((F.col("beat") == 0) | shared("norm") | shared("sorted"))
+    ranked = found.unionByName(best(compared))
+    return (q.join(texts.select("norm", "text_id"), "norm").join(ranked.drop("first_line"), "text_id").join(keys.drop("norm", "sorted"), "name_id")
+            .select("qid", "rank", "name_key", "symbol", "first_line", "score"))
 
 
 def unmatched_queries(names: DataFrame, exact: DataFrame) -> DataFrame:

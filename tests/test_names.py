@@ -130,3 +130,15 @@ def test_well_matched_names_meet_few_listed_names(spark, data_root):
                  .join(keys.select("name_key", F.col("norm").alias("k_norm"), F.col("sorted").alias("k_sorted")), "name_key"))
         met[folder] = pairs.where(N._may_reach(F.col("needed"))).count() / keys.count()
     assert met["sf0.1"] < met["sf0.01"] + 0.5, met
+
+
+def test_comparing_every_name_is_spread_over_tasks(spark, monkeypatch):
+    """A comparison in full makes every pair once, and no task makes more than a few groups of them."""
+    monkeypatch.setattr(N, "GROUP", 50)
+    names = spark.range(300).select(F.col("id").alias("name_id"), F.lit("made up").alias("k_norm"), F.lit("made up").alias("k_sorted"), F.lit(7).alias("k_len"))
+    texts = spark.range(200).select(F.col("id").alias("text_id"), F.lit("made up").alias("q_norm"), F.lit("made up").alias("q_sorted"),
+                                    F.lit(7).alias("q_len"), F.lit(90).alias("beat"))
+    pairs = N._compare_all(texts, names, (200, 300))
+    made = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(made) == 200 * 300 == pairs.select("text_id", "name_id").distinct().count()
+    assert max(made) < 200 * 300 / 3
