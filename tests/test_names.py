@@ -142,3 +142,10 @@ def test_comparing_every_name_is_spread_over_tasks(spark, monkeypatch):
     made = [r["count"] for r in pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(made) == 200 * 300 == pairs.select("text_id", "name_id").distinct().count()
     assert max(made) < 200 * 300 / 3
+
+
+def test_review_queue_with_small_groups_of_names(spark, sf_medium, monkeypatch):
+    """Doubtful matches do not depend on how the names are dealt over tasks."""
+    monkeypatch.setattr(N, "GROUP", 7)
+    monkeypatch.setattr(N, "LOOKED_UP", 20)
+    assert_same_rows(NM.fuzzy_match_review_queue(spark, sf_medium), sf_medium, NM.FUZZY_MATCH_REVIEW_QUEUE_SQL)
