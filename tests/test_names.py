@@ -149,3 +149,12 @@ def test_review_queue_with_small_groups_of_names(spark, sf_medium, monkeypatch):
     monkeypatch.setattr(N, "GROUP", 7)
     monkeypatch.setattr(N, "LOOKED_UP", 20)
     assert_same_rows(NM.fuzzy_match_review_queue(spark, sf_medium), sf_medium, NM.FUZZY_MATCH_REVIEW_QUEUE_SQL)
+
+
+def test_resolution_with_small_groups_of_names(spark, sf_medium, monkeypatch):
+    """The tickers that statements are stored under do not depend on how the names are dealt over tasks."""
+    monkeypatch.setattr(N, "GROUP", 7)
+    monkeypatch.setattr(N, "LOOKED_UP", 20)
+    lookup = N.dedupe_listing(read_table(spark, sf_medium, "listing_lines"))
+    names = N.clean_company_names(read_table(spark, sf_medium, "workbook_cells"))
+    assert_same_rows(N.resolve_symbols(names, lookup), sf_medium, NM.RESOLVE_WORKBOOK_SYMBOLS_SQL)
