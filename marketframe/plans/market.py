@@ -13,7 +13,7 @@ from marketframe.operators import valuation as V
 from marketframe.plans.fundamentals import build_fundamentals, fundamentals_ctes
 from marketframe.plans.history import HISTORY_CTES, current_history, store_history
 from marketframe.plans.prices import PRICE_LOAD_CTES
-from marketframe.session import warehouse_for
+from marketframe.session import many_folders, warehouse_for
 from marketframe.sources import convert as C
 from marketframe.sources import current_prices as CP
 from marketframe.sources.tables import input_digest, read_table
@@ -72,7 +72,8 @@ def store_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
         history.repartition("symbol").sortWithinPartitions("symbol", "date").write.partitionBy("symbol").parquet(path)
 
     path = version_of(spark, warehouse_for(spark, data_dir), "prices_by_ticker", input_digest(spark, data_dir, "daily_bar_lines"), write)
-    return spark.read.schema(history.schema).parquet(path)
+    with many_folders(spark):
+        return spark.read.schema(history.schema).parquet(path)
 
 
 def price_table_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
