@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.session import many_folders
 from marketframe.sources.convert import relative_path
 
 # Columns of a daily price file, as text.
@@ -36,10 +37,11 @@ def read_price_csvs(spark: SparkSession, root: str, prefix: str = "") -> DataFra
     ``<ticker>.csv`` instead.  ``line_no`` follows the order of lines in
     the file, the header being line 1.
     """
-    raw = (spark.read.schema(PRICE_FILE).option("header", True).option("recursiveFileLookup", True)
-           .option("pathGlobFilter", "*.csv").csv(root)
-           .select("*", F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.file_block_start").alias("_blk"),
-                   F.monotonically_increasing_id().alias("_seq")))
+    with many_folders(spark):
+        files = (spark.read.schema(PRICE_FILE).option("header", True).option("recursiveFileLookup", True)
+                 .option("pathGlobFilter", "*.csv").csv(root))
+    raw = (files.select("*", F.col("_metadata.file_path").alias("_fp"), F.col("_metadata.file_block_start").alias("_blk"),
+                        F.monotonically_increasing_id().alias("_seq")))
     rel = relative_path(F.col("_fp"), root)
     part = F.regexp_extract(rel, r"^(.*)symbol=([^/]*)/[^/]*$", 2)
     folder = F.regexp_extract(rel, r"^(.*)symbol=([^/]*)/[^/]*$", 1)
