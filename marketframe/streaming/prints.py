@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketframe.functions.times import event_order, instant_to_wall, wall_to_instant
 from marketframe.operators.prints import trade_value
+from marketframe.session import state_per_core
 
 DAILY_TOTALS = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -87,7 +88,8 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, name: str | N
         .option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    with state_per_core(stream.sparkSession):
+        return writer.start()
 
 
 def start_totals_sink(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -100,8 +102,9 @@ def start_totals_sink(stream: DataFrame, path: str, checkpoint: str) -> Streamin
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
 
-    return (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(write).start())
+    with state_per_core(stream.sparkSession):
+        return (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(write).start())
 
 
 def read_totals(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str] = ("symbol", "date")) -> DataFrame:

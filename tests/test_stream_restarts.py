@@ -49,6 +49,22 @@ def test_each_print_passes_once(spark, sf_small, scratch_dir):
     assert passed.count() == feed.where(slices[0] | slices[1] | slices[2]).select("trade_id").distinct().count()
 
 
+def test_state_is_kept_in_few_partitions(spark, sf_small, scratch_dir):
+    """Each batch visits every partition of the state, so their number follows the cores, not the session's shuffles."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        stream = spark.readStream.schema(TRADE_PRINTS).parquet(f"{sf_small}/trade_prints.parque[t]")
+        query = SPR.start_file_sink(SPR.minute_bar_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+        query.processAllAvailable()
+        kept = [state["numShufflePartitions"] for state in query.lastProgress["stateOperators"]]
+        query.stop()
+        assert kept == [2 * spark.sparkContext.defaultParallelism] * 2
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_price_files_are_neither_skipped_nor_repeated(spark, sf_small, scratch_dir):
     feed = read_table(spark, sf_small, "daily_bar_lines")
     snapshot = snapshot_of(F.col("file_path"))
