@@ -23,6 +23,8 @@ from marketframe.functions.times import event_order, interval_start, truncate_wa
 DAY_MINUTES = 24 * 60
 # Counts that the sketch of frequent symbols holds per day.
 TRACKED_SYMBOLS = 10000
+# Prints that one task holds while it removes copies, and the fewest that are worth a task of their own.
+PRINTS_PER_TASK, LEAST_PER_TASK = 500_000, 20_000
 
 
 def dedupe_prints(prints: DataFrame) -> DataFrame:
@@ -31,9 +33,12 @@ def dedupe_prints(prints: DataFrame) -> DataFrame:
     Re-sent prints are exact copies of the whole row, so removing equal
     rows is enough; as a grouping on the row itself it runs as a hash
     aggregate inside generated code, and only the columns later steps read
-    are shuffled.
+    are shuffled.  Prints are counted and dealt over tasks first, so that
+    what a task holds does not grow with the feed or the size of its files.
     """
-    return prints.distinct()
+    rows, cores = prints.count(), prints.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, -(-rows // PRINTS_PER_TASK), min(cores, rows // LEAST_PER_TASK))
+    return prints.repartition(tasks, "trade_id").distinct()
 
 
 def _ohlcv(period: Column, name: str, prints: DataFrame, *keys: str) -> DataFrame:

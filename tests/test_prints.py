@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators import prints as operators
 from marketframe.operators.prints import interval_bars
 from marketframe.plans import prints as TP
 from oracle import assert_same_rows, duckdb_rows
@@ -85,3 +86,9 @@ def test_intervals_start_anew_at_midnight(spark):
     for wrong in ([], [0], [1441], [2.5]):
         with pytest.raises(ValueError):
             interval_bars(prints, wrong)
+
+
+def test_no_task_holds_more_prints_when_the_feed_grows(spark, sf_medium, monkeypatch):
+    monkeypatch.setattr(operators, "PRINTS_PER_TASK", 1000)
+    held = [r["count"] for r in TP.unique_prints(spark, sf_medium).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) > 20_000 and max(held) < 1300
